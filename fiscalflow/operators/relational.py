@@ -254,6 +254,52 @@ def quantile_of_column(df: DataFrame, value: str, p: float, method: str = "type7
     return None if not row else row[0]["q"]
 
 
+def winsorize(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str],
+    lower: float | None,
+    upper: float | None,
+    method: str = "type2",
+) -> DataFrame:
+    """Cap each column at its own quantiles within the groups of ``by``; null stays null.
+
+    All columns are capped from one pass: the columns are unpivoted to
+    (group, column, value), :func:`quantiles` runs once grouped by (group,
+    column), and the small table of caps (one row per group) is joined back.
+    """
+    by = list(by)
+    ps = {}
+    if upper is not None:
+        ps["_hi"] = upper
+    if lower is not None:
+        ps["_lo"] = lower
+    if not ps or not cols:
+        return df
+    long = df.select(
+        *by,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_var"), F.col(c).cast("double").alias("_val")) for c in cols])).alias("_kv"),
+    ).select(*by, "_kv._var", "_kv._val")
+    q = quantiles(long, [*by, "_var"], "_val", ps, method=method)
+    caps = q.groupBy(*by).pivot("_var", list(cols)).agg(*[F.first(k).alias(k) for k in ps])
+    if len(ps) == 1:
+        (only,) = ps
+        caps = caps.withColumnsRenamed({c: f"{c}_{only}" for c in cols})
+    out = df.join(caps, by, "left") if by else df.crossJoin(caps)
+    capped = {}
+    for c in cols:
+        x = F.col(c)
+        v = x
+        if upper is not None:
+            hi = F.col(f"{c}__hi")
+            v = F.when(x.isNotNull() & hi.isNotNull() & (x > hi), hi).otherwise(v)
+        if lower is not None:
+            lo = F.col(f"{c}__lo")
+            v = F.when(x.isNotNull() & lo.isNotNull() & (x < lo), lo).otherwise(v)
+        capped[c] = v.cast(df.schema[c].dataType)
+    return out.withColumns(capped).select(*df.columns)
+
+
 # ---------------------------------------------------------------- windows
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import flag, log1p_pos, negative_part, positive_part, safe_ratio
-from fiscalflow.operators.relational import quantiles, restrict_to, stack
+from fiscalflow.operators.relational import stack, winsorize
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import cohort_stage, keys_stage
 from fiscalflow.plans.context import Workspace
@@ -97,18 +97,7 @@ def harmonize(personal: DataFrame, corporate: DataFrame, keys: DataFrame | None
 
 def winsorize_by_year(df: DataFrame, cols, low: float | None, high: float, by: str = "anio_fiscal") -> DataFrame:
     """Cap each column at its type-2 percentiles within ``by``; null stays null."""
-    for c in cols:
-        ps = {"_hi": high}
-        if low is not None:
-            ps["_lo"] = low
-        q = quantiles(df.select(by, c), [by], c, ps, method="type2").drop("n")
-        df = df.join(q, by, "left")
-        x = F.col(c)
-        capped = F.when(x.isNotNull() & F.col("_hi").isNotNull() & (x > F.col("_hi")), F.col("_hi")).otherwise(x)
-        if low is not None:
-            capped = F.when(x.isNotNull() & F.col("_lo").isNotNull() & (x < F.col("_lo")), F.col("_lo")).otherwise(capped)
-        df = df.withColumn(c, capped).drop(*ps.keys())
-    return df
+    return winsorize(df, cols, [by], low, high, method="type2")
 
 
 def income_ratios_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRules = IncomeRules()) -> DataFrame:
