@@ -86,7 +86,8 @@ def test_winsorize_caps_within_groups_and_keeps_null(spark):
     df = spark.createDataFrame(data, "g string, x double")
     out = R.winsorize(df, ["x"], ["g"], 0.01, 0.99, method="type2")
     vals = {r["x"] for r in out.filter("g = 'y1'").collect()}
-    assert min(v for v in vals if v is not None) == 1.0 and max(v for v in vals if v is not None) == 99.5
+    # Type 2 with n = 100: p1 is the mean of the 1st and 2nd values, p99 of the 99th and 100th.
+    assert min(v for v in vals if v is not None) == 1.5 and max(v for v in vals if v is not None) == 99.5
     assert None in vals
     assert sorted(r["x"] for r in out.filter("g = 'y2'").collect()) == [5.0, 7.0]
 
