@@ -25,6 +25,8 @@ RAW_TABLES = (
 )
 
 _MARKER = "_SUCCESS"
+# Session setting naming a stable stage folder (on shared storage for a cluster).
+STAGE_DIR_CONF = "spark.fiscalflow.stageDir"
 _WORKSPACES: dict = {}
 
 
@@ -34,18 +36,23 @@ class Workspace:
     def __init__(self, spark: SparkSession, root: str, stage_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        tag = hashlib.sha1(os.path.abspath(self.root).encode()).hexdigest()[:10]
         if stage_dir is None:
-            base = ensure_checkpoint_dir(spark)
-            run = spark.sparkContext.applicationId
-            tag = hashlib.sha1(os.path.abspath(self.root).encode()).hexdigest()[:10]
-            stage_dir = os.path.join(base, "fiscalflow-stages", f"{run}-{tag}")
+            fixed = spark.conf.get(STAGE_DIR_CONF, None)
+            if fixed:
+                # A stable folder: a restarted application resumes from the stages already written.
+                stage_dir = os.path.join(fixed, tag)
+            else:
+                base = ensure_checkpoint_dir(spark)
+                run = spark.sparkContext.applicationId
+                stage_dir = os.path.join(base, "fiscalflow-stages", f"{run}-{tag}")
         self.stage_dir = stage_dir
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> Workspace:
         """The workspace of this session and folder, shared by all jobs of the session."""
-        key = (spark.sparkContext.applicationId, os.path.abspath(root))
+        key = (spark.sparkContext.applicationId, spark.conf.get(STAGE_DIR_CONF, ""), os.path.abspath(root))
         ws = _WORKSPACES.get(key)
         if ws is None:
             ws = cls(spark, root)

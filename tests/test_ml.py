@@ -83,3 +83,51 @@ def test_standardize_uses_population_deviation(spark):
     params = ml.fit_standardizer(df, ["a", "b"])
     out = ml.standardize(df, params).collect()
     assert [r["a"] for r in out] == [-1.0, 1.0] and [r["b"] for r in out] == [0.0, 0.0]
+
+
+def test_dbscan_example_and_two_groups(spark):
+    df = line(spark, [0, 1, 2, 10])
+    counts = D.neighbour_counts(df, "ID", ["x"], [1.0], tile_rows=2).drop("eps_index")
+    got = {r["ID"]: r["dbscan_label"] for r in D.dbscan_from_counts(df, "ID", ["x"], counts, 1.0, 3, tile_rows=2).collect()}
+    assert got == {1: 0, 2: 0, 3: 0, 4: -1}
+    # Two chains far apart become two clusters; repeated points are separate neighbours.
+    df2 = line(spark, [0, 0.5, 1, 1, 20, 20.5, 21, 50])
+    c2 = D.neighbour_counts(df2, "ID", ["x"], [0.6], tile_rows=3).drop("eps_index")
+    got2 = {r["ID"]: r["dbscan_label"] for r in D.dbscan_from_counts(df2, "ID", ["x"], c2, 0.6, 2, tile_rows=3).collect()}
+    assert got2[1] == got2[2] == got2[3] == got2[4] == 0
+    assert got2[5] == got2[6] == got2[7] == 1
+    assert got2[8] == -1
+
+
+def test_ward_merge_on_separated_groups():
+    from fiscalflow.plans.diagnostics import ward_merge
+
+    pts = np.array([[0.0], [0.1], [5.0], [5.2], [9.0]])
+    groups = ward_merge(np.ones(5), pts, 3)
+    assert groups[0] == groups[1] and groups[2] == groups[3] and len(set(groups.tolist())) == 3
+
+
+def test_pearson_pairwise_complete_and_p_value(spark):
+    from fiscalflow.operators.stats import pairwise_moments, pearson_p_value, pearson_pairs
+
+    rows = [(1.0, 2.0, 1.0), (2.0, 4.1, None), (3.0, 5.9, 3.0), (4.0, 8.2, 1.0), (5.0, None, 7.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(a, b): (n, r) for a, b, n, r in pearson_pairs(pairwise_moments(df, ["a", "b", "c"]), ["a", "b", "c"])}
+    for (x, y), (n, r) in got.items():
+        pairs = [(row[ord(x) - 97], row[ord(y) - 97]) for row in rows if row[ord(x) - 97] is not None and row[ord(y) - 97] is not None]
+        assert n == len(pairs)
+        ref = np.corrcoef(np.array(pairs).T)[0, 1]
+        assert abs(r - ref) < 1e-9
+    # r = 0.5 on 10 rows: t = 1.633, two-sided p = 0.1411 (Student t, 8 degrees of freedom).
+    assert abs(pearson_p_value(0.5, 10) - 0.14111) < 1e-4
+
+
+def test_principal_components_match_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(50, 4)) @ rng.normal(size=(4, 4))
+    df = spark.createDataFrame([tuple(map(float, r)) for r in x], "a double, b double, c double, d double")
+    from fiscalflow.operators.stats import principal_components
+
+    pc = principal_components(df, ["a", "b", "c", "d"])
+    ref = np.sort(np.linalg.eigvalsh(np.cov(x.T)))[::-1]
+    assert np.allclose(pc["eigenvalues"], ref, rtol=1e-9)
