@@ -351,29 +351,37 @@ def active_window(df: DataFrame, key: str, period: str, is_active: Column, out:
     return df.withColumn(out, F.when((F.col(period) >= first) & (F.col(period) <= last), 1).otherwise(0))
 
 
-def percentile_rank(df: DataFrame, by: str, value: str, out: str = "percentile") -> DataFrame:
-    """Average-tie rank of ``value`` within its group divided by the group size, times 100.
-
-    The rank is computed from value counts with rank offsets, as in
-    :func:`quantiles`, so a large group is not sorted in one task.
+def average_rank(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank", size: str | None = None) -> DataFrame:
+    """Average-tie rank (1-based) of ``value`` within the groups of ``keys``; null values get no rank.
+
+    Ranks come from value counts with rank offsets: the counts are
+    range-partitioned on (keys, value), each partition's per-group totals give
+    the offsets, and only a partition's own slice is ordered. A large group
+    is therefore never sorted in one task. With ``size`` the group's count of
+    non-null values is added too.
     """
+    keys = list(keys)
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vc = df.groupBy(by, value).agg(F.count("*").alias("_c"))
-    vc = vc.repartitionByRange(partitions, by, value).withColumn("_pid", F.spark_partition_id())
-    slice_tot = vc.groupBy("_pid", by).agg(F.sum("_c").alias("_slice"))
-    run = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = slice_tot.select(
-        "_pid", by, (F.sum("_slice").over(run) - F.col("_slice")).alias("_off"), F.sum("_slice").over(Window.partitionBy(by)).alias("_n")
-    )
-    w_in = Window.partitionBy("_pid", by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = vc.withColumn("_run", F.sum("_c").over(w_in)).join(offsets, ["_pid", by])
+    vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    vc = vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id())
+    slice_tot = vc.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
+    wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    run = wk.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = slice_tot.select("_pid", *keys, (F.sum("_slice").over(run) - F.col("_slice")).alias("_off"), F.sum("_slice").over(wk).alias("_n"))
+    w_in = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranks = vc.withColumn("_run", F.sum("_c").over(w_in)).join(offsets, ["_pid", *keys])
     # Rows tied at one value occupy ranks prev+1..cum; their average is prev + (c + 1) / 2.
-    ranks = ranks.select(
-        by, value,
-        ((F.col("_off") + F.col("_run") - F.col("_c") + (F.col("_c") + 1) / 2.0) * 100.0 / F.col("_n")).alias(out),
-    )
-    return df.join(ranks, [by, value], "left")
+    cols = [*keys, value, (F.col("_off") + F.col("_run") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias(out)]
+    if size:
+        cols.append(F.col("_n").alias(size))
+    return df.join(ranks.select(*cols), [*keys, value], "left")
+
+
+def percentile_rank(df: DataFrame, by: str, value: str, out: str = "percentile") -> DataFrame:
+    """Average-tie rank of ``value`` within its group divided by the group size, times 100."""
+    ranked = average_rank(df, [by], value, out="_avg_rank", size="_group_n")
+    return ranked.withColumn(out, F.col("_avg_rank") * 100.0 / F.col("_group_n")).drop("_avg_rank", "_group_n")
 
 
 def quantile_tiers(df: DataFrame, by: str, value: str, cuts: Mapping[int, float], out: str = "tier", method: str = "type7") -> DataFrame:

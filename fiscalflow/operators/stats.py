@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalflow.operators.relational import average_rank
+
 # The partition reducers travel to the Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -103,25 +105,17 @@ def projection(cols: Sequence[str], mean: Sequence[float], vector: Sequence[floa
 
 
 def pearson_pairs(moments: dict, names: Sequence[str], min_rows: int = 3) -> list[tuple]:
-    """(a, b, n, r) for every unordered pair a < b by name, from pairwise-complete moments."""
+    """(a, b, n, r) for every unordered pair a < b by name, from pairwise-complete moments.
+
+    r is null with fewer than ``min_rows`` rows or a constant column.
+    """
     n, s, ss, xy = moments["n"], moments["s"], moments["ss"], moments["xy"]
     idx = sorted(range(len(names)), key=lambda i: names[i])
     out = []
     for p, i in enumerate(idx):
         for j in idx[p + 1:]:
-            a, b = (i, j) if names[i] < names[j] else (j, i)
-            k = int(round(n[a, b]))
-            r = None
-            if k >= min_rows:
-                ma, mb = s[a, b] / k, s[b, a] / k
-                va = ss[a, b] / k - ma * ma
-                vb = ss[b, a] / k - mb * mb
-                cov = xy[a, b] / k - ma * mb
-                scale_a = ss[a, b] / k
-                scale_b = ss[b, a] / k
-                if va > 1e-12 * max(scale_a, 1e-300) and vb > 1e-12 * max(scale_b, 1e-300):
-                    r = float(max(-1.0, min(1.0, cov / math.sqrt(va * vb))))
-            out.append((names[a], names[b], k, r))
+            k, r = _r_from_moments(n, s, ss, xy, i, j, min_rows)
+            out.append((names[i], names[j], k, r))
     return out
 
 
@@ -182,3 +176,112 @@ def pearson_p_value(r: float | None, n: int) -> float | None:
         return 0.0
     t = r * math.sqrt((n - 2) / (1.0 - r * r))
     return t_two_sided(t, n - 2)
+
+
+# ---------------------------------------------------------------- rank correlation
+
+
+def _grouped_moment_reducer(d: int):
+    def fn(batches):
+        acc: dict = {}
+        for pdf in batches:
+            g = pdf["_g"].to_numpy()
+            x = pdf.drop(columns=["_g"]).to_numpy(dtype=np.float64, na_value=np.nan)
+            for gv in np.unique(g):
+                sub = x[g == gv]
+                m = (~np.isnan(sub)).astype(np.float64)
+                z = np.where(m > 0, sub, 0.0)
+                mats = acc.setdefault(int(gv), [np.zeros((d, d)) for _ in range(4)])
+                mats[0] += m.T @ m
+                mats[1] += z.T @ m
+                mats[2] += (z * z).T @ m
+                mats[3] += z.T @ z
+        for gv, mats in acc.items():
+            flat = np.concatenate([mm.ravel() for mm in mats])
+            yield pd.DataFrame({"_g": gv, "pos": np.arange(flat.size, dtype=np.int64), "val": flat})
+
+    return fn
+
+
+def null_patterns(counts: np.ndarray) -> list[int]:
+    """Pattern index per column: two columns share a pattern when they are null on exactly the same rows.
+
+    Read from the pairwise non-null counts: masks are equal iff n[a, b] = n[a, a] = n[b, b].
+    """
+    d = counts.shape[0]
+    pattern = [-1] * d
+    reps: list[int] = []
+    for a in range(d):
+        for p, r in enumerate(reps):
+            if counts[a, r] == counts[a, a] == counts[r, r]:
+                pattern[a] = p
+                break
+        else:
+            pattern[a] = len(reps)
+            reps.append(a)
+    return pattern
+
+
+def _r_from_moments(n, s, ss, xy, a: int, b: int, min_rows: int):
+    k = int(round(n[a, b]))
+    if k < min_rows:
+        return k, None
+    ma, mb = s[a, b] / k, s[b, a] / k
+    va, vb = ss[a, b] / k - ma * ma, ss[b, a] / k - mb * mb
+    cov = xy[a, b] / k - ma * mb
+    if va <= 1e-12 * max(ss[a, b] / k, 1e-300) or vb <= 1e-12 * max(ss[b, a] / k, 1e-300):
+        return k, None
+    return k, float(max(-1.0, min(1.0, cov / math.sqrt(va * vb))))
+
+
+def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str = "ID") -> list[tuple]:
+    """Pairwise-complete Spearman correlation (average ranks for ties) for every pair a < b by name.
+
+    For a pair, only rows where both columns are present count, and the
+    ranks are taken within those rows. Columns that are null on the same rows
+    form a pattern; each pair of patterns (P, Q) is one group holding the rows
+    where both are present, so every column is ranked once per group rather
+    than once per pair. Ranking uses the rank-offset operator and the rank
+    correlations come from grouped partial moment matrices.
+    """
+    d = len(cols)
+    counts = pairwise_moments(df, cols)["n"]
+    pattern = null_patterns(counts)
+    n_pat = max(pattern) + 1 if pattern else 0
+    reps = [pattern.index(p) for p in range(n_pat)]
+    group_of = {}
+    for p in range(n_pat):
+        for q in range(p, n_pat):
+            group_of[(p, q)] = len(group_of)
+    present = F.filter(
+        F.array(*[F.when(F.col(cols[r]).isNotNull() & ~F.isnan(F.col(cols[r]).cast("double")), F.lit(q)) for q, r in enumerate(reps)]),
+        lambda x: x.isNotNull(),
+    )
+    values = F.array(*[F.struct(F.lit(i).alias("_ci"), F.lit(pattern[i]).alias("_p"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(cols)])
+    long = df.select(F.col(key).alias("_k"), present.alias("_present"), F.explode(values).alias("_v")).select("_k", "_present", "_v.*")
+    long = long.filter(F.col("_x").isNotNull() & ~F.isnan("_x")).select("_k", "_ci", "_p", "_x", F.explode("_present").alias("_q"))
+    gid = F.create_map(*[e for (p, q), g in group_of.items() for e in (F.lit(f"{p}_{q}"), F.lit(g))])
+    lo, hi = F.least("_p", "_q"), F.greatest("_p", "_q")
+    long = long.select("_k", "_ci", "_x", gid[F.concat_ws("_", lo.cast("string"), hi.cast("string"))].alias("_g"))
+    ranked = average_rank(long, ["_g", "_ci"], "_x", out="_r")
+    wide = ranked.groupBy("_g", "_k").pivot("_ci", list(range(d))).agg(F.first("_r"))
+    wide = wide.select("_g", *[F.col(f"`{i}`").cast("double").alias(f"c{i}") for i in range(d)])
+    parts = wide.mapInPandas(_grouped_moment_reducer(d), "_g long, pos long, val double")
+    summed = parts.groupBy("_g", "pos").agg(F.sum("val").alias("val")).collect()
+    mats: dict = {}
+    for r in summed:
+        mats.setdefault(r["_g"], np.zeros(4 * d * d))[r["pos"]] = r["val"]
+    out = []
+    names = list(cols)
+    order = sorted(range(d), key=lambda i: names[i])
+    for x, i in enumerate(order):
+        for j in order[x + 1:]:
+            g = group_of[(min(pattern[i], pattern[j]), max(pattern[i], pattern[j]))]
+            flat = mats.get(g)
+            if flat is None:
+                out.append((names[i], names[j], 0, None))
+                continue
+            n, s, ss, xy = (flat[t * d * d:(t + 1) * d * d].reshape(d, d) for t in range(4))
+            k, r = _r_from_moments(n, s, ss, xy, i, j, 2)
+            out.append((names[i], names[j], k, r))
+    return out

@@ -131,3 +131,17 @@ def test_principal_components_match_numpy(spark):
     pc = principal_components(df, ["a", "b", "c", "d"])
     ref = np.sort(np.linalg.eigvalsh(np.cov(x.T)))[::-1]
     assert np.allclose(pc["eigenvalues"], ref, rtol=1e-9)
+
+
+def test_spearman_pairwise_complete_example(spark):
+    from fiscalflow.operators.stats import spearman_pairs
+
+    rows = [(1, 1.0, 1.0, 5.0), (2, 2.0, None, 5.0), (3, 3.0, None, 4.0), (4, 4.0, 3.0, None), (5, 5.0, 2.0, 1.0)]
+    df = spark.createDataFrame(rows, "ID long, a double, b double, c double")
+    got = {(a, b): (n, r) for a, b, n, r in spearman_pairs(df, ["a", "b", "c"])}
+    assert got[("a", "b")][0] == 3 and abs(got[("a", "b")][1] - 0.5) < 1e-12
+    # c over rows 1, 2, 3, 5 with a tie at 5: ranks 3.5, 3.5, 2, 1 against 1, 2, 3, 4.
+    ra, rc = np.array([1, 2, 3, 4.0]), np.array([3.5, 3.5, 2, 1])
+    assert got[("a", "c")][0] == 4 and abs(got[("a", "c")][1] - np.corrcoef(ra, rc)[0, 1]) < 1e-12
+    # b and c share rows 1 and 5 only.
+    assert got[("b", "c")][0] == 2 and abs(got[("b", "c")][1] + 1.0) < 1e-12
