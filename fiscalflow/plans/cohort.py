@@ -256,3 +256,51 @@ def delay_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 def write_obligations(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what the key table and the cohort contain; tests compare
+# the jobs with them.
+
+TAXPAYER_KEYS_SQL = """
+SELECT numero_ruc AS ID0,
+       CAST(row_number() OVER (ORDER BY numero_ruc) AS BIGINT) AS ID,
+       codigo_opera_area
+FROM registry
+"""
+
+COHORT_SQL = """
+WITH obl AS (
+    SELECT numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal, mes_desde, mes_hasta,
+           codigo_obligacion_tributaria, cumplimiento
+    FROM obligations
+    WHERE coalesce(trim(numero_ruc), '') <> '' AND TRY_CAST(trim(anio_fiscal) AS INTEGER) IS NOT NULL
+), best AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY numero_ruc, anio_fiscal, mes_desde, mes_hasta, codigo_obligacion_tributaria
+        ORDER BY CASE cumplimiento WHEN 'Justificado' THEN 0 WHEN 'No Omiso' THEN 1 ELSE 2 END) AS rn
+    FROM obl
+), real AS (
+    SELECT DISTINCT numero_ruc, anio_fiscal, mes_desde, mes_hasta
+    FROM best WHERE rn = 1 AND cumplimiento <> 'Justificado'
+), periods AS (
+    SELECT DISTINCT numero_identificacion AS numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal,
+           substr(periodo_fiscal_desde, 5, 2) AS mes_desde, substr(periodo_fiscal_hasta, 5, 2) AS mes_hasta
+    FROM vat_returns
+), matched AS (
+    SELECT p.numero_ruc, count(*) AS n
+    FROM periods p JOIN real r USING (numero_ruc, anio_fiscal, mes_desde, mes_hasta)
+    GROUP BY p.numero_ruc
+), sellers AS (
+    SELECT DISTINCT ruc_vendedor AS numero_ruc FROM invoices
+    WHERE TRY_CAST(trim(anio_emision) AS INTEGER) = 2024
+      AND TRY_CAST(trim(cod_ope_tipo_documento_adm) AS INTEGER) IN (1, 4, 5)
+), keys AS (
+    SELECT numero_ruc AS ID0, row_number() OVER (ORDER BY numero_ruc) AS ID, codigo_opera_area FROM registry
+)
+SELECT k.ID0, CAST(k.ID AS BIGINT) AS ID
+FROM keys k JOIN matched m ON m.numero_ruc = k.ID0 JOIN sellers s ON s.numero_ruc = k.ID0
+WHERE m.n >= 12
+  AND NOT (starts_with(coalesce(k.codigo_opera_area, ''), '22') OR starts_with(coalesce(k.codigo_opera_area, ''), '23'))
+"""

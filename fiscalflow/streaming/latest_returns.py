@@ -58,6 +58,18 @@ def _upsert_batch(table_path: str):
     return write
 
 
+def exact_glob(path: str) -> str:
+    """A glob that matches exactly ``path`` (file or folder).
+
+    A file source given a plain path treats it as a folder of arriving files;
+    as a glob it also accepts a single file, and a folder still has its files
+    listed.
+    """
+    p = path.rstrip("/")
+    last = p[-1]
+    return p if not last.isalnum() else f"{p[:-1]}[{last}]"
+
+
 def start_latest_returns(
     spark: SparkSession,
     source_path: str,
@@ -68,7 +80,7 @@ def start_latest_returns(
 ):
     """Start the stream from ``source_path`` into the latest-return table; returns the StreamingQuery."""
     schema = spark.read.parquet(source_path).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_path)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(exact_glob(source_path))
     latest = latest_by_key(ingest_vat_returns(stream))
     writer = (
         latest.writeStream.outputMode("update")
