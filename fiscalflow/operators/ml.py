@@ -9,18 +9,24 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import clamp, log1p_pos
 from fiscalflow.operators.relational import quantiles
 
+# The K-means pass functions travel to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---------------------------------------------------------------- fitted column statistics
 
 
@@ -245,3 +251,149 @@ def adjusted_rand(df: DataFrame, a: str, b: str) -> float | None:
     if maximum == expected:
         return 1.0
     return (row["s_ij"] - expected) / (maximum - expected)
+
+
+# ---------------------------------------------------------------- fused multi-start K-means
+#
+# All starts advance together: every pass over the data assigns each row to
+# its nearest centroid under every start and returns, per start and cluster,
+# the count, the coordinate sums and the squared-distance cost. A pass is one
+# mapInPandas job whose output is starts x k x (d + 2) numbers, so the number
+# of Spark jobs is the iteration count of the slowest start, not the sum over
+# starts. Seeding is k-means++ for every start at once: the next centre of a
+# start is drawn with probability proportional to the squared distance to its
+# chosen centres, by an exponential race (each row draws -ln(u) / w and the
+# least key wins), which needs only a per-partition minimum.
+
+
+def _uniform(ids: np.ndarray, salt: int) -> np.ndarray:
+    """Deterministic uniforms in (0, 1) from row IDs and a salt (splitmix64 finaliser)."""
+    z = ids.astype(np.uint64) + np.uint64((salt * 0x9E3779B97F4A7C15) & 0xFFFFFFFFFFFFFFFF)
+    z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    z = z ^ (z >> np.uint64(31))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+
+
+def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Squared distances between rows of x (n x d) and centres c (m x d), clipped at 0."""
+    d2 = (x * x).sum(1)[:, None] + (c * c).sum(1)[None, :] - 2.0 * x @ c.T
+    return np.maximum(d2, 0.0)
+
+
+def _seed_pass(centres: list, seed: int, step: int, d: int):
+    """One k-means++ step for every start: the winning row of each start's race."""
+
+    def fn(batches):
+        best_key = {}
+        best_row = {}
+        for pdf in batches:
+            ids = pdf["_id"].to_numpy()
+            x = pdf.drop(columns=["_id"]).to_numpy(dtype=np.float64)
+            for s, cs in enumerate(centres):
+                w = np.ones(len(ids)) if not cs else _sq_dist(x, np.asarray(cs)).min(axis=1)
+                u = _uniform(ids, (seed + s) * 1_000_003 + step)
+                with np.errstate(divide="ignore"):
+                    key = np.where(w > 0, -np.log(u) / w, np.inf)
+                i = int(np.argmin(key))
+                if np.isfinite(key[i]) and key[i] < best_key.get(s, np.inf):
+                    best_key[s] = float(key[i])
+                    best_row[s] = x[i].tolist()
+        for s in best_key:
+            yield pd.DataFrame({"s": [s], "key": [best_key[s]], "v": [best_row[s]]})
+
+    return fn
+
+
+def _lloyd_pass(centres: np.ndarray):
+    """Counts, sums and cost per (start, cluster) for fixed centres of shape (S, k, d)."""
+    n_starts, k, d = centres.shape
+    flat_c = centres.reshape(n_starts * k, d)
+
+    def fn(batches):
+        cnt = np.zeros((n_starts, k))
+        sums = np.zeros((n_starts, k, d))
+        cost = np.zeros((n_starts, k))
+        for pdf in batches:
+            x = pdf.drop(columns=["_id"]).to_numpy(dtype=np.float64)
+            if len(x) == 0:
+                continue
+            d2 = _sq_dist(x, flat_c).reshape(len(x), n_starts, k)
+            lab = d2.argmin(axis=2)
+            best = np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
+            for s in range(n_starts):
+                np.add.at(cnt[s], lab[:, s], 1.0)
+                np.add.at(sums[s], lab[:, s], x)
+                np.add.at(cost[s], lab[:, s], best[:, s])
+        flat = np.concatenate([cnt.ravel(), sums.ravel(), cost.ravel()])
+        yield pd.DataFrame({"pos": np.arange(flat.size, dtype=np.int64), "val": flat})
+
+    return fn
+
+
+def _pass_totals(rows: DataFrame, centres: np.ndarray):
+    n_starts, k, d = centres.shape
+    parts = rows.mapInPandas(_lloyd_pass(centres), "pos long, val double")
+    flat = np.zeros(n_starts * k * (d + 2))
+    for r in parts.groupBy("pos").agg(F.sum("val").alias("val")).collect():
+        flat[r["pos"]] = r["val"]
+    cnt = flat[: n_starts * k].reshape(n_starts, k)
+    sums = flat[n_starts * k: n_starts * k * (d + 1)].reshape(n_starts, k, d)
+    cost = flat[n_starts * k * (d + 1):].reshape(n_starts, k)
+    return cnt, sums, cost
+
+
+def kmeans_fused(
+    df: DataFrame,
+    key: str,
+    cols: Sequence[str],
+    k: int,
+    starts: int = 20,
+    max_iter: int = 500,
+    seed: int = 42,
+    rel_tol: float = 1e-12,
+) -> KMeansFit:
+    """Best of ``starts`` K-means runs (k-means++ seeding, Lloyd iterations) by inertia.
+
+    A start stops when no centroid coordinate moves by more than ``rel_tol``
+    relative to its size (so at the end every centroid is the mean of its
+    members and every row sits at its nearest centroid) or after
+    ``max_iter`` iterations. An empty cluster keeps its previous centroid.
+    The caller should persist ``df``: every pass rescans it.
+    """
+    d = len(cols)
+    rows = df.select(F.col(key).cast("bigint").alias("_id"), *[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    seeds: list[list] = [[] for _ in range(starts)]
+    for step in range(k):
+        parts = rows.mapInPandas(_seed_pass(seeds, seed, step, d), "s int, key double, v array<double>")
+        won = parts.groupBy("s").agg(F.min_by("v", "key").alias("v")).collect()
+        got = {r["s"]: list(r["v"]) for r in won}
+        for s in range(starts):
+            if s in got:
+                seeds[s].append(got[s])
+            else:
+                # No row left with positive distance: repeat the last centre.
+                seeds[s].append(list(seeds[s][-1]) if seeds[s] else [0.0] * d)
+    centres = np.asarray(seeds, dtype=np.float64)
+    active = np.ones(starts, dtype=bool)
+    iters = np.zeros(starts, dtype=int)
+    for _ in range(max_iter):
+        if not active.any():
+            break
+        cnt, sums, _ = _pass_totals(rows, centres)
+        new = np.where(cnt[:, :, None] > 0, sums / np.maximum(cnt[:, :, None], 1.0), centres)
+        moved = np.abs(new - centres).max(axis=(1, 2)) > rel_tol * (1.0 + np.abs(centres).max(axis=(1, 2)))
+        iters[active] += 1
+        centres = np.where(active[:, None, None], new, centres)
+        active &= moved
+    cnt, _, cost = _pass_totals(rows, centres)
+    inertia = cost.sum(axis=1)
+    best = int(np.argmin(inertia))
+    return KMeansFit(
+        k=k,
+        centroids=[list(map(float, c)) for c in centres[best]],
+        sizes=[int(round(v)) for v in cnt[best]],
+        inertia=float(inertia[best]),
+        iterations=int(iters[best]),
+        seed=seed + best,
+    )

@@ -77,3 +77,87 @@ def compliance_stage(ws: Workspace) -> DataFrame:
 def compliance_profile(spark: SparkSession, root: str) -> DataFrame:
     """Omission and lateness of each cohort member, overall and recent."""
     return compliance_stage(Workspace.of(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the raw tables (registered as views under their own
+# names) stating what the compliance profile returns; tests compare the job
+# with it. Among obligation rows of equal status the kept row is the one with
+# the least (filing date, delay, late mark, due date), as in the job.
+
+COMPLIANCE_PROFILE_SQL = """
+WITH obl AS (
+    SELECT numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal, mes_desde, mes_hasta,
+           codigo_obligacion_tributaria, cumplimiento,
+           CASE WHEN tardio = 'SI' THEN 1 ELSE 0 END AS tardio_flag,
+           TRY_CAST(NULLIF(replace(trim(tiempo_demora), ',', '.'), '') AS DOUBLE) AS tiempo_demora,
+           CAST(coalesce(try_strptime(substr(fecha_cumplimiento, 1, 10), '%Y-%m-%d'),
+                         try_strptime(substr(fecha_cumplimiento, 1, 10), '%d/%m/%Y')) AS DATE) AS fecha_cumplimiento,
+           CAST(coalesce(try_strptime(substr(fechavencimiento, 1, 10), '%Y-%m-%d'),
+                         try_strptime(substr(fechavencimiento, 1, 10), '%d/%m/%Y')) AS DATE) AS fechavencimiento
+    FROM obligations
+    WHERE coalesce(trim(numero_ruc), '') <> '' AND TRY_CAST(trim(anio_fiscal) AS INTEGER) IS NOT NULL
+), best AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY numero_ruc, anio_fiscal, mes_desde, mes_hasta, codigo_obligacion_tributaria
+        ORDER BY CASE cumplimiento WHEN 'Justificado' THEN 0 WHEN 'No Omiso' THEN 1 ELSE 2 END,
+                 fecha_cumplimiento ASC NULLS FIRST, tiempo_demora ASC NULLS FIRST,
+                 tardio_flag ASC NULLS FIRST, fechavencimiento ASC NULLS FIRST) AS rn
+    FROM obl
+), real AS (
+    SELECT * FROM best WHERE rn = 1 AND cumplimiento <> 'Justificado'
+), periods AS (
+    SELECT DISTINCT numero_identificacion AS numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal,
+           substr(periodo_fiscal_desde, 5, 2) AS mes_desde, substr(periodo_fiscal_hasta, 5, 2) AS mes_hasta
+    FROM vat_returns
+), matched AS (
+    SELECT p.numero_ruc, count(*) AS n
+    FROM periods p JOIN (SELECT DISTINCT numero_ruc, anio_fiscal, mes_desde, mes_hasta FROM real) r
+      USING (numero_ruc, anio_fiscal, mes_desde, mes_hasta)
+    GROUP BY p.numero_ruc
+), sellers AS (
+    SELECT DISTINCT ruc_vendedor AS numero_ruc FROM invoices
+    WHERE TRY_CAST(trim(anio_emision) AS INTEGER) = 2024
+      AND TRY_CAST(trim(cod_ope_tipo_documento_adm) AS INTEGER) IN (1, 4, 5)
+), keys AS (
+    SELECT numero_ruc AS ID0, row_number() OVER (ORDER BY numero_ruc) AS ID, codigo_opera_area FROM registry
+), cohort AS (
+    SELECT k.ID0, k.ID
+    FROM keys k JOIN matched m ON m.numero_ruc = k.ID0 JOIN sellers s ON s.numero_ruc = k.ID0
+    WHERE m.n >= 12
+      AND NOT (starts_with(coalesce(k.codigo_opera_area, ''), '22') OR starts_with(coalesce(k.codigo_opera_area, ''), '23'))
+), rows AS (
+    SELECT c.ID, r.*,
+           r.cumplimiento = 'No Omiso' AND r.tardio_flag = 1 AS late,
+           r.anio_fiscal >= 2023 AS recent
+    FROM real r JOIN cohort c ON c.ID0 = r.numero_ruc
+), delays AS (
+    SELECT ID, tiempo_demora AS x,
+           row_number() OVER (PARTITION BY ID ORDER BY tiempo_demora) AS i,
+           count(*) OVER (PARTITION BY ID) AS n
+    FROM rows WHERE late AND tiempo_demora IS NOT NULL
+), p90 AS (
+    SELECT ID,
+           CASE WHEN (max(n) * 9) % 10 = 0
+                THEN avg(x) FILTER (WHERE i = (n * 9) // 10 OR i = least((n * 9) // 10 + 1, n))
+                ELSE max(x) FILTER (WHERE i = (n * 9) // 10 + 1) END AS p90
+    FROM delays GROUP BY ID
+)
+SELECT r.ID AS ID,
+       CAST(count(*) AS BIGINT) AS n_obligaciones,
+       CAST(count(*) FILTER (WHERE cumplimiento = 'Si Omiso') AS BIGINT) AS n_omisos,
+       CAST(count(*) FILTER (WHERE cumplimiento = 'No Omiso') AS BIGINT) AS n_presentadas,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS n_tardias,
+       count(*) FILTER (WHERE cumplimiento = 'Si Omiso') * 1.0 / count(*) AS tasa_omision,
+       count(*) FILTER (WHERE late) * 1.0 / NULLIF(count(*) FILTER (WHERE cumplimiento = 'No Omiso'), 0) AS tasa_tardio,
+       count(*) FILTER (WHERE recent AND cumplimiento = 'Si Omiso') * 1.0 / NULLIF(count(*) FILTER (WHERE recent), 0) AS tasa_omision_reciente,
+       count(*) FILTER (WHERE recent AND late) * 1.0
+           / NULLIF(count(*) FILTER (WHERE recent AND cumplimiento = 'No Omiso'), 0) AS tasa_tardio_reciente,
+       CAST(avg(tiempo_demora) FILTER (WHERE late) AS DOUBLE) AS promedio_dias_demora,
+       CAST(max(p.p90) AS DOUBLE) AS p90_dias_demora,
+       CAST(count(*) FILTER (WHERE late AND (tiempo_demora IS NULL OR tiempo_demora > 90)) AS BIGINT) AS n_severas,
+       count(*) FILTER (WHERE codigo_obligacion_tributaria = '2') * 1.0 / count(*) AS prop_mensual,
+       CAST(max(CASE WHEN codigo_obligacion_tributaria = '3' THEN 1 ELSE 0 END) AS INTEGER) AS semestral
+FROM rows r LEFT JOIN p90 p ON p.ID = r.ID
+GROUP BY r.ID
+"""

@@ -79,11 +79,11 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_segments(matrix: DataFrame, cols: list[str], k: int = K, starts: int = STARTS, max_iter: int = MAX_ITER, seed: int = SEED) -> ml.KMeansFit:
     """Best-of-``starts`` K-means on the matrix, clusters numbered by descending size."""
-    vectors = ml.assemble(matrix, cols).select("ID", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = matrix.select("ID", *cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit = ml.kmeans_best(vectors, k, starts, max_iter, seed)
+        fit = ml.kmeans_fused(rows, "ID", cols, k, starts, max_iter, seed)
     finally:
-        vectors.unpersist()
+        rows.unpersist()
     return ml.relabel_by_size(fit)
 
 

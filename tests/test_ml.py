@@ -145,3 +145,19 @@ def test_spearman_pairwise_complete_example(spark):
     assert got[("a", "c")][0] == 4 and abs(got[("a", "c")][1] - np.corrcoef(ra, rc)[0, 1]) < 1e-12
     # b and c share rows 1 and 5 only.
     assert got[("b", "c")][0] == 2 and abs(got[("b", "c")][1] + 1.0) < 1e-12
+
+
+def test_fused_kmeans_laws_and_agreement_with_mllib(spark):
+    rng = np.random.default_rng(11)
+    pts = np.vstack([rng.normal(loc=c, scale=0.5, size=(50, 3)) for c in ((0, 0, 0), (3, 0, 1), (0, 3, -1), (2, 2, 2))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "ID long, a double, b double, c double")
+    fit = ml.relabel_by_size(ml.kmeans_fused(df, "ID", ["a", "b", "c"], 4, starts=5, max_iter=200, seed=42))
+    cents = np.array(fit.centroids)
+    assignment = np.argmin(((pts[:, None, :] - cents[None, :, :]) ** 2).sum(-1), axis=1)
+    for j in range(4):
+        assert np.allclose(pts[assignment == j].mean(axis=0), cents[j], atol=1e-9)
+    inertia = ((pts - cents[assignment]) ** 2).sum()
+    assert abs(inertia - fit.inertia) < 1e-6 * inertia
+    ref = ml.kmeans_best(ml.assemble(df, ["a", "b", "c"]), 4, starts=5, max_iter=200, seed=42)
+    assert fit.inertia <= ref.inertia * 1.01
+    assert sorted(np.bincount(assignment, minlength=4).tolist(), reverse=True) == fit.sizes
