@@ -166,21 +166,42 @@ def squared_distance_to(cols: Sequence[str], center: Sequence[float]) -> Column:
     return out
 
 
+def _nearest_pass(centres: np.ndarray, cols: list, label: str, dist: str, given: str | None):
+    def fn(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float64)
+            if given is None:
+                lab = _sq_dist(x, centres).argmin(axis=1) if len(x) else np.zeros(0, dtype=int)
+            else:
+                lab = pdf[given].to_numpy().astype(int)
+            diff = x - centres[lab] if len(x) else np.zeros((0, centres.shape[1]))
+            out = pdf.drop(columns=cols if given is None else [*cols, given])
+            out[label] = lab.astype(np.int32)
+            out[dist] = np.sqrt((diff * diff).sum(axis=1))
+            yield out
+
+    return fn
+
+
 def assign_nearest(df: DataFrame, cols: Sequence[str], centroids: Sequence[Sequence[float]], label: str = "cluster", dist: str = "dist_centroide") -> DataFrame:
     """Label each row with its nearest centroid (lowest index on ties) and its Euclidean distance.
 
-    The centroids are a handful of literals, so this is a projection with no
+    The centroids are a small array captured by the task; rows stream through
+    in Arrow batches and are compared with every centroid at once, with no
     join or shuffle.
     """
-    d2 = [squared_distance_to(cols, c) for c in centroids]
-    tmp = df.withColumns({f"_d{j}": d for j, d in enumerate(d2)})
-    best = F.least(*[F.col(f"_d{j}") for j in range(len(centroids))]) if len(centroids) > 1 else F.col("_d0")
-    lab = None
-    for j in range(len(centroids)):
-        cond = F.col(f"_d{j}") == best
-        lab = F.when(cond, F.lit(j)) if lab is None else lab.when(cond, F.lit(j))
-    tmp = tmp.withColumn(label, lab.cast("int")).withColumn(dist, F.sqrt(best))
-    return tmp.drop(*[f"_d{j}" for j in range(len(centroids))])
+    cols = list(cols)
+    keep = [f for f in df.schema.fields if f.name not in cols]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"`{label}` int", f"`{dist}` double"])
+    return df.mapInPandas(_nearest_pass(np.asarray(centroids, dtype=np.float64), cols, label, dist, None), schema)
+
+
+def distance_to_own_centroid(df: DataFrame, cols: Sequence[str], centroids: Sequence[Sequence[float]], label: str, dist: str = "_dist") -> DataFrame:
+    """Euclidean distance of each row to the centroid of its given label (labels index ``centroids``)."""
+    cols = list(cols)
+    keep = [f for f in df.schema.fields if f.name not in cols and f.name != label]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"`{label}` int", f"`{dist}` double"])
+    return df.mapInPandas(_nearest_pass(np.asarray(centroids, dtype=np.float64), cols, label, dist, label), schema)
 
 
 def centroids_of(df: DataFrame, cols: Sequence[str], label: str = "cluster") -> DataFrame:
@@ -197,12 +218,12 @@ def davies_bouldin(df: DataFrame, cols: Sequence[str], label: str = "cluster") -
     if len(cents) < 2:
         return None
     labs = sorted(cents)
-    with_d = df
-    dist_expr = None
-    for j in labs:
-        e = F.when(F.col(label) == j, F.sqrt(squared_distance_to(cols, cents[j])))
-        dist_expr = e if dist_expr is None else F.coalesce(dist_expr, e)
-    s = {r[label]: r["s"] for r in with_d.groupBy(label).agg(F.avg(dist_expr).alias("s")).collect()}
+    index = {lab: i for i, lab in enumerate(labs)}
+    mapping = F.create_map(*[e for lab in labs for e in (F.lit(lab), F.lit(index[lab]))])
+    indexed = df.select(*cols, mapping[F.col(label)].cast("int").alias("_li"))
+    dists = distance_to_own_centroid(indexed, cols, [cents[lab] for lab in labs], "_li")
+    s_by_index = {r["_li"]: r["s"] for r in dists.groupBy("_li").agg(F.avg("_dist").alias("s")).collect()}
+    s = {lab: s_by_index[index[lab]] for lab in labs}
     total = 0.0
     for i in labs:
         worst = 0.0

@@ -304,3 +304,25 @@ FROM keys k JOIN matched m ON m.numero_ruc = k.ID0 JOIN sellers s ON s.numero_ru
 WHERE m.n >= 12
   AND NOT (starts_with(coalesce(k.codigo_opera_area, ''), '22') OR starts_with(coalesce(k.codigo_opera_area, ''), '23'))
 """
+
+OBLIGATION_CONFLICTS_SQL = """
+SELECT numero_ruc, anio_fiscal, mes_desde, mes_hasta, codigo_obligacion_tributaria,
+       CAST(count(*) AS BIGINT) AS n_filas,
+       CAST(count(DISTINCT cumplimiento) + max(CASE WHEN cumplimiento IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_estados,
+       CAST(CASE WHEN count(DISTINCT cumplimiento) + max(CASE WHEN cumplimiento IS NULL THEN 1 ELSE 0 END) > 1 THEN 1 ELSE 0 END AS INTEGER)
+           AS conflicto
+FROM obligations
+GROUP BY numero_ruc, anio_fiscal, mes_desde, mes_hasta, codigo_obligacion_tributaria
+HAVING count(*) > 1
+"""
+
+EXCLUSION_AUDIT_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+n_ret AS (SELECT numero_identificacion, count(*) AS n FROM vat_returns GROUP BY numero_identificacion)
+SELECT e.numero_identificacion, e.motivo,
+       CAST(CASE WHEN c.ID0 IS NULL THEN 0 ELSE 1 END AS INTEGER) AS in_cohort,
+       CAST(coalesce(n.n, 0) AS BIGINT) AS n_returns
+FROM exclusions e
+LEFT JOIN cohort c ON c.ID0 = e.numero_identificacion
+LEFT JOIN n_ret n ON n.numero_identificacion = e.numero_identificacion
+"""
