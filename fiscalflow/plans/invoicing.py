@@ -169,3 +169,59 @@ def buyer_profile(spark: SparkSession, root: str) -> DataFrame:
 def invoicing_profile(spark: SparkSession, root: str) -> DataFrame:
     """Both invoicing roles of each cohort member."""
     return profile_full_stage(Workspace.of(spark, root)).select("ID", "rol_fe", *SHARES)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) stating what the edge table and the seller profile return; tests
+# compare the jobs with them.
+
+INVOICE_EDGES_SQL = """
+WITH inv AS (
+    SELECT ruc_vendedor, ruc,
+           CASE WHEN TRY_CAST(trim(cod_ope_tipo_documento_adm) AS INTEGER) = 4 THEN 1 ELSE 0 END AS es_nc,
+           coalesce(TRY_CAST(NULLIF(trim(sub_total_12), '') AS DOUBLE), 0) AS sub_total_12,
+           coalesce(TRY_CAST(NULLIF(trim(sub_total_0), '') AS DOUBLE), 0) AS sub_total_0,
+           coalesce(TRY_CAST(NULLIF(trim(sub_total_no_objeto_iva), '') AS DOUBLE), 0) AS sub_total_no_objeto_iva,
+           coalesce(TRY_CAST(NULLIF(trim(sub_total_exento_iva), '') AS DOUBLE), 0) AS sub_total_exento_iva,
+           coalesce(TRY_CAST(NULLIF(trim(valor_retencion_iva), '') AS DOUBLE), 0) AS valor_retencion_iva,
+           coalesce(TRY_CAST(NULLIF(trim(valor_retencion_renta), '') AS DOUBLE), 0) AS valor_retencion_renta,
+           coalesce(TRY_CAST(NULLIF(trim(total_subsidio), '') AS DOUBLE), 0) AS total_subsidio,
+           coalesce(TRY_CAST(NULLIF(trim(numero_comprobantes), '') AS DOUBLE), 0) AS numero_comprobantes
+    FROM invoices
+    WHERE TRY_CAST(trim(anio_emision) AS INTEGER) = 2024
+      AND TRY_CAST(trim(cod_ope_tipo_documento_adm) AS INTEGER) IN (1, 4, 5)
+      AND ruc_vendedor IN (SELECT numero_ruc FROM registry)
+)
+SELECT ruc_vendedor, ruc, CAST(es_nc AS INTEGER) AS es_nc,
+       CASE WHEN ruc = '9999999999999' THEN 'CF' WHEN ruc IN (SELECT numero_ruc FROM registry) THEN 'REG' ELSE 'NOREG' END AS tipo_cliente,
+       sum(sub_total_12) AS sub_total_12, sum(sub_total_0) AS sub_total_0,
+       sum(sub_total_no_objeto_iva) AS sub_total_no_objeto_iva, sum(sub_total_exento_iva) AS sub_total_exento_iva,
+       sum(valor_retencion_iva) AS valor_retencion_iva, sum(valor_retencion_renta) AS valor_retencion_renta,
+       sum(total_subsidio) AS total_subsidio, CAST(sum(numero_comprobantes) AS BIGINT) AS numero_comprobantes
+FROM inv GROUP BY ruc_vendedor, ruc, es_nc
+"""
+
+SELLER_PROFILE_SQL = f"""
+WITH e AS ({INVOICE_EDGES_SQL}),
+g AS (
+    SELECT ruc_vendedor,
+           coalesce(sum(sub_total_12) FILTER (WHERE es_nc = 0), 0) AS ventas_grav,
+           coalesce(sum(sub_total_12 + sub_total_0) FILTER (WHERE es_nc = 0), 0) AS ventas_tot,
+           coalesce(sum(sub_total_12 + sub_total_0) FILTER (WHERE es_nc = 0 AND tipo_cliente = 'CF'), 0) AS ventas_cf,
+           count(DISTINCT ruc) FILTER (WHERE es_nc = 0 AND tipo_cliente = 'REG') AS n_clientes_reg,
+           abs(coalesce(sum(sub_total_12 + sub_total_0) FILTER (WHERE es_nc = 1), 0)) AS nc_total
+    FROM e GROUP BY ruc_vendedor
+), per_buyer AS (
+    SELECT ruc_vendedor, ruc, sum(sub_total_12) AS x FROM e WHERE es_nc = 0 AND tipo_cliente = 'REG' GROUP BY ruc_vendedor, ruc
+), h AS (
+    SELECT ruc_vendedor, CASE WHEN sum(x) > 0 THEN sum(x * x) / (sum(x) * sum(x)) END AS hhi FROM per_buyer GROUP BY ruc_vendedor
+)
+SELECT g.ruc_vendedor, ventas_grav, ventas_tot,
+       CASE WHEN ventas_tot > 0 THEN ventas_grav / ventas_tot END AS prop_gravado_fe,
+       ventas_cf, CASE WHEN ventas_tot > 0 THEN ventas_cf / ventas_tot END AS prop_ventas_cf_fe,
+       CAST(n_clientes_reg AS BIGINT) AS n_clientes_reg, nc_total,
+       CASE WHEN ventas_tot > 0 THEN nc_total / ventas_tot END AS ratio_nc_fe,
+       h.hhi AS hhi_clientes_fe
+FROM g LEFT JOIN h ON h.ruc_vendedor = g.ruc_vendedor
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fiscalflow.functions.expr import code_prefix, flag, null_outside, parse_date, years_between
 from fiscalflow.operators.relational import assert_unique, modal_value, restrict_to
 from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import cohort_stage
+from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage
 from fiscalflow.plans.context import Workspace
 
 
@@ -227,3 +227,62 @@ def registry_profile(spark: SparkSession, root: str) -> DataFrame:
         return df
 
     return ws.stage("registry_profile", build)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) stating what the establishment and activity profiles return; tests
+# compare the jobs with them.
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"CAST(coalesce(try_strptime(substr({c}, 1, 10), '%Y-%m-%d'), "
+        f"try_strptime(substr({c}, 1, 10), '%d/%m/%Y')) AS DATE)"
+    )
+
+
+ESTABLISHMENT_PROFILE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+e AS (
+    SELECT c.ID, es.estado_establecimiento, es.tipo_establecimiento, coalesce(es.ubicacion_geografica, '') AS place,
+           {_sql_date("es.fecha_inicio_actividades")} AS s, {_sql_date("es.fecha_cierre")} AS f
+    FROM establishments es JOIN cohort c ON c.ID0 = es.numero_ruc
+)
+SELECT ID,
+       CAST(count(*) AS BIGINT) AS n_establ_total,
+       CAST(count(*) FILTER (WHERE estado_establecimiento = 'ABI') AS BIGINT) AS n_abiertos,
+       CAST(count(*) FILTER (WHERE estado_establecimiento = 'CER') AS BIGINT) AS n_cerrados,
+       CAST(count(*) FILTER (WHERE tipo_establecimiento = 'LOC') AS BIGINT) AS n_locales,
+       CAST(count(*) FILTER (WHERE s >= DATE '2024-01-01') AS BIGINT) AS n_aperturas_24m,
+       CAST(count(*) FILTER (WHERE f >= DATE '2024-01-01') AS BIGINT) AS n_cierres_24m,
+       CAST(count(*) FILTER (WHERE s >= DATE '2024-01-01') - count(*) FILTER (WHERE f >= DATE '2024-01-01') AS BIGINT) AS saldo_neto_24m,
+       count(*) FILTER (WHERE estado_establecimiento = 'CER') * 1.0 / count(*) AS tasa_cierre_establ,
+       CAST(count(DISTINCT substr(place, 1, 1)) AS BIGINT) AS n_regiones,
+       CAST(count(DISTINCT substr(place, 1, 3)) AS BIGINT) AS n_provincias,
+       CAST(count(DISTINCT substr(place, 1, 5)) AS BIGINT) AS n_cantones,
+       CAST(count(DISTINCT substr(place, 1, 7)) AS BIGINT) AS n_parroquias,
+       CAST(max(CASE WHEN tipo_establecimiento = 'MAT' THEN 1 ELSE 0 END) AS INTEGER) AS tiene_matriz
+FROM e GROUP BY ID
+"""
+
+ACTIVITY_PROFILE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+pairs AS (
+    SELECT DISTINCT c.ID, a.establecimiento, coalesce(substr(a.actividad_economica, 1, 7), '') AS code
+    FROM activities a JOIN cohort c ON c.ID0 = a.numero_ruc
+), per_est AS (
+    SELECT ID, establecimiento, count(*) AS n FROM pairs GROUP BY ID, establecimiento
+), sections AS (
+    SELECT ID, substr(code, 1, 1) AS section, count(*) AS n FROM pairs WHERE code <> '' GROUP BY ID, section
+), modal AS (
+    SELECT ID, arg_max(section, n * 10000000 + unicode(section)) AS seccion_modal FROM sections GROUP BY ID
+), base AS (
+    SELECT ID, count(DISTINCT code) AS n_act, count(DISTINCT substr(code, 1, 1)) AS n_sec FROM pairs GROUP BY ID
+)
+SELECT b.ID, CAST(b.n_act AS BIGINT) AS n_actividades_unicas_ruc,
+       CAST((SELECT max(n) FROM per_est p WHERE p.ID = b.ID) AS BIGINT) AS max_actividades_establ,
+       CAST(b.n_sec AS BIGINT) AS n_secciones_ciiu, m.seccion_modal,
+       CAST(CASE WHEN b.n_act > 1 THEN 1 ELSE 0 END AS INTEGER) AS multiactividad
+FROM base b LEFT JOIN modal m ON m.ID = b.ID
+"""
