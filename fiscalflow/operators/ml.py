@@ -157,15 +157,6 @@ def relabel_by_size(fit: KMeansFit) -> KMeansFit:
     )
 
 
-def squared_distance_to(cols: Sequence[str], center: Sequence[float]) -> Column:
-    """Squared Euclidean distance of the row's features to a fixed point (a JVM expression)."""
-    terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, center)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
-
-
 def _nearest_pass(centres: np.ndarray, cols: list, label: str, dist: str, given: str | None):
     def fn(batches):
         for pdf in batches:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fiscalflow.functions.expr import flag, safe_ratio
 from fiscalflow.operators.relational import keep_obligated, lookup, restrict_to, weighted_mean
 from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import cohort_stage, real_obligations_stage
+from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage, real_obligations_stage
 from fiscalflow.plans.context import Workspace
 from fiscalflow.sources.ingest import PAYMENT_KIND_CREDIT_NOTE
 
@@ -179,3 +179,61 @@ def payment_lag_histogram(spark: SparkSession, root: str, bins: int = 20) -> Dat
         (F.col("_lo") + F.col("bin") * width).cast("double").alias("upper"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement over the raw tables (registered as views under their own
+# names) stating what the staged payments contain; tests compare the job with it.
+
+STAGE_PAYMENTS_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+obl AS (
+    SELECT numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal, mes_desde, mes_hasta,
+           codigo_obligacion_tributaria, cumplimiento,
+           row_number() OVER (
+               PARTITION BY numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER), mes_desde, mes_hasta, codigo_obligacion_tributaria
+               ORDER BY CASE cumplimiento WHEN 'Justificado' THEN 0 WHEN 'No Omiso' THEN 1 ELSE 2 END) AS rn
+    FROM obligations
+    WHERE coalesce(trim(numero_ruc), '') <> '' AND TRY_CAST(trim(anio_fiscal) AS INTEGER) IS NOT NULL
+), real AS (
+    SELECT DISTINCT c.ID, o.anio_fiscal, o.mes_desde, o.mes_hasta
+    FROM obl o JOIN cohort c ON c.ID0 = o.numero_ruc
+    WHERE o.rn = 1 AND o.cumplimiento <> 'Justificado'
+), p AS (
+    SELECT c.ID, pay.impuesto_pk,
+           starts_with(pay.archivo, 'f05_reca_nc_') AS is_nc,
+           coalesce(pay.mar_fuente IN ('N', 'E'), false) AS marked,
+           coalesce(TRY_CAST(NULLIF(replace(trim(coalesce(pay.recaudado, pay.efectivo)), ',', '.'), '') AS DOUBLE), 0) AS amt,
+           TRY_CAST(trim(pay.anio) AS INTEGER) AS anio_recauda, TRY_CAST(trim(pay.mes) AS INTEGER) AS mes_recauda,
+           cat.dpr_anio_pk AS anio_fiscal,
+           CASE WHEN cat.dpr_mes_pk IS NULL OR trim(cat.dpr_mes_pk) = ''
+                THEN strftime(CAST(coalesce(try_strptime(substr(cat.dpr_fecha_final, 1, 10), '%Y-%m-%d'),
+                                            try_strptime(substr(cat.dpr_fecha_final, 1, 10), '%d/%m/%Y')) AS DATE), '%m')
+                ELSE cat.dpr_mes_pk END AS mes_fiscal
+    FROM payments pay
+    JOIN cohort c ON c.ID0 = pay.numero_identificacion
+    LEFT JOIN period_catalogue cat ON cat.dpr_periodo_pk = TRY_CAST(trim(pay.periodo_pk) AS BIGINT)
+    WHERE pay.impuesto_pk IN ('23', '24', '25', '26', '27', '28', '29', '30', '31', '32', '33', '388', '763')
+), q AS (
+    SELECT *,
+           CASE WHEN impuesto_pk IN ('26', '27') AND mes_fiscal IN ('06', '12')
+                THEN CASE WHEN mes_fiscal = '06' THEN '01' ELSE '07' END ELSE mes_fiscal END AS mes_desde,
+           mes_fiscal AS mes_hasta
+    FROM p
+), g AS (
+    SELECT ID, impuesto_pk, anio_fiscal, mes_desde, mes_hasta, anio_recauda, mes_recauda,
+           sum(amt) AS total,
+           sum(CASE WHEN NOT is_nc AND NOT marked THEN amt ELSE 0 END) AS efectivo,
+           sum(CASE WHEN NOT is_nc AND marked THEN amt ELSE 0 END) AS compensa,
+           sum(CASE WHEN is_nc THEN amt ELSE 0 END) AS nc,
+           sum(CASE WHEN impuesto_pk IN ('32', '33') THEN amt ELSE 0 END) AS importacion,
+           sum(CASE WHEN impuesto_pk IN ('32', '33') THEN 0 ELSE amt END) AS local
+    FROM q GROUP BY ID, impuesto_pk, anio_fiscal, mes_desde, mes_hasta, anio_recauda, mes_recauda
+)
+SELECT g.ID, g.impuesto_pk, g.anio_fiscal, g.mes_desde, g.mes_hasta, g.anio_recauda, g.mes_recauda,
+       g.total, g.efectivo, g.compensa, g.nc, g.importacion, g.local
+FROM g
+WHERE g.total <> 0
+  AND EXISTS (SELECT 1 FROM real r WHERE r.ID = g.ID AND r.anio_fiscal = g.anio_fiscal
+              AND r.mes_desde = g.mes_desde AND r.mes_hasta = g.mes_hasta)
+"""
