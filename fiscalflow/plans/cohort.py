@@ -258,7 +258,7 @@ def write_obligations(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over the raw tables (registered as views under their own
 # names) that state what the key table and the cohort contain; tests compare
 # the jobs with them.

@@ -79,7 +79,7 @@ def compliance_profile(spark: SparkSession, root: str) -> DataFrame:
     return compliance_stage(Workspace.of(spark, root))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statement over the raw tables (registered as views under their own
 # names) stating what the compliance profile returns; tests compare the job
 # with it. Among obligation rows of equal status the kept row is the one with

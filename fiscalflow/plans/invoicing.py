@@ -171,7 +171,7 @@ def invoicing_profile(spark: SparkSession, root: str) -> DataFrame:
     return profile_full_stage(Workspace.of(spark, root)).select("ID", "rol_fe", *SHARES)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over the raw tables (registered as views under their own
 # names) stating what the edge table and the seller profile return; tests
 # compare the jobs with them.

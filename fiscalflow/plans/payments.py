@@ -181,7 +181,7 @@ def payment_lag_histogram(spark: SparkSession, root: str, bins: int = 20) -> Dat
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statement over the raw tables (registered as views under their own
 # names) stating what the staged payments contain; tests compare the job with it.
 

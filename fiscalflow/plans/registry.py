@@ -229,7 +229,7 @@ def registry_profile(spark: SparkSession, root: str) -> DataFrame:
     return ws.stage("registry_profile", build)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 # DuckDB statements over the raw tables (registered as views under their own
 # names) stating what the establishment and activity profiles return; tests
 # compare the jobs with them.
