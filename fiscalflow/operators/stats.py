@@ -181,24 +181,38 @@ def pearson_p_value(r: float | None, n: int) -> float | None:
 # ---------------------------------------------------------------- rank correlation
 
 
-def _grouped_moment_reducer(d: int):
+def _pair_moment_reducer(pairs_by_group: dict):
+    """Per group, rank sums and cross products for that group's own column pairs only.
+
+    Inside a group every listed column is present on every row, so the row
+    count is the pair count. Emits (i, j, n, s_i, s_j, ss_i, ss_j, s_ij).
+    """
+
     def fn(batches):
         acc: dict = {}
         for pdf in batches:
             g = pdf["_g"].to_numpy()
             x = pdf.drop(columns=["_g"]).to_numpy(dtype=np.float64, na_value=np.nan)
             for gv in np.unique(g):
+                pairs = pairs_by_group.get(int(gv))
+                if not pairs:
+                    continue
                 sub = x[g == gv]
-                m = (~np.isnan(sub)).astype(np.float64)
-                z = np.where(m > 0, sub, 0.0)
-                mats = acc.setdefault(int(gv), [np.zeros((d, d)) for _ in range(4)])
-                mats[0] += m.T @ m
-                mats[1] += z.T @ m
-                mats[2] += (z * z).T @ m
-                mats[3] += z.T @ z
-        for gv, mats in acc.items():
-            flat = np.concatenate([mm.ravel() for mm in mats])
-            yield pd.DataFrame({"_g": gv, "pos": np.arange(flat.size, dtype=np.int64), "val": flat})
+                idx = sorted({i for i, _ in pairs} | {j for _, j in pairs})
+                z = np.nan_to_num(sub[:, idx])
+                pos = {c: k for k, c in enumerate(idx)}
+                a = acc.setdefault(int(gv), [0.0, np.zeros(len(idx)), np.zeros(len(idx)), np.zeros((len(idx), len(idx))), pos])
+                a[0] += len(z)
+                a[1] += z.sum(axis=0)
+                a[2] += (z * z).sum(axis=0)
+                a[3] += z.T @ z
+        rows = []
+        for gv, (n, s1, s2, xy, pos) in acc.items():
+            for i, j in pairs_by_group[gv]:
+                pi, pj = pos[i], pos[j]
+                rows.append((i, j, n, s1[pi], s1[pj], s2[pi], s2[pj], xy[pi, pj]))
+        if rows:
+            yield pd.DataFrame(rows, columns=["i", "j", "n", "si", "sj", "ssi", "ssj", "sij"])
 
     return fn
 
@@ -266,22 +280,35 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str = "ID") -> list[
     ranked = average_rank(long, ["_g", "_ci"], "_x", out="_r")
     wide = ranked.groupBy("_g", "_k").pivot("_ci", list(range(d))).agg(F.first("_r"))
     wide = wide.select("_g", *[F.col(f"`{i}`").cast("double").alias(f"c{i}") for i in range(d)])
-    parts = wide.mapInPandas(_grouped_moment_reducer(d), "_g long, pos long, val double")
-    summed = parts.groupBy("_g", "pos").agg(F.sum("val").alias("val")).collect()
-    mats: dict = {}
-    for r in summed:
-        mats.setdefault(r["_g"], np.zeros(4 * d * d))[r["pos"]] = r["val"]
-    out = []
     names = list(cols)
     order = sorted(range(d), key=lambda i: names[i])
+    pairs_by_group: dict = {}
+    wanted = []
     for x, i in enumerate(order):
         for j in order[x + 1:]:
             g = group_of[(min(pattern[i], pattern[j]), max(pattern[i], pattern[j]))]
-            flat = mats.get(g)
-            if flat is None:
-                out.append((names[i], names[j], 0, None))
-                continue
-            n, s, ss, xy = (flat[t * d * d:(t + 1) * d * d].reshape(d, d) for t in range(4))
-            k, r = _r_from_moments(n, s, ss, xy, i, j, 2)
-            out.append((names[i], names[j], k, r))
+            pairs_by_group.setdefault(g, []).append((i, j))
+            wanted.append((i, j))
+    parts = wide.mapInPandas(
+        _pair_moment_reducer(pairs_by_group),
+        "i int, j int, n double, si double, sj double, ssi double, ssj double, sij double",
+    )
+    sums = {
+        (r["i"], r["j"]): r
+        for r in parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "si", "sj", "ssi", "ssj", "sij")]).collect()
+    }
+    out = []
+    for i, j in wanted:
+        r = sums.get((i, j))
+        if r is None:
+            out.append((names[i], names[j], 0, None))
+            continue
+        k, rho = _r_from_moments(
+            np.array([[r["n"], r["n"]], [r["n"], r["n"]]]),
+            np.array([[0.0, r["si"]], [r["sj"], 0.0]]),
+            np.array([[0.0, r["ssi"]], [r["ssj"], 0.0]]),
+            np.array([[0.0, r["sij"]], [r["sij"], 0.0]]),
+            0, 1, 2,
+        )
+        out.append((names[i], names[j], k, rho))
     return out
