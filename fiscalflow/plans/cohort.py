@@ -326,3 +326,94 @@ FROM exclusions e
 LEFT JOIN cohort c ON c.ID0 = e.numero_identificacion
 LEFT JOIN n_ret n ON n.numero_identificacion = e.numero_identificacion
 """
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"CAST(coalesce(try_strptime(substr({c}, 1, 10), '%Y-%m-%d'), "
+        f"try_strptime(substr({c}, 1, 10), '%d/%m/%Y')) AS DATE)"
+    )
+
+
+INGEST_REGISTRY_SQL = f"""
+SELECT numero_ruc, codigo_opera_area, codigo_opera_clase_contrib, obligado, codigo_opera_tipo_artesano,
+       gran_contribuyente, codigo_opera_estado_contrib, codigo_opera_actividad_eco,
+       {_sql_date("fecha_inicio_actividades")} AS fecha_inicio_actividades,
+       {_sql_date("fecha_inscripcion")} AS fecha_inscripcion,
+       {_sql_date("fecha_suspension_def")} AS fecha_suspension_def
+FROM registry
+"""
+
+# Typed obligation rows that pass validation (blank taxpayer numbers and
+# non-integer years are set aside).
+TYPED_OBLIGATIONS_SQL = f"""
+SELECT numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal, mes_desde, mes_hasta,
+       codigo_obligacion_tributaria, cumplimiento,
+       CAST(CASE WHEN tardio = 'SI' THEN 1 ELSE 0 END AS INTEGER) AS tardio_flag,
+       TRY_CAST(NULLIF(replace(trim(tiempo_demora), ',', '.'), '') AS DOUBLE) AS tiempo_demora,
+       {_sql_date("fecha_cumplimiento")} AS fecha_cumplimiento,
+       {_sql_date("fechavencimiento")} AS fechavencimiento
+FROM obligations
+WHERE coalesce(trim(numero_ruc), '') <> '' AND TRY_CAST(trim(anio_fiscal) AS INTEGER) IS NOT NULL
+"""
+
+# Real obligations with the kept row fixed: among rows of equal status the
+# least (filing date, delay, late mark, due date) wins, as in the job.
+REAL_OBLIGATION_ROWS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY numero_ruc, anio_fiscal, mes_desde, mes_hasta, codigo_obligacion_tributaria
+        ORDER BY CASE cumplimiento WHEN 'Justificado' THEN 0 WHEN 'No Omiso' THEN 1 ELSE 2 END,
+                 fecha_cumplimiento ASC NULLS FIRST, tiempo_demora ASC NULLS FIRST,
+                 tardio_flag ASC NULLS FIRST, fechavencimiento ASC NULLS FIRST) AS rn
+    FROM ({TYPED_OBLIGATIONS_SQL})
+) WHERE rn = 1 AND cumplimiento <> 'Justificado'
+"""
+
+DELAY_QUANTILES_BY_YEAR_SQL = f"""
+WITH late AS (
+    SELECT anio_fiscal, tiempo_demora AS x,
+           row_number() OVER (PARTITION BY anio_fiscal ORDER BY tiempo_demora) AS i,
+           count(*) OVER (PARTITION BY anio_fiscal) AS n
+    FROM ({REAL_OBLIGATION_ROWS_SQL})
+    WHERE cumplimiento = 'No Omiso' AND tardio_flag = 1 AND tiempo_demora IS NOT NULL
+)
+SELECT anio_fiscal, CAST(max(n) AS BIGINT) AS n,
+""" + ",\n".join(
+    f"""       CASE WHEN (max(n) * {pct}) % 100 = 0
+            THEN avg(x) FILTER (WHERE i = (n * {pct}) // 100 OR i = least((n * {pct}) // 100 + 1, n))
+            ELSE max(x) FILTER (WHERE i = (n * {pct}) // 100 + 1) END AS p{pct}"""
+    for pct in (25, 50, 75, 90, 99)
+) + """
+FROM late GROUP BY anio_fiscal
+"""
+
+COHORT_FUNNEL_SQL = f"""
+WITH real AS (SELECT DISTINCT numero_ruc, anio_fiscal, mes_desde, mes_hasta FROM ({REAL_OBLIGATION_ROWS_SQL})),
+periods AS (
+    SELECT DISTINCT numero_identificacion AS numero_ruc, TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal,
+           substr(periodo_fiscal_desde, 5, 2) AS mes_desde, substr(periodo_fiscal_hasta, 5, 2) AS mes_hasta
+    FROM vat_returns
+), per AS (
+    SELECT p.numero_ruc, count(*) AS n_all, count(r.numero_ruc) AS n_matched
+    FROM periods p LEFT JOIN real r
+      ON r.numero_ruc = p.numero_ruc AND r.anio_fiscal = p.anio_fiscal AND r.mes_desde = p.mes_desde AND r.mes_hasta = p.mes_hasta
+    GROUP BY p.numero_ruc
+), t AS (
+    SELECT per.*, reg.numero_ruc IS NOT NULL AS in_reg,
+           reg.numero_ruc IS NOT NULL AND NOT (starts_with(coalesce(reg.codigo_opera_area, ''), '22')
+                                               OR starts_with(coalesce(reg.codigo_opera_area, ''), '23')) AS area_ok,
+           per.numero_ruc IN (SELECT ruc_vendedor FROM invoices
+                              WHERE TRY_CAST(trim(anio_emision) AS INTEGER) = 2024
+                                AND TRY_CAST(trim(cod_ope_tipo_documento_adm) AS INTEGER) IN (1, 4, 5)) AS seller
+    FROM per LEFT JOIN registry reg ON reg.numero_ruc = per.numero_ruc
+)
+SELECT 1 AS etapa, CAST(coalesce(sum(n_all), 0) AS BIGINT) AS n_filas, CAST(count(*) AS BIGINT) AS n_contribuyentes FROM t
+UNION ALL SELECT 2, CAST(coalesce(sum(n_matched), 0) AS BIGINT), CAST(count(*) AS BIGINT) FROM t WHERE n_matched > 0
+UNION ALL SELECT 3, CAST(coalesce(sum(n_matched), 0) AS BIGINT), CAST(count(*) AS BIGINT) FROM t WHERE n_matched > 0 AND in_reg
+UNION ALL SELECT 4, CAST(coalesce(sum(n_matched), 0) AS BIGINT), CAST(count(*) AS BIGINT) FROM t WHERE n_matched > 0 AND in_reg AND area_ok
+UNION ALL SELECT 5, CAST(coalesce(sum(n_matched), 0) AS BIGINT), CAST(count(*) AS BIGINT) FROM t
+    WHERE n_matched >= 12 AND in_reg AND area_ok
+UNION ALL SELECT 6, CAST(coalesce(sum(n_matched), 0) AS BIGINT), CAST(count(*) AS BIGINT) FROM t
+    WHERE n_matched >= 12 AND in_reg AND area_ok AND seller
+"""

@@ -225,3 +225,25 @@ SELECT g.ruc_vendedor, ventas_grav, ventas_tot,
        h.hhi AS hhi_clientes_fe
 FROM g LEFT JOIN h ON h.ruc_vendedor = g.ruc_vendedor
 """
+
+BUYER_PROFILE_SQL = f"""
+WITH e AS ({INVOICE_EDGES_SQL}),
+r AS (SELECT * FROM e WHERE tipo_cliente = 'REG'),
+g AS (
+    SELECT ruc,
+           coalesce(sum(sub_total_12 + sub_total_0) FILTER (WHERE es_nc = 0), 0) AS compras_tot,
+           coalesce(sum(sub_total_12) FILTER (WHERE es_nc = 0), 0) AS compras_grav,
+           count(DISTINCT ruc_vendedor) FILTER (WHERE es_nc = 0) AS n_proveedores,
+           abs(coalesce(sum(sub_total_12 + sub_total_0) FILTER (WHERE es_nc = 1), 0)) AS nc_recibidas
+    FROM r GROUP BY ruc
+), per_seller AS (
+    SELECT ruc, ruc_vendedor, sum(sub_total_12) AS x FROM r WHERE es_nc = 0 GROUP BY ruc, ruc_vendedor
+), h AS (
+    SELECT ruc, CASE WHEN sum(x) > 0 THEN sum(x * x) / (sum(x) * sum(x)) END AS hhi FROM per_seller GROUP BY ruc
+)
+SELECT g.ruc, compras_tot, CASE WHEN compras_tot > 0 THEN compras_grav / compras_tot END AS prop_compras_grav_fe,
+       CAST(n_proveedores AS BIGINT) AS n_proveedores, nc_recibidas,
+       CASE WHEN compras_tot > 0 THEN nc_recibidas / compras_tot END AS ratio_nc_recibidas_fe,
+       h.hhi AS hhi_proveedores_fe
+FROM g LEFT JOIN h ON h.ruc = g.ruc
+"""

@@ -237,3 +237,12 @@ WHERE g.total <> 0
   AND EXISTS (SELECT 1 FROM real r WHERE r.ID = g.ID AND r.anio_fiscal = g.anio_fiscal
               AND r.mes_desde = g.mes_desde AND r.mes_hasta = g.mes_hasta)
 """
+
+INGEST_PAYMENTS_SQL = """
+SELECT archivo, CASE WHEN starts_with(archivo, 'f05_reca_nc_') THEN 'NC' ELSE 'EF_COM' END AS kind,
+       numero_identificacion, impuesto_pk, TRY_CAST(trim(periodo_pk) AS BIGINT) AS periodo_pk,
+       TRY_CAST(trim(anio) AS INTEGER) AS anio_recauda, TRY_CAST(trim(mes) AS INTEGER) AS mes_recauda,
+       TRY_CAST(NULLIF(replace(trim(coalesce(recaudado, efectivo)), ',', '.'), '') AS DOUBLE) AS amount,
+       mar_fuente
+FROM payments
+"""

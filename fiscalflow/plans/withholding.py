@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fiscalflow.functions.expr import clean_identifier, flag, recode
 from fiscalflow.operators.relational import hhi, restrict_to
 from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import cohort_stage
+from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage
 from fiscalflow.plans.context import Workspace
 
 VAT_CLASS = "IVA RETENCION "  # the class text carries a trailing space
@@ -210,3 +210,45 @@ def approx_counterparties(spark: SparkSession, root: str, exact_below: int = 100
     exact = lines.join(small, "informante", "left_semi").groupBy("informante").agg(F.count_distinct("informado").alias("_exact"))
     out = est.join(exact, "informante", "left")
     return out.select("informante", F.coalesce("_exact", "_est").cast("bigint").alias("n_informados_aprox"), "n_lineas")
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statements over the raw tables (registered as views under their own
+# names) stating what the typed lines and the edge table contain; tests
+# compare the jobs with them.
+
+INGEST_WITHHOLDINGS_SQL = """
+SELECT informante, informado, anio_emision AS anio_fiscal, lpad(trim(mes_emision), 2, '0') AS mes_fiscal,
+       codigo_retencion, descripcion_concepto, clasificacion, marca_medio_emision,
+       TRY_CAST(NULLIF(trim(base_imponible), '') AS DOUBLE) AS base_imponible,
+       TRY_CAST(NULLIF(trim(valor_retenido), '') AS DOUBLE) AS valor_retenido
+FROM withholdings
+"""
+
+WITHHOLDING_EDGES_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+lines AS (
+    SELECT informante,
+           trim(regexp_replace(regexp_replace(informado, '[^\\p{{L}}\\p{{N}} ]', '', 'g'), ' +', ' ', 'g')) AS informado,
+           lpad(trim(mes_emision), 2, '0') AS mes_fiscal, codigo_retencion, clasificacion,
+           TRY_CAST(NULLIF(trim(base_imponible), '') AS DOUBLE) AS base_imponible,
+           TRY_CAST(NULLIF(trim(valor_retenido), '') AS DOUBLE) AS valor_retenido
+    FROM withholdings
+    WHERE (clasificacion = 'IVA RETENCION ' AND codigo_retencion IN ('1', '2', '3', '4', '5', '6', '9', '10', '11'))
+       OR clasificacion = 'ACTIVIDAD ECONOMICA'
+), edges AS (
+    SELECT informante, informado, mes_fiscal, codigo_retencion, clasificacion,
+           coalesce(sum(base_imponible), 0) AS base_imponible, coalesce(sum(valor_retenido), 0) AS valor_retenido
+    FROM lines
+    WHERE informante IN (SELECT numero_ruc FROM registry)
+    GROUP BY informante, informado, mes_fiscal, codigo_retencion, clasificacion
+)
+SELECT e.*,
+       CAST(CASE WHEN clasificacion = 'IVA RETENCION ' THEN
+           CASE codigo_retencion WHEN '9' THEN 10 WHEN '10' THEN 20 WHEN '1' THEN 30 WHEN '11' THEN 50 WHEN '2' THEN 70
+                WHEN '3' THEN 100 WHEN '4' THEN 100 WHEN '5' THEN 100 WHEN '6' THEN 100 END END AS INTEGER) AS tarifa_iva,
+       CAST(coalesce(informado IN (SELECT numero_ruc FROM registry), false) AS INTEGER) AS informado_registrado,
+       CAST(coalesce(informado IN (SELECT ID0 FROM cohort), false) AS INTEGER) AS informado_cohorte,
+       CAST(coalesce(informante IN (SELECT ID0 FROM cohort), false) AS INTEGER) AS informante_cohorte
+FROM edges e
+"""
