@@ -252,3 +252,78 @@ SELECT e.*,
        CAST(coalesce(informante IN (SELECT ID0 FROM cohort), false) AS INTEGER) AS informante_cohorte
 FROM edges e
 """
+
+WITHHOLDING_AGENT_PROFILE_SQL = f"""
+WITH e AS ({WITHHOLDING_EDGES_SQL}),
+g AS (
+    SELECT informante,
+           coalesce(sum(base_imponible) FILTER (WHERE tarifa_iva IS NOT NULL), 0) AS base_iva,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NOT NULL), 0) AS ret_iva,
+           count(DISTINCT informado) FILTER (WHERE tarifa_iva IS NOT NULL) AS n_informados_iva,
+           coalesce(sum(base_imponible) FILTER (WHERE tarifa_iva IS NULL), 0) AS base_renta,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NULL), 0) AS ret_renta,
+           count(DISTINCT informado) FILTER (WHERE tarifa_iva IS NULL) AS n_informados_renta,
+           count(DISTINCT mes_fiscal) FILTER (WHERE tarifa_iva IS NOT NULL) AS meses_activos_iva,
+""" + ",\n".join(
+    f"           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva = {r}), 0) AS r{r}" for r in (10, 20, 30, 50, 70, 100)
+) + """,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NOT NULL AND informado_registrado = 1), 0) AS r_reg,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NOT NULL AND informado_cohorte = 1), 0) AS r_coh
+    FROM e GROUP BY informante
+), pv AS (
+    SELECT informante, informado, tarifa_iva IS NOT NULL AS vat, sum(valor_retenido) AS x FROM e GROUP BY informante, informado, vat
+), h AS (
+    SELECT informante,
+           coalesce(CASE WHEN sum(x) FILTER (WHERE vat) > 0
+                         THEN sum(x * x) FILTER (WHERE vat) / (sum(x) FILTER (WHERE vat) * sum(x) FILTER (WHERE vat)) END, 0) AS hv,
+           coalesce(CASE WHEN sum(x) FILTER (WHERE NOT vat) > 0
+                         THEN sum(x * x) FILTER (WHERE NOT vat) / (sum(x) FILTER (WHERE NOT vat) * sum(x) FILTER (WHERE NOT vat)) END, 0) AS hr
+    FROM pv GROUP BY informante
+)
+SELECT g.informante, base_iva, ret_iva, CAST(n_informados_iva AS BIGINT) AS n_informados_iva, h.hv AS hhi_iva_agr,
+       base_renta, ret_renta, CAST(n_informados_renta AS BIGINT) AS n_informados_renta, h.hr AS hhi_renta_agr,
+       CAST(meses_activos_iva AS BIGINT) AS meses_activos_iva,
+       CASE WHEN base_iva > 0 THEN ret_iva / (base_iva * 0.12) END AS tasa_efe_iva_agr,
+""" + ",\n".join(
+    f"       CASE WHEN ret_iva > 0 THEN r{r} / ret_iva END AS sh_tarifa_{r}" for r in (10, 20, 30, 50, 70, 100)
+) + """,
+       CASE WHEN ret_iva > 0 THEN r_reg / ret_iva END AS prop_registrados,
+       CASE WHEN ret_iva > 0 THEN r_coh / ret_iva END AS prop_cohorte
+FROM g JOIN h ON h.informante = g.informante
+"""
+
+TOP_WITHHOLDING_AGENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY ret_iva DESC, informante ASC) AS INTEGER) AS rank, informante, ret_iva, n_informados_iva
+FROM ({WITHHOLDING_AGENT_PROFILE_SQL})
+ORDER BY ret_iva DESC, informante ASC
+LIMIT 20
+"""
+
+WITHHELD_PARTY_PROFILE_SQL = f"""
+WITH e AS (SELECT * FROM ({WITHHOLDING_EDGES_SQL}) WHERE informado_registrado = 1),
+g AS (
+    SELECT informado,
+           coalesce(sum(base_imponible) FILTER (WHERE tarifa_iva IS NOT NULL), 0) AS base_iva,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NOT NULL), 0) AS ret_iva,
+           count(DISTINCT informante) FILTER (WHERE tarifa_iva IS NOT NULL) AS n_agentes_iva,
+           coalesce(sum(base_imponible) FILTER (WHERE tarifa_iva IS NULL), 0) AS base_renta,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NULL), 0) AS ret_renta,
+           count(DISTINCT informante) FILTER (WHERE tarifa_iva IS NULL) AS n_agentes_renta,
+           coalesce(sum(valor_retenido) FILTER (WHERE tarifa_iva IS NOT NULL AND informante_cohorte = 1), 0) AS r_coh
+    FROM e GROUP BY informado
+), pv AS (
+    SELECT informado, informante, tarifa_iva IS NOT NULL AS vat, sum(valor_retenido) AS x FROM e GROUP BY informado, informante, vat
+), h AS (
+    SELECT informado,
+           coalesce(CASE WHEN sum(x) FILTER (WHERE vat) > 0
+                         THEN sum(x * x) FILTER (WHERE vat) / (sum(x) FILTER (WHERE vat) * sum(x) FILTER (WHERE vat)) END, 0) AS hv,
+           coalesce(CASE WHEN sum(x) FILTER (WHERE NOT vat) > 0
+                         THEN sum(x * x) FILTER (WHERE NOT vat) / (sum(x) FILTER (WHERE NOT vat) * sum(x) FILTER (WHERE NOT vat)) END, 0) AS hr
+    FROM pv GROUP BY informado
+)
+SELECT g.informado, base_iva, ret_iva, CAST(n_agentes_iva AS BIGINT) AS n_agentes_iva, h.hv AS hhi_iva_ard,
+       base_renta, ret_renta, CAST(n_agentes_renta AS BIGINT) AS n_agentes_renta, h.hr AS hhi_renta_ard,
+       CASE WHEN base_iva > 0 THEN ret_iva / (base_iva * 0.12) END AS tasa_efe_iva_ard,
+       CASE WHEN ret_iva > 0 THEN r_coh / ret_iva END AS prop_agentes_cohorte
+FROM g JOIN h ON h.informado = g.informado
+"""
