@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fiscalflow.functions.expr import clamp, flag, parse_int
 from fiscalflow.operators.relational import assert_unique, hhi, merge_outer
 from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import cohort_stage
+from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage
 from fiscalflow.plans.context import Workspace
 
 FINAL_CONSUMER = "9999999999999"
@@ -247,3 +247,35 @@ SELECT g.ruc, compras_tot, CASE WHEN compras_tot > 0 THEN compras_grav / compras
        h.hhi AS hhi_proveedores_fe
 FROM g LEFT JOIN h ON h.ruc = g.ruc
 """
+
+
+def _clamp01_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} < 0 THEN 0.0 WHEN {c} > 1 THEN 1.0 ELSE {c} END"
+
+
+INVOICING_PROFILE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+e AS ({INVOICE_EDGES_SQL}),
+s AS (SELECT * FROM ({SELLER_PROFILE_SQL})),
+sales AS (SELECT ruc_vendedor, max(CASE WHEN es_nc = 0 THEN 1 ELSE 0 END) AS has_sales FROM e GROUP BY ruc_vendedor),
+b AS (SELECT * FROM ({BUYER_PROFILE_SQL})),
+j AS (
+    SELECT coalesce(s.ruc_vendedor, b.ruc) AS numero, s.ruc_vendedor IS NOT NULL AS as_seller, b.ruc IS NOT NULL AS as_buyer,
+           s.prop_gravado_fe, s.ratio_nc_fe, s.prop_ventas_cf_fe, s.hhi_clientes_fe,
+           b.prop_compras_grav_fe, b.ratio_nc_recibidas_fe, b.hhi_proveedores_fe
+    FROM s FULL OUTER JOIN b ON b.ruc = s.ruc_vendedor
+)
+SELECT c.ID,
+       CAST(CASE WHEN j.as_seller AND sales.has_sales = 0 THEN 4
+                 WHEN j.as_seller AND NOT j.as_buyer THEN 1
+                 WHEN NOT j.as_seller THEN 2 ELSE 3 END AS INTEGER) AS rol_fe,
+       {_clamp01_sql("j.prop_gravado_fe")} AS prop_gravado_fe,
+       {_clamp01_sql("j.ratio_nc_fe")} AS ratio_nc_fe,
+       {_clamp01_sql("j.prop_ventas_cf_fe")} AS prop_ventas_cf_fe,
+       {_clamp01_sql("j.hhi_clientes_fe")} AS hhi_clientes_fe,
+       {_clamp01_sql("j.prop_compras_grav_fe")} AS prop_compras_grav_fe,
+       {_clamp01_sql("j.ratio_nc_recibidas_fe")} AS ratio_nc_recibidas_fe,
+       {_clamp01_sql("j.hhi_proveedores_fe")} AS hhi_proveedores_fe
+FROM j JOIN cohort c ON c.ID0 = j.numero
+LEFT JOIN sales ON sales.ruc_vendedor = j.numero
+"""
