@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fiscalflow.functions.expr import flag, log1p_pos, negative_part, positive_part, safe_ratio
 from fiscalflow.operators.relational import stack, winsorize
 from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import cohort_stage, keys_stage
+from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage, keys_stage
 from fiscalflow.plans.context import Workspace
 from fiscalflow.plans.registry import attributes_stage
 
@@ -247,3 +247,40 @@ def income_shape(spark: SparkSession, root: str) -> DataFrame:
         F.when(n > 2, F.try_divide(F.col("g1") * F.sqrt(n * (n - 1)), n - 2)).alias("G1"),
         (F.col("_k") + 3).alias("kurtosis"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statement over the raw tables (registered as views under their own
+# names) stating what the stacked income returns contain; tests compare the
+# job with it.
+
+
+def _box_sql(b: str) -> str:
+    return f"coalesce(TRY_CAST(NULLIF(replace(trim({b}), ',', '.'), '') AS DOUBLE), 0)"
+
+
+_NET = f"({_box_sql('sub_ing_rgr_tyc_srd_3200')} - {_box_sql('sub_gto_ded_tyc_srd_3210')})"
+
+HARMONIZE_INCOME_RETURNS_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+keys AS (SELECT c.ID0, c.ID, r.codigo_opera_area FROM cohort c JOIN registry r ON r.numero_ruc = c.ID0)
+SELECT k.ID, TRY_CAST(trim(p.anio_fiscal) AS INTEGER) AS anio_fiscal, 'P' AS forma,
+       {_box_sql('tot_act_corriente_410')} AS activo_corriente, {_box_sql('total_activo_830')} AS activo,
+       {_box_sql('tot_pasivo_corriente_1030')} AS pasivo_corriente, {_box_sql('total_pasivo_1310')} AS pasivo,
+       {_box_sql('tot_patrimonio_neto_1330')} AS patrimonio,
+       {_box_sql('total_ingresos_1440')} + {_box_sql('sub_ing_rgr_tyc_srd_3200')} AS ingresos,
+       {_box_sql('total_costos_gastos_2760')} + {_box_sql('sub_gto_ded_tyc_srd_3210')} AS costos,
+       {_box_sql('utilidad_neta_ejercicio_2800')} + greatest({_NET}, 0) AS utilidad,
+       {_box_sql('perdida_ejercicio_2810')} + greatest(-{_NET}, 0) AS perdida,
+       {_box_sql('utilidad_gravable_2970')} + greatest({_NET}, 0) AS utilidad_gravable,
+       {_box_sql('perdida_2980')} + greatest(-{_NET}, 0) AS perdida_tributaria,
+       {_box_sql('base_imponible_3480')} AS base_imponible, {_box_sql('imp_renta_causado_3490')} AS impuesto,
+       {_box_sql('rfn_qlr_eje_fiscal_3510')} AS retenido, {_box_sql('subtotal_imp_apa_3562')} AS saldo_pagar
+FROM income_personal p JOIN keys k ON k.ID0 = p.numero_identificacion
+WHERE starts_with(k.codigo_opera_area, '1')
+UNION ALL
+SELECT k.ID, TRY_CAST(trim(c.anio_fiscal) AS INTEGER), 'C',
+""" + ",\n".join(f"       {_box_sql(CORPORATE_MAP[f])}" for f in HARMONIZED) + """
+FROM income_corporate c JOIN keys k ON k.ID0 = c.numero_identificacion
+WHERE starts_with(k.codigo_opera_area, '2')
+"""

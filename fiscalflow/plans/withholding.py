@@ -327,3 +327,18 @@ SELECT g.informado, base_iva, ret_iva, CAST(n_agentes_iva AS BIGINT) AS n_agente
        CASE WHEN ret_iva > 0 THEN r_coh / ret_iva END AS prop_agentes_cohorte
 FROM g JOIN h ON h.informado = g.informado
 """
+
+WITHHOLDING_PROFILE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+a AS ({WITHHOLDING_AGENT_PROFILE_SQL}),
+p AS ({WITHHELD_PARTY_PROFILE_SQL})
+SELECT c.ID,
+       coalesce(a.ret_iva, 0) AS ret_iva_agr, CAST(coalesce(a.n_informados_iva, 0) AS BIGINT) AS n_informados_iva,
+       coalesce(a.hhi_iva_agr, 0) AS hhi_iva_agr, a.tasa_efe_iva_agr,
+       coalesce(p.ret_iva, 0) AS ret_iva_ard, CAST(coalesce(p.n_agentes_iva, 0) AS BIGINT) AS n_agentes_iva,
+       coalesce(p.hhi_iva_ard, 0) AS hhi_iva_ard, p.tasa_efe_iva_ard,
+       CAST(a.informante IS NOT NULL AS INTEGER) AS es_agente, CAST(p.informado IS NOT NULL AS INTEGER) AS es_retenido
+FROM cohort c
+LEFT JOIN a ON a.informante = c.ID0
+LEFT JOIN p ON p.informado = c.ID0
+"""
