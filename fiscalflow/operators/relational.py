@@ -455,3 +455,137 @@ def compare_keys(a: DataFrame, b: DataFrame, key_a: str, key_b: str | None = Non
         F.count_if(F.col("_a").isNotNull() & F.col("_b").isNull()).alias("solo_a"),
         F.count_if(F.col("_a").isNull() & F.col("_b").isNotNull()).alias("solo_b"),
     )
+
+
+# ---------------------------------------------------------------- projections and small compositions
+
+
+def conform(
+    df: DataFrame,
+    keep: Sequence[str] | None = None,
+    keep_prefixes: Sequence[str] = (),
+    drop: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
+    labels: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Keep columns by name or prefix (in input order), drop, rename, and attach labels as column metadata."""
+    cols = df.columns
+    if keep is not None or keep_prefixes:
+        wanted = set(keep or ())
+        cols = [c for c in cols if c in wanted or any(c.startswith(p) for p in keep_prefixes)]
+    cols = [c for c in cols if c not in set(drop)]
+    out = df.select(*cols)
+    if rename:
+        out = out.withColumnsRenamed({a: b for a, b in rename.items() if a in out.columns})
+    for c, text in (labels or {}).items():
+        if c in out.columns:
+            out = out.withMetadata(c, {"label": text})
+    return out
+
+
+def filter_codes(df: DataFrame, col: str, values: Sequence = (), prefixes: Sequence[str] = (), negate: bool = False) -> DataFrame:
+    """Keep (or with ``negate`` drop) rows whose code is in ``values`` or starts with a prefix; null never matches."""
+    cond = F.lit(False)
+    if values:
+        cond = cond | F.col(col).isin(*values)
+    for p in prefixes:
+        cond = cond | F.col(col).startswith(p)
+    cond = F.coalesce(cond, F.lit(False))
+    return df.filter(~cond if negate else cond)
+
+
+def fill_missing(df: DataFrame, cols: Sequence[str], value, where: Column | None = None, skip_absent: bool = True) -> DataFrame:
+    """Replace nulls in ``cols`` by ``value``, only on rows where ``where`` holds when given."""
+    fills = {}
+    for c in cols:
+        if c not in df.columns:
+            if skip_absent:
+                continue
+            raise ValueError(f"no column {c}")
+        filled = F.coalesce(F.col(c), F.lit(value).cast(df.schema[c].dataType))
+        fills[c] = filled if where is None else F.when(where, filled).otherwise(F.col(c))
+    return df.withColumns(fills)
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Distinct rows, or distinct combinations of ``cols``."""
+    return (df.select(*cols) if cols else df).distinct()
+
+
+def summarize_by(df: DataFrame, keys: Sequence[str], stats: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Grouped statistics in one pass: {out: (stat, column)} with stat in
+    sum, sum0 (0 for an all-null group), mean, sd, count, min, max, median, first (value at the least order of the group rows).
+    """
+    makers = {
+        "sum": F.sum, "mean": F.avg, "sd": F.stddev_samp, "count": F.count, "min": F.min, "max": F.max, "median": F.median,
+    }
+    aggs = []
+    for out, (stat, c) in stats.items():
+        if stat == "sum0":
+            aggs.append(F.coalesce(F.sum(c), F.lit(0)).alias(out))
+        elif stat == "first":
+            aggs.append(F.min_by(F.col(c), F.struct(*[F.col(x) for x in df.columns if x not in keys])).alias(out))
+        else:
+            aggs.append(makers[stat](c).alias(out))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def sum_by_category(df: DataFrame, keys: Sequence[str], category: str, value: str, categories: Sequence, shares: bool = True) -> DataFrame:
+    """One total column per listed category (``{value}_{category}``) and, with ``shares``, each one's share of the row total."""
+    cols = [F.coalesce(F.sum(F.when(F.col(category) == c, F.col(value))), F.lit(0.0)).alias(f"{value}_{c}") for c in categories]
+    g = df.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias(f"{value}_total"), *cols)
+    if shares:
+        g = g.withColumns(
+            {f"share_{value}_{c}": F.when(F.col(f"{value}_total") > 0, F.col(f"{value}_{c}") / F.col(f"{value}_total")) for c in categories}
+        )
+    return g
+
+
+def first_last(df: DataFrame, key: str, period: str, cols: Sequence[str]) -> DataFrame:
+    """Per key: values in the first and the last period (averaged over ties) and last minus first."""
+    span = df.groupBy(key).agg(F.min(period).alias("_p0"), F.max(period).alias("_p1"))
+    d = df.join(span, key)
+    aggs = []
+    for c in cols:
+        aggs += [
+            F.avg(F.when(F.col(period) == F.col("_p0"), F.col(c))).alias(f"{c}_primero"),
+            F.avg(F.when(F.col(period) == F.col("_p1"), F.col(c))).alias(f"{c}_ultimo"),
+        ]
+    g = d.groupBy(key).agg(*aggs)
+    return g.withColumns({f"{c}_tendencia": F.col(f"{c}_ultimo") - F.col(f"{c}_primero") for c in cols})
+
+
+def repair_with_median(df: DataFrame, value: str, keys: Sequence[str], is_bad: Column, out: str | None = None) -> DataFrame:
+    """Replace flagged values by the median of the group's unflagged values.
+
+    The original stays in ``{value}_orig``; ``{value}_sin_donante`` marks
+    flagged rows whose group has no unflagged value (they keep the original).
+    """
+    out = out or value
+    bad = F.coalesce(is_bad, F.lit(False))
+    marked = df.withColumn("_bad", bad)
+    med = marked.groupBy(*keys).agg(F.median(F.when(~F.col("_bad"), F.col(value))).alias("_med"))
+    j = marked.join(med, list(keys), "left")
+    return j.withColumns(
+        {
+            f"{value}_orig": F.col(value),
+            out: F.when(F.col("_bad") & F.col("_med").isNotNull(), F.col("_med")).otherwise(F.col(value)),
+            f"{value}_sin_donante": (F.col("_bad") & F.col("_med").isNull()).cast("int"),
+        }
+    ).drop("_bad", "_med")
+
+
+def resolve_parties(
+    edges: DataFrame, source: str, target: str, registry: DataFrame, registry_key: str, cohort: DataFrame | None = None, cohort_key: str = "ID0"
+) -> DataFrame:
+    """Keep edges whose source is registered; mark whether the target is registered and whether either end is a cohort member."""
+    reg = registry.select(F.col(registry_key).alias("_r")).distinct()
+    out = edges.join(reg.withColumnRenamed("_r", source), source, "left_semi")
+    out = out.join(reg.select(F.col("_r").alias(target), F.lit(1).alias(f"{target}_registrado")), target, "left")
+    out = out.withColumn(f"{target}_registrado", F.coalesce(F.col(f"{target}_registrado"), F.lit(0)))
+    if cohort is not None:
+        members = cohort.select(F.col(cohort_key).alias("_m")).distinct()
+        for end in (source, target):
+            out = out.join(members.select(F.col("_m").alias(end), F.lit(1).alias(f"{end}_cohorte")), end, "left")
+            out = out.withColumn(f"{end}_cohorte", F.coalesce(F.col(f"{end}_cohorte"), F.lit(0)))
+    return out

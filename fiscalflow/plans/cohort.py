@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import flag, parse_int
+from fiscalflow.operators.quality import duplicate_conflicts
 from fiscalflow.operators.relational import assert_unique, dense_id, keep_by_priority, quantiles
 from fiscalflow.plans import typed
 from fiscalflow.plans.context import Workspace
@@ -235,11 +236,7 @@ def obligation_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Obligation periods recorded more than once, and whether their statuses disagree."""
     ws = Workspace.of(spark, root)
     raw = ws.raw("obligations")
-    g = raw.groupBy(*OBLIGATION_KEY).agg(
-        F.count("*").alias("n_filas"),
-        F.count_distinct(F.coalesce(F.col("cumplimiento"), F.lit("\u0000null"))).alias("n_estados"),
-    )
-    return g.filter(F.col("n_filas") > 1).withColumn("conflicto", flag(F.col("n_estados") > 1))
+    return duplicate_conflicts(raw, OBLIGATION_KEY, "cumplimiento")
 
 
 def delay_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:

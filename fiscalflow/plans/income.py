@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import flag, log1p_pos, negative_part, positive_part, safe_ratio
+from fiscalflow.operators.quality import describe_shape
 from fiscalflow.operators.relational import stack, winsorize
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage, keys_stage
@@ -237,16 +238,7 @@ def income_shape(spark: SparkSession, root: str) -> DataFrame:
     both = inc.select("anio_fiscal", F.lit("raw").alias("escala"), F.col("ingresos").alias("x")).unionByName(
         inc.select("anio_fiscal", F.lit("log").alias("escala"), log1p_pos("ingresos").alias("x"))
     )
-    g = both.groupBy("anio_fiscal", "escala").agg(
-        F.count("*").cast("bigint").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
-        F.skewness("x").alias("g1"), F.kurtosis("x").alias("_k"),
-    )
-    n = F.col("n")
-    return g.select(
-        "anio_fiscal", "escala", "n", "mean", "sd", "g1",
-        F.when(n > 2, F.try_divide(F.col("g1") * F.sqrt(n * (n - 1)), n - 2)).alias("G1"),
-        (F.col("_k") + 3).alias("kurtosis"),
-    )
+    return describe_shape(both, ["anio_fiscal", "escala"], "x")
 
 
 # ---------------------------------------------------------------- SQL statements of the results

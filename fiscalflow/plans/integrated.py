@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fiscalflow.operators.quality import check_contract
 from fiscalflow.operators.relational import assert_unique
 from fiscalflow.plans import compliance, income, invoicing, payments, registry, vat, withholding
 from fiscalflow.plans.cohort import cohort_stage
@@ -104,8 +105,5 @@ def build_integrated_table(spark: SparkSession, root: str) -> DataFrame:
     """
     ws = Workspace.of(spark, root)
     df = integrated_stage(ws)
-    n_cohort = cohort_stage(ws).count()
-    n = df.count()
-    if n != n_cohort:
-        raise ValueError(f"integrated table holds {n} rows for {n_cohort} cohort members")
+    check_contract(df, key=["ID"], n_rows=cohort_stage(ws).count(), required=["ID", "ID0"])
     return df

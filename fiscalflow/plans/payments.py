@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import flag, safe_ratio
+from fiscalflow.operators.quality import histogram
 from fiscalflow.operators.relational import keep_obligated, lookup, restrict_to, weighted_mean
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage, real_obligations_stage
@@ -166,19 +167,8 @@ def payment_profile(spark: SparkSession, root: str) -> DataFrame:
 def payment_lag_histogram(spark: SparkSession, root: str, bins: int = 20) -> DataFrame:
     """Twenty equal-width bins of payment lag (months) over positive staged payments."""
     ws = Workspace.of(spark, root)
-    d = payment_lag(staged_stage(ws).filter(F.col("total") > 0)).filter(F.col("rezago_meses").isNotNull())
-    rng = d.agg(F.min("rezago_meses").alias("_lo"), F.max("rezago_meses").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(bins)
-    raw_bin = F.when(width > 0, F.floor(F.try_divide(F.col("rezago_meses") - F.col("_lo"), width)) + 1).otherwise(F.lit(1))
-    b = d.crossJoin(rng).withColumn("bin", F.least(raw_bin, F.lit(bins)).cast("int"))
-    counts = b.groupBy("bin").agg(F.count("*").alias("n"))
-    grid = ws.spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin")).crossJoin(rng)
-    return grid.join(counts, "bin", "left").select(
-        "bin",
-        (F.col("_lo") + (F.col("bin") - 1) * width).cast("double").alias("lower"),
-        (F.col("_lo") + F.col("bin") * width).cast("double").alias("upper"),
-        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-    )
+    d = payment_lag(staged_stage(ws).filter(F.col("total") > 0))
+    return histogram(d, "rezago_meses", bins)
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -17,6 +17,7 @@ from fiscalflow.functions.expr import clamp, flag, missing_or_above, period_kind
 from fiscalflow.operators.relational import exclude, keep_obligated, restrict_to, variation
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import cohort_stage, real_obligations_stage
+from fiscalflow.operators.quality import reconcile
 from fiscalflow.plans.context import Workspace
 from fiscalflow.sources.ingest import VAT_BOXES_ADDED_2024
 from fiscalflow.sources.io import write_report
@@ -335,13 +336,4 @@ def vat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.of(spark, root)
     panel = vat_annual_panel(spark, root)
     win = windowed_stage(ws).filter(F.col("dentro_ventana") == 1)
-    a = panel.agg(*[F.coalesce(F.sum(f"sa_{m}"), F.lit(0.0)).alias(f"p_{m}") for m in PANEL_MEASURES])
-    b = win.agg(*[F.coalesce(F.sum(f"agr_{m}"), F.lit(0.0)).alias(f"r_{m}") for m in PANEL_MEASURES])
-    both = a.crossJoin(b)
-    pairs = ", ".join(f"'sa_{m}', p_{m}, r_{m}" for m in PANEL_MEASURES)
-    long = both.selectExpr(f"stack({len(PANEL_MEASURES)}, {pairs}) as (medida, total_panel, total_retornos)")
-    diff = F.col("total_panel") - F.col("total_retornos")
-    return long.select(
-        "medida", "total_panel", "total_retornos", diff.alias("diferencia"),
-        flag(F.abs(diff) <= 1e-6 * F.greatest(F.lit(1.0), F.abs("total_retornos"))).alias("ok"),
-    )
+    return reconcile(win, panel, {f"sa_{m}": (f"sa_{m}", f"agr_{m}") for m in PANEL_MEASURES})

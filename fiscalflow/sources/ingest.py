@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fiscalflow.operators.quality import quarantine
 from fiscalflow.functions.expr import (
     flag,
     month_of_period,
@@ -87,8 +88,7 @@ def validate_obligations(raw: DataFrame) -> tuple:
     integer.
     """
     ok = (F.coalesce(F.trim(F.col("numero_ruc")), F.lit("")) != "") & parse_int("anio_fiscal").isNotNull()
-    marked = raw.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    return marked.filter("_ok").drop("_ok"), marked.filter(~F.col("_ok")).drop("_ok")
+    return quarantine(raw, ok)
 
 
 def type_obligations(valid: DataFrame) -> DataFrame:
