@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import clamp, flag, missing_or_above, period_kind, row_sum, safe_ratio
 from fiscalflow.operators.relational import exclude, keep_obligated, restrict_to, variation
-from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import cohort_stage, real_obligations_stage
 from fiscalflow.operators.quality import reconcile
+from fiscalflow.plans import typed
+from fiscalflow.plans.cohort import COHORT_SQL, REAL_OBLIGATION_ROWS_SQL, cohort_stage, real_obligations_stage
 from fiscalflow.plans.context import Workspace
 from fiscalflow.sources.ingest import VAT_BOXES_ADDED_2024
 from fiscalflow.sources.io import write_report
@@ -337,3 +337,38 @@ def vat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     panel = vat_annual_panel(spark, root)
     win = windowed_stage(ws).filter(F.col("dentro_ventana") == 1)
     return reconcile(win, panel, {f"sa_{m}": (f"sa_{m}", f"agr_{m}") for m in PANEL_MEASURES})
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# DuckDB statement over the raw tables (registered as views under their own
+# names) stating what the per-return measures contain; tests compare the job
+# with it.
+
+
+def _staged_box_sql(b: str) -> str:
+    v = f"TRY_CAST(NULLIF(replace(trim(r.{b}), ',', '.'), '') AS DOUBLE)"
+    if b == "fap_crt_tdf_2110":
+        # A missing or above-one factor becomes 1.
+        return f"(CASE WHEN {v} IS NULL OR {v} > 1 THEN 1.0 ELSE {v} END)"
+    return f"coalesce({v}, 0)" if b in VAT_BOXES_ADDED_2024 else v
+
+
+VAT_MEASURES_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+real AS (SELECT DISTINCT numero_ruc, anio_fiscal, mes_desde, mes_hasta FROM ({REAL_OBLIGATION_ROWS_SQL})),
+r AS (
+    SELECT v.*, c.ID, TRY_CAST(trim(v.anio_fiscal) AS INTEGER) AS anio,
+           substr(v.periodo_fiscal_desde, 5, 2) AS md, substr(v.periodo_fiscal_hasta, 5, 2) AS mh
+    FROM vat_returns v JOIN cohort c ON c.ID0 = v.numero_identificacion
+    WHERE v.numero_identificacion NOT IN (SELECT numero_identificacion FROM exclusions)
+)
+SELECT r.ID, CAST(r.anio * 100 + TRY_CAST(r.mes_fiscal AS INTEGER) AS INTEGER) AS periodo_yyyymm,
+       CAST(CASE WHEN r.md = r.mh THEN 1 WHEN (r.md = '01' AND r.mh = '06') OR (r.md = '07' AND r.mh = '12') THEN 2 END AS INTEGER)
+           AS tipo_decl,
+""" + ",\n".join(
+    "       " + " + ".join(_staged_box_sql(b) for b in boxes) + f" AS {name}" for name, boxes in MEASURE_BOXES.items()
+) + """
+FROM r
+WHERE EXISTS (SELECT 1 FROM real o WHERE o.numero_ruc = r.numero_identificacion AND o.anio_fiscal = r.anio
+              AND o.mes_desde = r.md AND o.mes_hasta = r.mh)
+"""
