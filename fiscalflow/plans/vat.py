@@ -353,7 +353,8 @@ def _staged_box_sql(b: str) -> str:
     return f"coalesce({v}, 0)" if b in VAT_BOXES_ADDED_2024 else v
 
 
-VAT_MEASURES_SQL = f"""
+# Staged cohort returns with their year and measures.
+VAT_MEASURE_ROWS_SQL = f"""
 WITH cohort AS ({COHORT_SQL}),
 real AS (SELECT DISTINCT numero_ruc, anio_fiscal, mes_desde, mes_hasta FROM ({REAL_OBLIGATION_ROWS_SQL})),
 r AS (
@@ -362,7 +363,7 @@ r AS (
     FROM vat_returns v JOIN cohort c ON c.ID0 = v.numero_identificacion
     WHERE v.numero_identificacion NOT IN (SELECT numero_identificacion FROM exclusions)
 )
-SELECT r.ID, CAST(r.anio * 100 + TRY_CAST(r.mes_fiscal AS INTEGER) AS INTEGER) AS periodo_yyyymm,
+SELECT r.ID, r.anio AS anio_fiscal, CAST(r.anio * 100 + TRY_CAST(r.mes_fiscal AS INTEGER) AS INTEGER) AS periodo_yyyymm,
        CAST(CASE WHEN r.md = r.mh THEN 1 WHEN (r.md = '01' AND r.mh = '06') OR (r.md = '07' AND r.mh = '12') THEN 2 END AS INTEGER)
            AS tipo_decl,
 """ + ",\n".join(
@@ -372,3 +373,49 @@ FROM r
 WHERE EXISTS (SELECT 1 FROM real o WHERE o.numero_ruc = r.numero_identificacion AND o.anio_fiscal = r.anio
               AND o.mes_desde = r.md AND o.mes_hasta = r.mh)
 """
+
+VAT_MEASURES_SQL = f"SELECT * EXCLUDE (anio_fiscal) FROM ({VAT_MEASURE_ROWS_SQL})"
+
+_MOVING_SQL = " OR ".join(f"{m} IS NULL OR {m} > 0" for m in MOVEMENT)
+
+VAT_ANNUAL_PANEL_SQL = f"""
+WITH m AS ({VAT_MEASURE_ROWS_SQL}),
+w AS (
+    SELECT ID, min(periodo_yyyymm) FILTER (WHERE {_MOVING_SQL}) AS p0, max(periodo_yyyymm) FILTER (WHERE {_MOVING_SQL}) AS p1
+    FROM m GROUP BY ID
+)
+SELECT m.ID, m.anio_fiscal, CAST(count(*) AS BIGINT) AS n_decl,
+""" + ",\n".join(f"       coalesce(sum(agr_{c}), 0) AS sa_{c}" for c in PANEL_MEASURES) + """
+FROM m JOIN w ON w.ID = m.ID
+WHERE w.p0 IS NOT NULL AND m.periodo_yyyymm BETWEEN w.p0 AND w.p1
+GROUP BY m.ID, m.anio_fiscal
+"""
+
+
+def _voucher_limit_sql(c: str) -> str:
+    lim = VoucherLimits()
+    monthly, half = (lim.voided_monthly, lim.voided_half_year) if c == "cve_anulados" else (lim.issued_monthly, lim.issued_half_year)
+    return f"CASE WHEN tipo_decl = 1 THEN {monthly} ELSE {half} END"
+
+
+REPAIR_VOUCHER_COUNTS_SQL = f"""
+WITH m AS ({VAT_MEASURES_SQL}),
+b AS (
+    SELECT *, """ + ", ".join(
+    f"(agr_{c} IS NULL OR agr_{c} > {_voucher_limit_sql(c)}) AS bad_{c}" for c in ("cve_emitidos", "cve_anulados", "cve_recibidos")
+) + """
+    FROM m
+), med AS (
+    SELECT ID, tipo_decl, """ + ", ".join(
+    f"quantile_cont(agr_{c}, 0.5) FILTER (WHERE NOT bad_{c}) AS med_{c}" for c in ("cve_emitidos", "cve_anulados", "cve_recibidos")
+) + """
+    FROM b GROUP BY ID, tipo_decl
+)
+SELECT b.ID, b.periodo_yyyymm, b.tipo_decl,
+""" + ",\n".join(
+    f"       CASE WHEN bad_{c} AND med_{c} IS NOT NULL THEN med_{c} ELSE agr_{c} END AS {c}" for c in ("cve_emitidos", "cve_anulados", "cve_recibidos")
+) + ",\n" + ",\n".join(f"       agr_{c} AS {c}_orig" for c in ("cve_emitidos", "cve_anulados", "cve_recibidos")) + """,
+       CAST(CASE WHEN """ + " OR ".join(f"(bad_{c} AND med_{c} IS NULL)" for c in ("cve_emitidos", "cve_anulados", "cve_recibidos")) + """
+            THEN 1 ELSE 0 END AS INTEGER) AS sin_donante
+FROM b LEFT JOIN med ON med.ID = b.ID AND med.tipo_decl IS NOT DISTINCT FROM b.tipo_decl
+"""
