@@ -286,3 +286,29 @@ SELECT b.ID, CAST(b.n_act AS BIGINT) AS n_actividades_unicas_ruc,
        CAST(CASE WHEN b.n_act > 1 THEN 1 ELSE 0 END AS INTEGER) AS multiactividad
 FROM base b LEFT JOIN modal m ON m.ID = b.ID
 """
+
+REGISTRY_PROFILE_SQL = f"""
+WITH cohort AS ({COHORT_SQL}),
+e AS ({ESTABLISHMENT_PROFILE_SQL}),
+a AS ({ACTIVITY_PROFILE_SQL}),
+b AS (
+    SELECT c.ID, r.codigo_opera_actividad_eco AS eco, {_sql_date("r.fecha_inicio_actividades")} AS s
+    FROM cohort c JOIN registry r ON r.numero_ruc = c.ID0
+), d AS (
+    SELECT b.*, CASE WHEN eco IS NOT NULL AND trim(eco) <> '' THEN substr(eco, 2, 2) END AS division FROM b
+)
+SELECT d.ID,
+       CASE WHEN eco IS NOT NULL AND trim(eco) <> '' THEN substr(eco, 1, 1) ELSE coalesce(a.seccion_modal, 'Z') END AS seccion,
+       d.division,
+       CAST(coalesce(d.division IN ('41', '42', '43', '45', '46', '47', '55', '56'), false) AS INTEGER) AS sector_riesgo,
+       CAST(coalesce(e.n_establ_total, 0) AS BIGINT) AS n_establ_total,
+       coalesce(e.tasa_cierre_establ, 0.0) AS tasa_cierre_establ,
+       CAST(coalesce(e.n_cierres_24m, 0) AS BIGINT) AS n_cierres_24m,
+       CAST(coalesce(e.n_aperturas_24m, 0) AS BIGINT) AS n_aperturas_24m,
+       CAST(coalesce(e.n_provincias, 0) AS BIGINT) AS n_provincias,
+       CAST(coalesce(a.n_actividades_unicas_ruc, 0) AS BIGINT) AS n_actividades_unicas_ruc,
+       CAST(a.ID IS NULL AS INTEGER) AS sin_actividad,
+       CASE WHEN s BETWEEN DATE '1970-01-01' AND DATE '2025-12-31' THEN date_diff('day', s, DATE '2025-12-31') / 365.25 END
+           AS antig_actividad
+FROM d LEFT JOIN e ON e.ID = d.ID LEFT JOIN a ON a.ID = d.ID
+"""
