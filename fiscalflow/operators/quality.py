@@ -77,17 +77,22 @@ def reconcile(detail: DataFrame, rollup: DataFrame, measures: Mapping[str, tuple
     measure with both totals, their difference and ok = 1 when
     |difference| <= tol * max(1, |detail total|).
     """
-    a = rollup.agg(*[F.coalesce(F.sum(r), F.lit(0.0)).alias(f"p{i}") for i, (r, _) in enumerate(measures.values())])
-    b = detail.agg(*[F.coalesce(F.sum(d), F.lit(0.0)).alias(f"r{i}") for i, (_, d) in enumerate(measures.values())])
+    # Totals are summed as decimals (to a millionth), so they do not depend on summation order.
+    dec = "decimal(38,6)"
+    a = rollup.agg(*[F.coalesce(F.sum(F.col(r).cast(dec)), F.lit(0).cast(dec)).alias(f"p{i}") for i, (r, _) in enumerate(measures.values())])
+    b = detail.agg(*[F.coalesce(F.sum(F.col(d).cast(dec)), F.lit(0).cast(dec)).alias(f"r{i}") for i, (_, d) in enumerate(measures.values())])
     both = a.crossJoin(b)
     entries = [
-        F.struct(F.lit(name).alias("medida"), F.col(f"p{i}").cast("double").alias("total_panel"), F.col(f"r{i}").cast("double").alias("total_retornos"))
+        F.struct(F.lit(name).alias("medida"), F.col(f"p{i}").alias("total_panel"), F.col(f"r{i}").alias("total_retornos"))
         for i, name in enumerate(measures)
     ]
     long = both.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
     diff = F.col("total_panel") - F.col("total_retornos")
     return long.select(
-        "medida", "total_panel", "total_retornos", diff.alias("diferencia"),
+        "medida",
+        F.col("total_panel").cast("double").alias("total_panel"),
+        F.col("total_retornos").cast("double").alias("total_retornos"),
+        diff.cast("double").alias("diferencia"),
         (F.abs(diff) <= F.lit(tol) * F.greatest(F.lit(1.0), F.abs("total_retornos"))).cast("int").alias("ok"),
     )
 

@@ -276,3 +276,31 @@ SELECT k.ID, TRY_CAST(trim(c.anio_fiscal) AS INTEGER), 'C',
 FROM income_corporate c JOIN keys k ON k.ID0 = c.numero_identificacion
 WHERE starts_with(k.codigo_opera_area, '2')
 """
+
+# Both forms on the common schema for every filer (no cohort or type filter).
+ALL_INCOME_RETURNS_SQL = f"""
+SELECT TRY_CAST(trim(anio_fiscal) AS INTEGER) AS anio_fiscal,
+       {_box_sql('total_ingresos_1440')} + {_box_sql('sub_ing_rgr_tyc_srd_3200')} AS ingresos
+FROM income_personal
+UNION ALL
+SELECT TRY_CAST(trim(anio_fiscal) AS INTEGER), {_box_sql(CORPORATE_MAP['ingresos'])} FROM income_corporate
+"""
+
+INCOME_SHAPE_SQL = f"""
+WITH v AS (
+    SELECT anio_fiscal, 'raw' AS escala, ingresos AS x FROM ({ALL_INCOME_RETURNS_SQL}) WHERE ingresos IS NOT NULL
+    UNION ALL
+    SELECT anio_fiscal, 'log', ln(1 + greatest(ingresos, 0)) FROM ({ALL_INCOME_RETURNS_SQL}) WHERE ingresos IS NOT NULL
+), m AS (SELECT anio_fiscal, escala, avg(x) AS mu FROM v GROUP BY anio_fiscal, escala),
+c AS (
+    SELECT v.anio_fiscal, v.escala, count(*) AS n, max(m.mu) AS mean, stddev_samp(v.x) AS sd,
+           avg(power(v.x - m.mu, 2)) AS m2, avg(power(v.x - m.mu, 3)) AS m3, avg(power(v.x - m.mu, 4)) AS m4
+    FROM v JOIN m ON m.anio_fiscal = v.anio_fiscal AND m.escala = v.escala
+    GROUP BY v.anio_fiscal, v.escala
+)
+SELECT anio_fiscal, escala, CAST(n AS BIGINT) AS n, mean, sd,
+       CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS g1,
+       CASE WHEN m2 > 0 AND n > 2 THEN m3 / power(m2, 1.5) * sqrt(n * (n - 1.0)) / (n - 2) END AS G1,
+       CASE WHEN m2 > 0 THEN m4 / (m2 * m2) END AS kurtosis
+FROM c
+"""

@@ -236,3 +236,18 @@ SELECT archivo, CASE WHEN starts_with(archivo, 'f05_reca_nc_') THEN 'NC' ELSE 'E
        mar_fuente
 FROM payments
 """
+
+PAYMENT_LAG_HISTOGRAM_SQL = f"""
+WITH d AS (
+    SELECT CAST((anio_recauda * 12 + mes_recauda) - (anio_fiscal * 12 + TRY_CAST(mes_hasta AS INTEGER)) AS DOUBLE) AS x
+    FROM ({STAGE_PAYMENTS_SQL}) WHERE total > 0
+), v AS (SELECT x FROM d WHERE x IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (
+    SELECT CAST(least(CASE WHEN (r.hi - r.lo) / 20 > 0 THEN floor((v.x - r.lo) / ((r.hi - r.lo) / 20)) + 1 ELSE 1 END, 20) AS INTEGER) AS bin
+    FROM v, r
+), counts AS (SELECT bin, count(*) AS n FROM b GROUP BY bin)
+SELECT g.bin, r.lo + (g.bin - 1) * (r.hi - r.lo) / 20 AS lower, r.lo + g.bin * (r.hi - r.lo) / 20 AS upper,
+       CAST(coalesce(counts.n, 0) AS BIGINT) AS n
+FROM (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 21)) g CROSS JOIN r LEFT JOIN counts ON counts.bin = g.bin
+"""

@@ -419,3 +419,24 @@ SELECT b.ID, b.periodo_yyyymm, b.tipo_decl,
             THEN 1 ELSE 0 END AS INTEGER) AS sin_donante
 FROM b LEFT JOIN med ON med.ID = b.ID AND med.tipo_decl IS NOT DISTINCT FROM b.tipo_decl
 """
+
+VAT_RECONCILIATION_SQL = f"""
+WITH m AS ({VAT_MEASURE_ROWS_SQL}),
+w AS (
+    SELECT ID, min(periodo_yyyymm) FILTER (WHERE {_MOVING_SQL}) AS p0, max(periodo_yyyymm) FILTER (WHERE {_MOVING_SQL}) AS p1
+    FROM m GROUP BY ID
+), inside AS (
+    SELECT m.* FROM m JOIN w ON w.ID = m.ID WHERE w.p0 IS NOT NULL AND m.periodo_yyyymm BETWEEN w.p0 AND w.p1
+), panel AS ({VAT_ANNUAL_PANEL_SQL}),
+t AS (
+""" + "\nUNION ALL\n".join(
+    f"    SELECT 'sa_{c}' AS medida, (SELECT coalesce(sum(CAST(sa_{c} AS DECIMAL(38, 6))), 0) FROM panel) AS total_panel, "
+    f"(SELECT coalesce(sum(CAST(agr_{c} AS DECIMAL(38, 6))), 0) FROM inside) AS total_retornos"
+    for c in PANEL_MEASURES
+) + """
+)
+SELECT medida, CAST(total_panel AS DOUBLE) AS total_panel, CAST(total_retornos AS DOUBLE) AS total_retornos,
+       CAST(total_panel - total_retornos AS DOUBLE) AS diferencia,
+       CAST(CASE WHEN abs(total_panel - total_retornos) <= 1e-6 * greatest(1.0, abs(total_retornos)) THEN 1 ELSE 0 END AS INTEGER) AS ok
+FROM t
+"""
