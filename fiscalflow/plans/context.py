@@ -3,13 +3,15 @@
 A ``Workspace`` binds a session to one folder of raw tables. Stage tables
 (keys, cohort, profiles, the integrated table, the model outputs) are written
 once under a stage folder and read back, which cuts lineage and lets a stopped
-run resume: a stage whose folder holds a finished marker is not rebuilt.
+run resume: a stage with a committed attempt is not rebuilt. Nothing is ever
+overwritten or deleted: every write attempt gets a new folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -24,7 +26,6 @@ RAW_TABLES = (
     "invoices",
 )
 
-_MARKER = "_SUCCESS"
 # Session setting naming a stable stage folder (on shared storage for a cluster).
 STAGE_DIR_CONF = "spark.fiscalflow.stageDir"
 _WORKSPACES: dict = {}
@@ -67,28 +68,43 @@ class Workspace:
         return self.spark.read.parquet(self.raw_path(name))
 
     def stage_path(self, name: str) -> str:
+        """The folder holding the attempts of stage ``name``."""
         return os.path.join(self.stage_dir, name)
 
-    def has_stage(self, name: str) -> bool:
-        """True when the stage folder holds a committed write.
+    def new_path(self, name: str) -> str:
+        """A fresh folder for one write attempt of ``name``; attempts never reuse a folder."""
+        return os.path.join(self.stage_dir, name, f"attempt-{uuid.uuid4().hex}")
+
+    def finished(self, name: str) -> str | None:
+        """The folder of the committed attempt of stage ``name``, or None.
 
-        The commit marker is probed through Spark, so this works on any file
-        system the session can read.
+        A commit record (a small JSON folder named ``commit-<attempt>``) is
+        written after the data; an attempt without one, left by a stopped
+        run, is ignored and left in place.
         """
         try:
-            self.spark.read.text(self.stage_path(name) + "/" + _MARKER).schema
-            return True
+            rows = self.spark.read.schema("attempt string").json(os.path.join(self.stage_dir, name, "commit-*")).collect()
         except AnalysisException:
-            return False
+            return None
+        done = sorted(r["attempt"] for r in rows if r["attempt"])
+        return os.path.join(self.stage_dir, name, done[0]) if done else None
+
+    def has_stage(self, name: str) -> bool:
+        """True when stage ``name`` has a committed attempt."""
+        return self.finished(name) is not None
 
     def stage(self, name: str, build: Callable[[], DataFrame], expected_rows: Callable[[], int] | None = None) -> DataFrame:
         """The stage table ``name``, built and stored on first use, else read back."""
         if name in self._frames:
             return self._frames[name]
-        path = self.stage_path(name)
-        if self.has_stage(name):
+        path = self.finished(name)
+        if path is not None:
             df = self.spark.read.parquet(path)
         else:
+            path = self.new_path(name)
             df = write_table(build(), path, verify=True, expected_rows=expected_rows() if expected_rows else None)
+            attempt = os.path.basename(path)
+            commit = self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
+            commit.write.mode("errorifexists").json(os.path.join(self.stage_dir, name, f"commit-{attempt}"))
         self._frames[name] = df
         return df

@@ -311,7 +311,7 @@ def repair_voucher_counts(spark: SparkSession, root: str) -> DataFrame:
     rep = repaired_stage(ws)
     cols = ["ID", "periodo_yyyymm", "tipo_decl", "cve_emitidos", "cve_anulados", "cve_recibidos",
             "cve_emitidos_orig", "cve_anulados_orig", "cve_recibidos_orig", "sin_donante"]
-    write_report(rep.filter((F.col("_any_bad") == 1) | (F.col("sin_donante") == 1)).select(*cols), ws.stage_path("vat_voucher_repairs_report"))
+    write_report(rep.filter((F.col("_any_bad") == 1) | (F.col("sin_donante") == 1)).select(*cols), ws.new_path("vat_voucher_repairs_report"))
     return rep.select(*cols)
 
 

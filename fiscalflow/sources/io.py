@@ -101,13 +101,15 @@ def write_table(
     expected_rows: int | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Snappy Parquet and return the table read back.
+    """Write ``df`` to the new folder ``path`` as Snappy Parquet and return the table read back.
+
+    The folder must not exist yet: nothing is ever overwritten or deleted.
 
     With ``verify`` the read-back columns must equal the written ones, and
     when ``expected_rows`` is given the stored row count must equal it (the
     count comes from the Parquet footers, not from re-running the plan).
     """
-    writer = df.write.mode("overwrite").option("compression", "snappy")
+    writer = df.write.mode("errorifexists").option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     spark = df.sparkSession
@@ -126,14 +128,14 @@ def write_table(
 
 
 def write_report(df: DataFrame, path: str) -> str:
-    """Export audit rows or a summary table as headed CSV."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Export audit rows or a summary table as headed CSV into the new folder ``path``."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
     return path
 
 
 def write_json(df: DataFrame, path: str) -> str:
-    """Store rows as JSON lines."""
-    df.write.mode("overwrite").json(path)
+    """Store rows as JSON lines in the new folder ``path``."""
+    df.write.mode("errorifexists").json(path)
     return path
 
 

@@ -9,14 +9,17 @@ hash of the whole row settles any remaining tie, so the answer does not
 depend on arrival order and exact repeats count once.
 
 Every micro-batch's changed keys are upserted into the latest-return table:
-the batch writes its rows under its own batch folder, overwriting that folder
-if the batch is replayed after a failure, and readers keep, per key, the row
-of the highest batch. A stopped job restarts from its checkpoint without
-losing or repeating a key. ``compact`` rewrites the table as one snapshot.
+the batch writes its rows under its own batch folder (a replay after a
+failure adds an identical attempt beside the first; nothing is overwritten),
+and readers keep, per key, the row of the highest batch. A stopped job
+restarts from its checkpoint without losing or repeating a key. ``compact``
+writes the table as one new snapshot.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from fiscalflow.sources.ingest import VAT_BOXES, ingest_vat_returns
 
 KEY = ("numero_identificacion", "anio_fiscal", "mes_desde", "mes_hasta")
 BATCH_COL = "lote"
+ATTEMPT_COL = "intento"
 
 
 def output_columns(columns: list[str]) -> list[str]:
@@ -52,8 +56,8 @@ def latest_by_key(typed: DataFrame) -> DataFrame:
 
 def _upsert_batch(table_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{table_path}/{BATCH_COL}={batch_id}")
+        # A replayed batch holds the same rows, so a second attempt is harmless to readers.
+        batch.write.mode("errorifexists").parquet(f"{table_path}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={uuid.uuid4().hex}")
 
     return write
 
@@ -94,15 +98,16 @@ def start_latest_returns(
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     """The latest-return table: per key, the row written by the highest batch."""
     df = spark.read.parquet(table_path)
-    payload = [c for c in df.columns if c not in KEY and c != BATCH_COL]
+    payload = [c for c in df.columns if c not in KEY and c not in (BATCH_COL, ATTEMPT_COL)]
     best = df.groupBy(*KEY).agg(F.max_by(F.struct(*payload), F.col(BATCH_COL)).alias("_best"))
     return best.select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
 def compact(spark: SparkSession, table_path: str, snapshot_path: str) -> DataFrame:
-    """Rewrite the upserted batches as one snapshot with one row per key."""
-    read_latest(spark, table_path).write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+    """Write the upserted batches as one new snapshot (one row per key) under ``snapshot_path``."""
+    target = f"{snapshot_path.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+    read_latest(spark, table_path).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def vat_returns_latest_stream(spark: SparkSession, root: str) -> DataFrame:
