@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import clamp, flag, missing_or_above, period_kind, row_sum, safe_ratio
-from fiscalflow.operators.relational import exclude, keep_obligated, restrict_to, variation
+from fiscalflow.operators.relational import exclude, keep_obligated, restrict_to
 from fiscalflow.operators.quality import reconcile
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import COHORT_SQL, REAL_OBLIGATION_ROWS_SQL, cohort_stage, real_obligations_stage

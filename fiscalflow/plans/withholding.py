@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import clean_identifier, flag, recode
-from fiscalflow.operators.relational import hhi, restrict_to
+from fiscalflow.operators.relational import hhi
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage
 from fiscalflow.plans.context import Workspace
