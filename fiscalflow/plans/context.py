@@ -78,16 +78,18 @@ class Workspace:
     def finished(self, name: str) -> str | None:
         """The folder of the committed attempt of stage ``name``, or None.
 
-        A commit record (a small JSON folder named ``commit-<attempt>``) is
-        written after the data; an attempt without one, left by a stopped
-        run, is ignored and left in place.
+        Spark's output committer moves an attempt's data files into its
+        folder only when the write job commits, so an attempt with data files
+        is committed; one holding only temporary files, left by a stopped
+        run, is ignored and left in place. Finding them is a file listing,
+        not a Spark job.
         """
         try:
-            rows = self.spark.read.schema("attempt string").json(os.path.join(self.stage_dir, name, "commit-*")).collect()
+            files = self.spark.read.format("binaryFile").load(os.path.join(self.stage_dir, name, "attempt-*")).inputFiles()
         except AnalysisException:
             return None
-        done = sorted(r["attempt"] for r in rows if r["attempt"])
-        return os.path.join(self.stage_dir, name, done[0]) if done else None
+        done = sorted({f.rsplit("/", 1)[0] for f in files})
+        return done[0] if done else None
 
     def has_stage(self, name: str) -> bool:
         """True when stage ``name`` has a committed attempt."""
@@ -103,8 +105,5 @@ class Workspace:
         else:
             path = self.new_path(name)
             df = write_table(build(), path, verify=True, expected_rows=expected_rows() if expected_rows else None)
-            attempt = os.path.basename(path)
-            commit = self.spark.createDataFrame([(attempt,)], "attempt string").coalesce(1)
-            commit.write.mode("errorifexists").json(os.path.join(self.stage_dir, name, f"commit-{attempt}"))
         self._frames[name] = df
         return df
