@@ -110,6 +110,10 @@ class KMeansFit:
     inertia: float
     iterations: int
     seed: int
+    # Per cluster of the final assignment: coordinate sums, squared and plain distance sums to the centroid.
+    sums: list | None = None
+    sq_dist: list | None = None
+    dist: list | None = None
 
 
 def assemble(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -147,6 +151,9 @@ def kmeans_best(
 def relabel_by_size(fit: KMeansFit) -> KMeansFit:
     """Number clusters by descending size; ties by the smaller first centroid coordinate."""
     order = sorted(range(fit.k), key=lambda j: (-fit.sizes[j], fit.centroids[j][0]))
+    def reorder(v):
+        return None if v is None else [v[j] for j in order]
+
     return KMeansFit(
         k=fit.k,
         centroids=[fit.centroids[j] for j in order],
@@ -154,6 +161,9 @@ def relabel_by_size(fit: KMeansFit) -> KMeansFit:
         inertia=fit.inertia,
         iterations=fit.iterations,
         seed=fit.seed,
+        sums=reorder(fit.sums),
+        sq_dist=reorder(fit.sq_dist),
+        dist=reorder(fit.dist),
     )
 
 
@@ -326,6 +336,7 @@ def _lloyd_pass(centres: np.ndarray):
         cnt = np.zeros((n_starts, k))
         sums = np.zeros((n_starts, k, d))
         cost = np.zeros((n_starts, k))
+        dsum = np.zeros((n_starts, k))
         for pdf in batches:
             x = pdf.drop(columns=["_id"]).to_numpy(dtype=np.float64)
             if len(x) == 0:
@@ -337,7 +348,8 @@ def _lloyd_pass(centres: np.ndarray):
                 np.add.at(cnt[s], lab[:, s], 1.0)
                 np.add.at(sums[s], lab[:, s], x)
                 np.add.at(cost[s], lab[:, s], best[:, s])
-        flat = np.concatenate([cnt.ravel(), sums.ravel(), cost.ravel()])
+                np.add.at(dsum[s], lab[:, s], np.sqrt(best[:, s]))
+        flat = np.concatenate([cnt.ravel(), sums.ravel(), cost.ravel(), dsum.ravel()])
         yield pd.DataFrame({"pos": np.arange(flat.size, dtype=np.int64), "val": flat})
 
     return fn
@@ -346,13 +358,15 @@ def _lloyd_pass(centres: np.ndarray):
 def _pass_totals(rows: DataFrame, centres: np.ndarray):
     n_starts, k, d = centres.shape
     parts = rows.mapInPandas(_lloyd_pass(centres), "pos long, val double")
-    flat = np.zeros(n_starts * k * (d + 2))
+    flat = np.zeros(n_starts * k * (d + 3))
     for r in parts.groupBy("pos").agg(F.sum("val").alias("val")).collect():
         flat[r["pos"]] = r["val"]
-    cnt = flat[: n_starts * k].reshape(n_starts, k)
-    sums = flat[n_starts * k: n_starts * k * (d + 1)].reshape(n_starts, k, d)
-    cost = flat[n_starts * k * (d + 1):].reshape(n_starts, k)
-    return cnt, sums, cost
+    sk = n_starts * k
+    cnt = flat[:sk].reshape(n_starts, k)
+    sums = flat[sk: sk * (d + 1)].reshape(n_starts, k, d)
+    cost = flat[sk * (d + 1): sk * (d + 2)].reshape(n_starts, k)
+    dsum = flat[sk * (d + 2):].reshape(n_starts, k)
+    return cnt, sums, cost, dsum
 
 
 def kmeans_fused(
@@ -392,13 +406,13 @@ def kmeans_fused(
     for _ in range(max_iter):
         if not active.any():
             break
-        cnt, sums, _ = _pass_totals(rows, centres)
+        cnt, sums, _, _ = _pass_totals(rows, centres)
         new = np.where(cnt[:, :, None] > 0, sums / np.maximum(cnt[:, :, None], 1.0), centres)
         moved = np.abs(new - centres).max(axis=(1, 2)) > rel_tol * (1.0 + np.abs(centres).max(axis=(1, 2)))
         iters[active] += 1
         centres = np.where(active[:, None, None], new, centres)
         active &= moved
-    cnt, _, cost = _pass_totals(rows, centres)
+    cnt, sums, cost, dsum = _pass_totals(rows, centres)
     inertia = cost.sum(axis=1)
     best = int(np.argmin(inertia))
     return KMeansFit(
@@ -408,4 +422,33 @@ def kmeans_fused(
         inertia=float(inertia[best]),
         iterations=int(iters[best]),
         seed=seed + best,
+        sums=sums[best].tolist(),
+        sq_dist=cost[best].tolist(),
+        dist=dsum[best].tolist(),
     )
+
+
+def indices_from_fit(fit: KMeansFit) -> tuple[float | None, float | None]:
+    """(Davies-Bouldin, Calinski-Harabasz) of a fit's final assignment, from its per-cluster totals.
+
+    Uses the cluster means (coordinate sums / sizes); empty clusters are
+    left out. Needs no further pass over the data.
+    """
+    n = np.asarray(fit.sizes, dtype=np.float64)
+    keep = n > 0
+    if keep.sum() < 2:
+        return None, None
+    n = n[keep]
+    means = np.asarray(fit.sums, dtype=np.float64)[keep] / n[:, None]
+    s = np.asarray(fit.dist, dtype=np.float64)[keep] / n
+    k, total = len(n), n.sum()
+    grand = (means * n[:, None]).sum(axis=0) / total
+    between = float((n * ((means - grand) ** 2).sum(axis=1)).sum())
+    within = float(np.asarray(fit.sq_dist, dtype=np.float64)[keep].sum())
+    ch = None if within == 0 or total <= k else float((between / (k - 1)) / (within / (total - k)))
+    sep = np.sqrt(((means[:, None, :] - means[None, :, :]) ** 2).sum(-1))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ratio = (s[:, None] + s[None, :]) / sep
+    np.fill_diagonal(ratio, -np.inf)
+    db = float(np.max(ratio, axis=1).mean())
+    return db, ch

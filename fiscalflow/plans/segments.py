@@ -341,7 +341,8 @@ def sweep_k(spark: SparkSession, root: str, ks=range(2, 11), starts: int = 10, m
     rows = []
     for k in ks:
         fit = fit_segments(matrix, cols, k=k, starts=starts, max_iter=max_iter)
+        db, ch = ml.indices_from_fit(fit)
         labels = ml.assign_nearest(matrix, cols, fit.centroids).select("ID", "cluster")
-        v = validity_of(matrix, labels, cols).first()
-        rows.append((int(k), float(fit.inertia), v["davies_bouldin"], v["calinski_harabasz"], v["silhouette"]))
+        sil = silhouette_per_row(matrix.join(labels, "ID"), "ID", cols, "cluster").agg(F.avg("silhouette")).first()[0]
+        rows.append((int(k), float(fit.inertia), db, ch, None if sil is None else float(sil)))
     return spark.createDataFrame(rows, "k int, inertia double, davies_bouldin double, calinski_harabasz double, silhouette double")

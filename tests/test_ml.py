@@ -161,3 +161,14 @@ def test_fused_kmeans_laws_and_agreement_with_mllib(spark):
     ref = ml.kmeans_best(ml.assemble(df, ["a", "b", "c"]), 4, starts=5, max_iter=200, seed=42)
     assert fit.inertia <= ref.inertia * 1.01
     assert sorted(np.bincount(assignment, minlength=4).tolist(), reverse=True) == fit.sizes
+
+
+def test_indices_from_fit_match_the_pass_based_indices(spark):
+    rng = np.random.default_rng(21)
+    pts = np.vstack([rng.normal(loc=c, scale=0.4, size=(30, 2)) for c in ((0, 0), (3, 1), (1, 4))])
+    df = spark.createDataFrame([(i, float(p[0]), float(p[1])) for i, p in enumerate(pts)], "ID long, a double, b double")
+    fit = ml.kmeans_fused(df, "ID", ["a", "b"], 3, starts=3, max_iter=100, seed=7)
+    db, ch = ml.indices_from_fit(fit)
+    lab = df.join(ml.assign_nearest(df, ["a", "b"], fit.centroids).select("ID", "cluster"), "ID")
+    assert abs(db - ml.davies_bouldin(lab, ["a", "b"])) < 1e-9
+    assert abs(ch - ml.calinski_harabasz(lab, ["a", "b"])) < 1e-6 * ch
