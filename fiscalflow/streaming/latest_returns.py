@@ -29,6 +29,9 @@ from fiscalflow.sources.ingest import VAT_BOXES, ingest_vat_returns
 KEY = ("numero_identificacion", "anio_fiscal", "mes_desde", "mes_hasta")
 BATCH_COL = "lote"
 ATTEMPT_COL = "intento"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 def output_columns(columns: list[str]) -> list[str]:
@@ -82,7 +85,14 @@ def start_latest_returns(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ):
-    """Start the stream from ``source_path`` into the latest-return table; returns the StreamingQuery."""
+    """Start the stream from ``source_path`` into the latest-return table; returns the StreamingQuery.
+
+    The state holds one best return per key, so it grows with the number of
+    taxpayer periods; when the session uses the default heap-backed store,
+    the RocksDB store is chosen instead so the state lives on local disk.
+    """
+    if spark.conf.get(STATE_STORE_CONF, HEAP_STORE) == HEAP_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
     schema = spark.read.parquet(source_path).schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(exact_glob(source_path))
     latest = latest_by_key(ingest_vat_returns(stream))
