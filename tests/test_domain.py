@@ -100,3 +100,25 @@ def test_parse_registry_dates_types(spark):
     r = ingest_registry(raw).first()
     assert "razon_social" not in r.asDict()
     assert r["fecha_inicio_actividades"] == dt.date(2020, 1, 2) == r["fecha_inscripcion"]
+
+
+def test_income_ratio_rules(spark):
+    from fiscalflow.plans.income import HARMONIZED, income_ratios_of
+
+    def row(i, costos, utilidad, ingresos=100.0, activo=200.0, pasivo=50.0, patrimonio=150.0, impuesto=5.0, retenido=8.0):
+        base = dict.fromkeys(HARMONIZED, 0.0)
+        base.update(costos=costos, utilidad=utilidad, ingresos=ingresos, activo=activo, pasivo=pasivo, patrimonio=patrimonio,
+                    impuesto=impuesto, retenido=retenido, utilidad_gravable=20.0, perdida=1.0, perdida_tributaria=2.0)
+        return (i, 2023, "C", *[base[f] for f in HARMONIZED])
+
+    schema = "ID long, anio_fiscal int, forma string, " + ", ".join(f"{f} double" for f in HARMONIZED)
+    # Made-up returns: a negative cost, an absurd cost, and an ordinary one.
+    returns = spark.createDataFrame([row(1, -5.0, 10.0), row(2, 2e9, 30.0), row(3, 60.0, 25.0)], schema)
+    books = spark.createDataFrame([(1, 1), (2, 0), (3, 1)], "ID long, obligado int")
+    got = {r["ID"]: r for r in income_ratios_of(returns, books).collect()}
+    assert got[1]["costos"] == 0.0 and got[1]["outlier_costos"] == 0
+    assert got[2]["costos"] is None and got[2]["perdida"] is None and got[2]["perdida_tributaria"] is None and got[2]["outlier_costos"] == 1
+    assert got[3]["margen_operativo"] == 0.25 and got[3]["costos_ingresos"] == 0.6
+    assert got[3]["carga_efectiva_ir"] == 0.25 and abs(got[3]["gap_ret_ir"] - 3.0 / 8.0) < 1e-12
+    # Balance-sheet ratios only for taxpayers that keep books.
+    assert got[3]["roa"] == 0.125 and got[3]["endeudamiento"] == 0.25 and got[2]["roa"] is None
