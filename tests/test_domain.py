@@ -122,3 +122,46 @@ def test_income_ratio_rules(spark):
     assert got[3]["carga_efectiva_ir"] == 0.25 and abs(got[3]["gap_ret_ir"] - 3.0 / 8.0) < 1e-12
     # Balance-sheet ratios only for taxpayers that keep books.
     assert got[3]["roa"] == 0.125 and got[3]["endeudamiento"] == 0.25 and got[2]["roa"] is None
+
+
+def test_payment_profile_rules(spark):
+    from fiscalflow.plans.payments import payment_profile_of
+
+    schema = (
+        "ID long, impuesto_pk string, anio_fiscal int, mes_desde string, mes_hasta string, anio_recauda int, mes_recauda int, "
+        "total double, efectivo double, compensa double, nc double, importacion double, local double, "
+        "efectivo_local double, compensa_local double, nc_local double"
+    )
+    # Made-up staged payments: period 2024-01 paid on time in cash and late by offset, period 2024-02 paid on time.
+    rows = [
+        (1, "23", 2024, "01", "01", 2024, 2, 100.0, 100.0, 0.0, 0.0, 0.0, 100.0, 100.0, 0.0, 0.0),
+        (1, "23", 2024, "01", "01", 2024, 5, 50.0, 0.0, 50.0, 0.0, 0.0, 50.0, 0.0, 50.0, 0.0),
+        (1, "23", 2024, "02", "02", 2024, 3, 50.0, 50.0, 0.0, 0.0, 0.0, 50.0, 50.0, 0.0, 0.0),
+        (1, "32", 2024, "02", "02", 2024, 3, 20.0, 20.0, 0.0, 0.0, 20.0, 0.0, 0.0, 0.0, 0.0),
+    ]
+    staged = spark.createDataFrame(rows, schema)
+    cohort = spark.createDataFrame([(1,), (2,)], "ID long")
+    got = {r["ID"]: r for r in payment_profile_of(staged, cohort).collect()}
+    a, b = got[1], got[2]
+    assert a["reca_total_f05"] == 200.0 and a["reca_importaciones_f05"] == 20.0
+    assert a["prop_efectivo_f05"] == 0.75 and a["prop_compensa_f05"] == 0.25
+    assert a["n_periodos_pagados_f05"] == 2 and a["n_pagos_tardios_f05"] == 1 and a["monto_pagos_tardios_f05"] == 150.0
+    # Amount-weighted lag over positive local payments: (1*100 + 4*50 + 1*50) / 200.
+    assert a["rezago_medio_f05"] == 1.75 and a["rezago_max_f05"] == 4
+    assert a["flag_sin_recaudacion_f05"] == 0 and a["flag_usa_compensa_f05"] == 1
+    assert b["flag_sin_recaudacion_f05"] == 1 and b["reca_total_f05"] == 0.0 and b["prop_efectivo_f05"] is None
+
+
+def test_vat_activity_window_example(spark):
+    from fiscalflow.plans.vat import MOVEMENT, mark_window
+
+    cols = ", ".join(f"{m} double" for m in MOVEMENT)
+    sales = [0.0, 5.0, 0.0, 7.0, 0.0]
+    rows = [(1, 202401 + i, s, *[0.0] * (len(MOVEMENT) - 1)) for i, s in enumerate(sales)]
+    # A second taxpayer with a missing measure: missing counts as movement.
+    rows.append((2, 202401, None, *[0.0] * (len(MOVEMENT) - 1)))
+    rows.append((3, 202401, 0.0, *[0.0] * (len(MOVEMENT) - 1)))
+    df = spark.createDataFrame(rows, f"ID long, periodo_yyyymm int, {cols}")
+    got = {(r["ID"], r["periodo_yyyymm"]): r["dentro_ventana"] for r in mark_window(df).collect()}
+    assert [got[(1, 202401 + i)] for i in range(5)] == [0, 1, 1, 1, 0]
+    assert got[(2, 202401)] == 1 and got[(3, 202401)] == 0
