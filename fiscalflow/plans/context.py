@@ -67,6 +67,10 @@ class Workspace:
         """A raw source table as it arrives."""
         return self.spark.read.parquet(self.raw_path(name))
 
+    def is_loaded(self, name: str) -> bool:
+        """True when stage ``name`` was already built or read in this workspace."""
+        return name in self._frames
+
     def stage_path(self, name: str) -> str:
         """The folder holding the attempts of stage ``name``."""
         return os.path.join(self.stage_dir, name)

@@ -86,8 +86,10 @@ def integrated_stage(ws: Workspace) -> DataFrame:
         out = apply_source_defaults(integrate(cohort_stage(ws), profiles))
         return out
 
+    first_use = not ws.is_loaded("integrated")
     df = ws.stage("integrated", build)
-    assert_unique(df, ["ID"], "integrated table")
+    if first_use:
+        assert_unique(df, ["ID"], "integrated table")
     return df
 
 
