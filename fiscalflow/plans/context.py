@@ -67,10 +67,6 @@ class Workspace:
         """A raw source table as it arrives."""
         return self.spark.read.parquet(self.raw_path(name))
 
-    def is_loaded(self, name: str) -> bool:
-        """True when stage ``name`` was already built or read in this workspace."""
-        return name in self._frames
-
     def stage_path(self, name: str) -> str:
         """The folder holding the attempts of stage ``name``."""
         return os.path.join(self.stage_dir, name)
@@ -99,8 +95,18 @@ class Workspace:
         """True when stage ``name`` has a committed attempt."""
         return self.finished(name) is not None
 
-    def stage(self, name: str, build: Callable[[], DataFrame], expected_rows: Callable[[], int] | None = None) -> DataFrame:
-        """The stage table ``name``, built and stored on first use, else read back."""
+    def stage(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        expected_rows: Callable[[], int] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """The stage table ``name``, built and stored on first use, else read back.
+
+        ``check`` runs on the stored table right after it is built (so the
+        plan is not computed twice); it raises to reject the data.
+        """
         if name in self._frames:
             return self._frames[name]
         path = self.finished(name)
@@ -109,5 +115,7 @@ class Workspace:
         else:
             path = self.new_path(name)
             df = write_table(build(), path, verify=True, expected_rows=expected_rows() if expected_rows else None)
+            if check is not None:
+                check(df)
         self._frames[name] = df
         return df

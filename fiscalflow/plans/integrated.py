@@ -86,11 +86,7 @@ def integrated_stage(ws: Workspace) -> DataFrame:
         out = apply_source_defaults(integrate(cohort_stage(ws), profiles))
         return out
 
-    first_use = not ws.is_loaded("integrated")
-    df = ws.stage("integrated", build)
-    if first_use:
-        assert_unique(df, ["ID"], "integrated table")
-    return df
+    return ws.stage("integrated", build, check=lambda df: assert_unique(df, ["ID"], "integrated table"))
 
 
 def integrate_profiles(spark: SparkSession, root: str) -> DataFrame:

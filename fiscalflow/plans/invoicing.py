@@ -142,11 +142,9 @@ def buyer_stage(ws: Workspace) -> DataFrame:
 
 def profile_full_stage(ws: Workspace) -> DataFrame:
     def build():
-        df = invoicing_profile_of(seller_stage(ws), buyer_stage(ws), cohort_stage(ws))
-        assert_unique(df, ["ID"], "invoicing profile")
-        return df
+        return invoicing_profile_of(seller_stage(ws), buyer_stage(ws), cohort_stage(ws))
 
-    return ws.stage("invoicing_profile_full", build)
+    return ws.stage("invoicing_profile_full", build, check=lambda df: assert_unique(df, ["ID"], "invoicing profile"))
 
 
 def invoice_edges(spark: SparkSession, root: str) -> DataFrame:

@@ -138,9 +138,7 @@ def staged_stage(ws: Workspace) -> DataFrame:
         staged = stage_payments_of(typed.payments(ws), typed.period_catalogue(ws), cohort_stage(ws), real_obligations_stage(ws))
         return staged
 
-    df = ws.stage("payments_staged", build)
-    check_payment_identity(df)
-    return df
+    return ws.stage("payments_staged", build, check=check_payment_identity)
 
 
 def profile_stage(ws: Workspace) -> DataFrame:

@@ -222,11 +222,9 @@ def registry_profile(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.of(spark, root)
 
     def build():
-        df = registry_full_stage(ws).select(*_PROFILE_COLUMNS)
-        assert_unique(df, ["ID"], "registry profile")
-        return df
+        return registry_full_stage(ws).select(*_PROFILE_COLUMNS)
 
-    return ws.stage("registry_profile", build)
+    return ws.stage("registry_profile", build, check=lambda df: assert_unique(df, ["ID"], "registry profile"))
 
 
 # ---------------------------------------------------------------- SQL statements of the results
