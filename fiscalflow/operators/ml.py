@@ -192,17 +192,19 @@ def assign_nearest(df: DataFrame, cols: Sequence[str], centroids: Sequence[Seque
     join or shuffle.
     """
     cols = list(cols)
-    keep = [f for f in df.schema.fields if f.name not in cols]
+    source = df.drop(*[c for c in (label, dist) if c in df.columns and c not in cols])
+    keep = [f for f in source.schema.fields if f.name not in cols]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"`{label}` int", f"`{dist}` double"])
-    return df.mapInPandas(_nearest_pass(np.asarray(centroids, dtype=np.float64), cols, label, dist, None), schema)
+    return source.mapInPandas(_nearest_pass(np.asarray(centroids, dtype=np.float64), cols, label, dist, None), schema)
 
 
 def distance_to_own_centroid(df: DataFrame, cols: Sequence[str], centroids: Sequence[Sequence[float]], label: str, dist: str = "_dist") -> DataFrame:
     """Euclidean distance of each row to the centroid of its given label (labels index ``centroids``)."""
     cols = list(cols)
-    keep = [f for f in df.schema.fields if f.name not in cols and f.name != label]
+    source = df.drop(dist) if dist in df.columns and dist not in cols else df
+    keep = [f for f in source.schema.fields if f.name not in cols and f.name != label]
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in keep] + [f"`{label}` int", f"`{dist}` double"])
-    return df.mapInPandas(_nearest_pass(np.asarray(centroids, dtype=np.float64), cols, label, dist, label), schema)
+    return source.mapInPandas(_nearest_pass(np.asarray(centroids, dtype=np.float64), cols, label, dist, label), schema)
 
 
 def centroids_of(df: DataFrame, cols: Sequence[str], label: str = "cluster") -> DataFrame:

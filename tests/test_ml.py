@@ -172,3 +172,9 @@ def test_indices_from_fit_match_the_pass_based_indices(spark):
     lab = df.join(ml.assign_nearest(df, ["a", "b"], fit.centroids).select("ID", "cluster"), "ID")
     assert abs(db - ml.davies_bouldin(lab, ["a", "b"])) < 1e-9
     assert abs(ch - ml.calinski_harabasz(lab, ["a", "b"])) < 1e-6 * ch
+
+
+def test_assign_nearest_replaces_an_existing_label_column(spark):
+    df = line(spark, [0, 1, 10, 11], [0, 0, 1, 1])
+    got = {r["ID"]: (r["cluster"], r["dist_centroide"]) for r in ml.assign_nearest(df, ["x"], [[10.5], [0.5]]).collect()}
+    assert got == {1: (1, 0.5), 2: (1, 0.5), 3: (0, 0.5), 4: (0, 0.5)}
