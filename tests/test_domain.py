@@ -165,3 +165,30 @@ def test_vat_activity_window_example(spark):
     got = {(r["ID"], r["periodo_yyyymm"]): r["dentro_ventana"] for r in mark_window(df).collect()}
     assert [got[(1, 202401 + i)] for i in range(5)] == [0, 1, 1, 1, 0]
     assert got[(2, 202401)] == 1 and got[(3, 202401)] == 0
+
+
+def test_vat_profile_shares_months_and_ratios(spark):
+    from fiscalflow.plans.vat import MEASURE_BOXES, vat_profile_of
+
+    measures = list(MEASURE_BOXES)
+
+    def ret(period, kind, zero, amended, causado, pagado, ventas):
+        vals = dict.fromkeys(measures, 0.0)
+        vals.update(agr_iva_causado=causado, agr_iva_pagado=pagado, agr_v_grav_nta=ventas, agr_v_grav_brt=ventas, agr_factor_prop=1.0)
+        return (1, period // 100, period, kind, zero, amended, 1, *[vals[m] for m in measures])
+
+    schema = (
+        "ID long, anio_fiscal int, periodo_yyyymm int, tipo_decl int, declaracion_cero string, sustitutiva_original string, "
+        "dentro_ventana int, " + ", ".join(f"{m} double" for m in measures)
+    )
+    # Made-up returns: two monthly (one a zero return, one amended) and one half-yearly.
+    rows = [
+        ret(202401, 1, "S", "O", 0.0, 0.0, 0.0),
+        ret(202402, 1, "N", "S", 10.0, 5.0, 100.0),
+        ret(202312, 2, "N", "O", 30.0, 30.0, 300.0),
+    ]
+    p = vat_profile_of(spark.createDataFrame(rows, schema)).first()
+    assert p["n_declaraciones"] == 3 and abs(p["pct_decl_cero"] - 1 / 3) < 1e-12 and abs(p["pct_decl_sustitutiva"] - 1 / 3) < 1e-12
+    assert p["n_meses_cubiertos"] == 2 + 6 and p["tipo_decl_predominante"] == 1
+    assert p["tot_iva_causado"] == 40.0 and p["ratio_pago_causado"] == 35.0 / 40.0
+    assert p["n_anos_con_vtas"] == 2
