@@ -192,3 +192,27 @@ def test_vat_profile_shares_months_and_ratios(spark):
     assert p["n_meses_cubiertos"] == 2 + 6 and p["tipo_decl_predominante"] == 1
     assert p["tot_iva_causado"] == 40.0 and p["ratio_pago_causado"] == 35.0 / 40.0
     assert p["n_anos_con_vtas"] == 2
+
+
+def test_registry_attribute_flags_and_dates(spark):
+    from fiscalflow.plans.registry import registry_attributes_of
+
+    d = dt.date
+    schema = (
+        "ID long, codigo_opera_area string, codigo_opera_clase_contrib string, obligado string, codigo_opera_tipo_artesano string, "
+        "gran_contribuyente string, codigo_opera_estado_contrib string, codigo_opera_actividad_eco string, "
+        "fecha_inicio_actividades date, fecha_inscripcion date, fecha_suspension_def date"
+    )
+    # Made-up registry rows: a small-regime person and a company with an implausible 1900 start date and a blank activity.
+    rows = [
+        (1, "111", "RMP", "N", "2", None, "ACT", "G471101", d(2016, 1, 1), d(2015, 6, 1), None),
+        (2, "211", "OTR", "S", None, "SI", "SDE", " ", d(1900, 1, 1), d(2010, 1, 1), d(2020, 1, 1)),
+    ]
+    got = {r["ID"]: r for r in registry_attributes_of(spark.createDataFrame(rows, schema)).collect()}
+    a, b = got[1], got[2]
+    assert a["flag_rimpe"] == 1 and a["flag_artesano"] == 1 and a["flag_persona_natural"] == 1 and a["flag_sociedad"] == 0
+    assert a["ciiu_seccion_ruc"] == "G" and a["ciiu_2dig_ruc"] == "47" and a["gap_inicio_inscr"] == -214.0
+    assert abs(a["antig_actividad"] - (d(2025, 12, 31) - d(2016, 1, 1)).days / 365.25) < 1e-12
+    assert b["fecha_inicio_actividades"] is None and b["antig_actividad"] is None
+    assert b["flag_obligado_contab"] == 1 and b["flag_gran_contrib"] == 1 and b["flag_bajo_supercia"] == 1 and b["flag_suspendido_def"] == 1
+    assert b["ciiu_seccion_ruc"] is None
