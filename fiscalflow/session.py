@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC day arithmetic, adaptive execution with
 # skew-join splitting, and Arrow for the few pandas-backed operators.
@@ -43,15 +43,22 @@ def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only when unset.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    given. Local sessions without it get a fresh folder under the system
-    temporary directory.
+    ``spark.checkpoint.dir`` names shared storage and is used as given, and a
+    folder already set on the context stays. A local session without either
+    gets a fresh folder under the system temporary directory; on a cluster
+    that folder would differ per machine, so the job stops instead.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
     if not current:
+        if context.getCheckpointDir():
+            return context.getCheckpointDir()
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="fiscalflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(current)
     return current
 
 
@@ -59,3 +66,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path under the checkpoint folder for a stage table of this run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder on shared storage and read back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
