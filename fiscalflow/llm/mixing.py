@@ -28,7 +28,7 @@ def label_domain() -> Column:
     return F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
 
 
-def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text", training_rows: int = 20_000, features: int = 1 << 16) -> DataFrame:
+def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], id_col: str = "doc_id", text_col: str = "text", training_rows: int = 20_000, features: int = 1 << 14) -> DataFrame:
     """(id, version, n_tokens, shares): every row of ``docs`` with its posterior per domain.
 
     ``labels`` has an ID and a ``domain``. The classifier is fitted on at most
@@ -47,7 +47,7 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], id_col
         return rows.select("id", "version", tokens, F.array(*[F.lit(float(k == only)) for k in range(len(domains))]).alias("shares"))
     # The sample is bounded by training_rows, so its IDs are safe to broadcast.
     training = stored(hashing.transform(rows.join(F.broadcast(sample), "id")).select("label", "features"), "mixing-training")
-    model = LogisticRegression(maxIter=40, regParam=0.002, family="multinomial").fit(training)
+    model = LogisticRegression(maxIter=25, regParam=0.002, family="multinomial").fit(training)
     scored = model.transform(hashing.transform(rows))
     shares = vector_to_array("probability")
     every = F.array(*[F.coalesce(F.get(shares, F.lit(k)), F.lit(0.0)) for k in range(len(domains))])
@@ -62,17 +62,20 @@ def fitted_rate(weights: DataFrame, targets: list[float], tolerance: float = 0.0
     error by its size, which makes the unit step safe and fast.
     """
     total, *sizes = weights.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * F.col("shares")[k]) for k in range(len(targets))]).first()
-    rate = F.lit(1.0)
-    if not total:
-        return rate
-    for _ in range(steps):
-        have = weights.agg(*[F.sum(F.col("n_tokens") * F.col("shares")[k] * rate) for k in range(len(targets))]).first()
-        gradient = [(h - t * total) / s if s else 0.0 for h, t, s in zip(have, targets, sizes)]
+    history: list[list[float]] = []
+
+    def rate() -> Column:
+        # The steps are one literal array, so every pass runs the same compiled code.
+        steps_taken = F.lit(history) if history else F.array().cast("array<array<double>>")
+        move = lambda g: F.aggregate(F.zip_with("shares", g, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
+        return F.aggregate(steps_taken, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - move(g)))
+
+    for _ in range(steps if total else 0):
+        have = weights.withColumn("w", F.col("n_tokens") * rate()).agg(*[F.sum(F.col("w") * F.col("shares")[k]) for k in range(len(targets))]).first()
         if all(abs(h - t * total) <= tolerance * total * max(t, tolerance) for h, t, s in zip(have, targets, sizes) if s):
             break
-        move = sum((F.col("shares")[k] * F.lit(g) for k, g in enumerate(gradient)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - move)
-    return rate
+        history.append([float((h - t * total) / s) if s else 0.0 for h, t, s in zip(have, targets, sizes)])
+    return rate()
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
