@@ -54,28 +54,35 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], id_col
     return scored.select("id", "version", tokens, every.alias("shares"))
 
 
-def fitted_rate(weights: DataFrame, targets: list[float], tolerance: float = 0.001, steps: int = 30) -> Column:
+def fitted_rate(weights: DataFrame, targets: list[float], tolerance: float = 0.002, steps: int = 30) -> Column:
     """The rate of a row with array ``shares``, as an expression of the fitted gradients.
 
     ``weights`` has ``n_tokens`` and ``shares``. Each step reads it once and
-    returns one number per domain to the driver. A step divides a domain's
-    error by its size, which makes the unit step safe and fast.
+    returns one number per domain to the driver; it ends when every domain is
+    within ``tolerance`` of its share of all tokens. A step divides a domain's
+    error by its size, which makes the unit step safe, and carries on some of
+    the last move (Nesterov), which makes it fast.
     """
     total, *sizes = weights.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * F.col("shares")[k]) for k in range(len(targets))]).first()
-    history: list[list[float]] = []
+    history: list[list[float]] = []  # per step: the carry, then a gradient per domain
 
-    def rate() -> Column:
+    def state() -> Column:
         # The steps are one literal array, so every pass runs the same compiled code.
-        steps_taken = F.lit(history) if history else F.array().cast("array<array<double>>")
-        move = lambda g: F.aggregate(F.zip_with("shares", g, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
-        return F.aggregate(steps_taken, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - move(g)))
-
-    for _ in range(steps if total else 0):
-        have = weights.withColumn("w", F.col("n_tokens") * rate()).agg(*[F.sum(F.col("w") * F.col("shares")[k]) for k in range(len(targets))]).first()
-        if all(abs(h - t * total) <= tolerance * total * max(t, tolerance) for h, t, s in zip(have, targets, sizes) if s):
+        taken = F.lit(history) if history else F.array().cast("array<array<double>>")
+        move = lambda g: F.aggregate(F.zip_with("shares", F.slice(g, 2, len(targets)), lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
+        pair = lambda rate, ahead: F.struct(rate.alias("rate"), ahead.alias("ahead"))
+        rate = lambda s, g: F.greatest(F.lit(0.0), s["ahead"] - move(g))
+        return F.aggregate(taken, pair(F.lit(1.0), F.lit(1.0)), lambda s, g: pair(rate(s, g), rate(s, g) + g[0] * (rate(s, g) - s["rate"])))
+
+    for step in range(steps if total else 0):
+        now = weights.withColumn("state", state())
+        tokens = lambda rate, k: F.sum(F.col("n_tokens") * F.col("shares")[k] * F.col(rate))
+        sums = now.agg(*[tokens(r, k) for r in ("state.rate", "state.ahead") for k in range(len(targets))]).first()
+        have, ahead = sums[: len(targets)], sums[len(targets) :]
+        if all(abs(h - t * total) <= tolerance * total for h, t, s in zip(have, targets, sizes) if s):
             break
-        history.append([float((h - t * total) / s) if s else 0.0 for h, t, s in zip(have, targets, sizes)])
-    return rate()
+        history.append([step / (step + 3), *[float((h - t * total) / s) if s else 0.0 for h, t, s in zip(ahead, targets, sizes)]])
+    return state()["rate"]
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -89,7 +96,8 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     domains = sorted(targets)
     shares = stored(domain_shares(docs, labels, domains, id_col, text_col), "mixing-shares")
     rate = fitted_rate(shares.select("n_tokens", "shares"), [targets[d] for d in domains])
-    return shares.select("id", "version", "n_tokens", F.struct(*[F.col("shares")[k].alias(d) for k, d in enumerate(domains)]).alias("shares"), rate.alias("rate"))
+    named = F.struct(*[F.col("shares")[k].alias(d) for k, d in enumerate(domains)])
+    return shares.withColumn("rate", rate).select("id", "version", "n_tokens", named.alias("shares"), "rate")
 
 
 def with_rates(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
