@@ -28,13 +28,23 @@ class _WordHashes(dict):
     """Remembers the hashes of words seen by this worker, up to a fixed number."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
+        if len(self) >= 2_000_000:
             self.clear()
         value = self[word] = xxhash.xxh64_intdigest(word)
         return value
 
 
-_HASHES = _WordHashes()
+class _StemHashes(_WordHashes):
+    """The same for the beginnings of words, looked up by the whole word."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 2_000_000:
+            self.clear()
+        value = self[word] = xxhash.xxh64_intdigest(word[:STEM] + b"*")
+        return value
+
+
+_HASHES, _STEMS = _WordHashes(), _StemHashes()
 
 
 def word_features(text: bytes | None) -> np.ndarray:
@@ -44,7 +54,7 @@ def word_features(text: bytes | None) -> np.ndarray:
     """
     words = (text or b"").translate(_PLAIN).split()
     h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    stems = np.fromiter(map(_HASHES.__getitem__, [w[:STEM] + b"*" for w in words]), np.uint64, len(words))
+    stems = np.fromiter(map(_STEMS.__getitem__, words), np.uint64, len(words))
     odd = np.uint64(0x9E3779B97F4A7C15)
     mixed = np.concatenate((h, stems, (h[:-1] * odd) ^ h[1:], (h[:-2] * odd + np.uint64(1)) ^ h[2:]))
     return ((mixed * odd) >> np.uint64(64 - BITS)).astype(np.int32)
@@ -89,7 +99,7 @@ def _shard_pass(z: np.ndarray, n: np.ndarray, seed: int) -> Callable[[pa.Table],
     return learn
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 16_000, shard_rows: int = 4_000, rounds: int = 6) -> np.ndarray:
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = 16_000, shard_rows: int = 4_000, rounds: int = 4) -> np.ndarray:
     """Weights learned from at most about ``rows`` labelled documents.
 
     The sample is dealt into shards of about ``shard_rows``. Each round, every
