@@ -18,6 +18,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fiscalflow.session import stored
+
 # ---------------------------------------------------------------- checks
 
 
@@ -219,7 +221,8 @@ def quantiles(
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    vc = vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id())
+    # Stored, so that every use below sees the same split points.
+    vc = stored(vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id()), "value-counts")
     slice_tot = vc.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
     run = wk.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -331,7 +334,8 @@ def dense_id(df: DataFrame, key: str, out: str = "ID", partitions: int | None =
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = df.repartitionByRange(partitions, key).withColumn("_pid", F.spark_partition_id())
+    # Stored, so that the sizes and the numbered rows come from the same split points.
+    parts = stored(df.repartitionByRange(partitions, key).withColumn("_pid", F.spark_partition_id()), "key-order")
     local = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(key)))
     sizes = parts.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
@@ -364,7 +368,8 @@ def average_rank(df: DataFrame, keys: Sequence[str], value: str, out: str = "ran
     spark = df.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
-    vc = vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id())
+    # Stored, so that every use below sees the same split points.
+    vc = stored(vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id()), "value-counts")
     slice_tot = vc.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
     run = wk.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,6 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fiscalflow.session import ensure_checkpoint_dir
@@ -28,6 +27,8 @@ RAW_TABLES = (
 
 # Session setting naming a stable stage folder (on shared storage for a cluster).
 STAGE_DIR_CONF = "spark.fiscalflow.stageDir"
+# Empty file that marks a stage table as complete and checked; readers of the table skip it.
+CHECKED = "_CHECKED"
 _WORKSPACES: dict = {}
 
 
@@ -78,18 +79,26 @@ class Workspace:
     def finished(self, name: str) -> str | None:
         """The folder of the committed attempt of stage ``name``, or None.
 
-        Spark's output committer moves an attempt's data files into its
-        folder only when the write job commits, so an attempt with data files
-        is committed; one holding only temporary files, left by a stopped
-        run, is ignored and left in place. Finding them is a file listing,
-        not a Spark job.
+        An attempt counts once it carries the mark that ``stage`` leaves after
+        the write has committed and the table has passed its check. One left
+        by a stopped run or rejected by a check is ignored and left in place.
         """
-        try:
-            files = self.spark.read.format("binaryFile").load(os.path.join(self.stage_dir, name, "attempt-*")).inputFiles()
-        except AnalysisException:
+        path = self._path(self.stage_path(name))
+        files = path.getFileSystem(self._hadoop())
+        if not files.exists(path):
             return None
-        done = sorted({f.rsplit("/", 1)[0] for f in files})
-        return done[0] if done else None
+        attempts = sorted(str(s.getPath()) for s in files.listStatus(path))
+        return next((a for a in attempts if files.exists(self._path(a, CHECKED))), None)
+
+    def _hadoop(self):
+        return self.spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _path(self, *parts: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join(parts))
+
+    def _accept(self, path: str) -> None:
+        mark = self._path(path, CHECKED)
+        mark.getFileSystem(self._hadoop()).create(mark).close()
 
     def has_stage(self, name: str) -> bool:
         """True when stage ``name`` has a committed attempt."""
@@ -117,5 +126,6 @@ class Workspace:
             df = write_table(build(), path, verify=True, expected_rows=expected_rows() if expected_rows else None)
             if check is not None:
                 check(df)
+            self._accept(path)
         self._frames[name] = df
         return df

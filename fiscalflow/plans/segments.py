@@ -245,10 +245,9 @@ def top_drivers(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
 
 def profile_measures(integrated: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> list[str]:
     """Candidate features plus every 0/1 flag of the integrated table."""
-    flags = [
-        c for c, t in integrated.dtypes
-        if c not in spec.candidates and t in ("int", "bigint") and (c.startswith(("flag_", "flg_", "es_", "tiene_", "sin_")) or c == "semestral")
-    ]
+    numbers = [c for c, t in integrated.dtypes if c not in spec.candidates and c != "ID" and t in ("int", "bigint")]
+    ranges = integrated.agg(*[F.min(c).alias(f"lo_{c}") for c in numbers], *[F.max(c).alias(f"hi_{c}") for c in numbers]).first().asDict()
+    flags = [c for c in numbers if ranges[f"lo_{c}"] in (0, 1) and ranges[f"hi_{c}"] in (0, 1)]
     return [c for c in spec.candidates if c in integrated.columns] + flags
 
 

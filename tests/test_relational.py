@@ -116,3 +116,21 @@ def test_compare_keys(spark):
     b = spark.createDataFrame([("2",), ("3",)], "k string")
     r = R.compare_keys(a, b, "k").first()
     assert (r["n_ambos"], r["solo_a"], r["solo_b"]) == (1, 1, 1)
+
+
+def test_dense_id_of_many_rows_has_no_gaps(spark):
+    """More rows than the range partitioner samples, in one partition, with a further column."""
+    n = 20000
+    df = spark.range(n).selectExpr("lpad(cast(pmod(id * 7919, 20000) as string), 8, '0') as k", "id as other").coalesce(1)
+    out = R.dense_id(df, "k", partitions=4).orderBy("k").collect()
+    assert [r["ID"] for r in out] == list(range(1, n + 1))
+
+
+def test_quantiles_and_ranks_without_exchange_reuse(spark):
+    df = spark.range(60000).selectExpr("cast(pmod(id * 7919, 60000) as double) as v").coalesce(1)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert R.quantiles(df, [], "v", {"m": 0.5}, "type7", partitions=4).first()["m"] == 29999.5
+        assert R.average_rank(df, [], "v").filter("rank != v + 1").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

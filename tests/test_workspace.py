@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from fiscalflow.plans.context import Workspace
 
 
@@ -21,3 +23,12 @@ def test_stage_resumes_and_keeps_unfinished_attempts(spark, tmp_path):
     again = Workspace(spark, "/nonexistent-source", stage_dir=stage_dir).stage("t", must_not_build)
     assert sorted(r["v"] for r in again.collect()) == [0, 1, 2, 3, 4]
     assert os.path.isdir(os.path.join(stage_dir, "t", "attempt-stale"))
+
+
+def test_a_rejected_stage_is_never_served(spark, tmp_path):
+    def reject(df):
+        raise ValueError("rejected")
+
+    for _ in range(2):
+        with pytest.raises(ValueError):
+            Workspace(spark, "/nonexistent-source", stage_dir=str(tmp_path)).stage("t", lambda: spark.range(5).toDF("v"), check=reject)
