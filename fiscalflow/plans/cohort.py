@@ -7,6 +7,7 @@ issues electronic invoices. Every profile job starts from it.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,10 @@ class CohortRules:
     invoice_year: int = 2024
     invoice_doc_types: tuple = (1, 4, 5)
 
+    def stage(self, name: str) -> str:
+        """Name of a stage table that depends on these rules; other rules get a table of their own."""
+        return name if self == CohortRules() else f"{name}-{hashlib.sha1(repr(self).encode()).hexdigest()[:10]}"
+
 
 # ---------------------------------------------------------------- operators
 
@@ -156,13 +161,13 @@ def real_obligations_stage(ws: Workspace) -> DataFrame:
 
 def funnel_table_stage(ws: Workspace, rules: CohortRules = CohortRules()) -> DataFrame:
     return ws.stage(
-        "cohort_funnel_table",
+        rules.stage("cohort_funnel_table"),
         lambda: taxpayer_funnel_table(typed.vat_returns(ws), real_obligations_stage(ws), typed.registry(ws), ws.raw("invoices"), rules),
     )
 
 
 def cohort_stage(ws: Workspace, rules: CohortRules = CohortRules()) -> DataFrame:
-    return ws.stage("cohort", lambda: cohort_from_funnel(funnel_table_stage(ws, rules), keys_stage(ws), rules))
+    return ws.stage(rules.stage("cohort"), lambda: cohort_from_funnel(funnel_table_stage(ws, rules), keys_stage(ws), rules))
 
 
 def cohort_with_area(ws: Workspace) -> DataFrame:
@@ -205,11 +210,11 @@ def real_obligations(spark: SparkSession, root: str) -> DataFrame:
     return real_obligations_stage(Workspace.of(spark, root))
 
 
-def select_cohort(spark: SparkSession, root: str) -> DataFrame:
+def select_cohort(spark: SparkSession, root: str, min_filings: int = 12) -> DataFrame:
     """The study cohort (ID0, ID); the funnel of each filter is stored beside it."""
-    ws = Workspace.of(spark, root)
-    ws.stage("cohort_funnel", lambda: funnel_counts(funnel_table_stage(ws), CohortRules()))
-    return cohort_stage(ws)
+    ws, rules = Workspace.of(spark, root), CohortRules(min_filings=min_filings)
+    ws.stage(rules.stage("cohort_funnel"), lambda: funnel_counts(funnel_table_stage(ws, rules), rules))
+    return cohort_stage(ws, rules)
 
 
 def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fiscalflow.functions.expr import missing_or_above, safe_ratio
+from fiscalflow.functions.expr import band, missing_or_above, safe_ratio
 from fiscalflow.operators.relational import quantiles, restrict_to
 from fiscalflow.plans.cohort import FILED, NOT_FILED, cohort_stage, real_obligations_stage
 from fiscalflow.plans.context import Workspace
@@ -74,6 +74,22 @@ def compliance_stage(ws: Workspace) -> DataFrame:
     return ws.stage("compliance_profile", build)
 
 
+def rate_bands(profile: DataFrame) -> DataFrame:
+    """Members in each band of the omission and the lateness rate, with their percent; a null rate has a null band."""
+    bands = F.array(
+        F.struct(F.lit("omision").alias("indicador"), band("tasa_omision", [0.10, 0.30, 0.50]).alias("tramo")),
+        F.struct(F.lit("tardanza").alias("indicador"), band("tasa_tardio", [0.25, 0.50, 0.75]).alias("tramo")),
+    )
+    counts = profile.select(F.inline(bands)).groupBy("indicador", "tramo").agg(F.count("*").alias("n"))
+    size = profile.agg(F.count("*").alias("_all"))
+    return counts.crossJoin(F.broadcast(size)).select("indicador", "tramo", "n", (F.col("n") * 100.0 / F.col("_all")).alias("pct"))
+
+
+def compliance_bands(spark: SparkSession, root: str) -> DataFrame:
+    """How many cohort members fall into each band of non-filing and of late filing."""
+    return rate_bands(compliance_stage(Workspace.of(spark, root)))
+
+
 def compliance_profile(spark: SparkSession, root: str) -> DataFrame:
     """Omission and lateness of each cohort member, overall and recent."""
     return compliance_stage(Workspace.of(spark, root))

@@ -32,13 +32,25 @@ CHECKED = "_CHECKED"
 _WORKSPACES: dict = {}
 
 
+def source_version(spark: SparkSession, root: str) -> str:
+    """Sizes, file counts and change times of the raw tables; new data under the same path changes it."""
+    found = []
+    for name in RAW_TABLES:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(path):
+            held = files.getContentSummary(path)
+            found.append(f"{name} {held.getLength()} {held.getFileCount()} {files.getFileStatus(path).getModificationTime()}")
+    return "; ".join(found)
+
+
 class Workspace:
     """Sources of one run plus its stage tables."""
 
     def __init__(self, spark: SparkSession, root: str, stage_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        tag = hashlib.sha1(os.path.abspath(self.root).encode()).hexdigest()[:10]
+        tag = hashlib.sha1(f"{self.root} {source_version(spark, self.root)}".encode()).hexdigest()[:10]
         if stage_dir is None:
             fixed = spark.conf.get(STAGE_DIR_CONF, None)
             if fixed:
@@ -54,7 +66,7 @@ class Workspace:
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> Workspace:
         """The workspace of this session and folder, shared by all jobs of the session."""
-        key = (spark.sparkContext.applicationId, spark.conf.get(STAGE_DIR_CONF, ""), os.path.abspath(root))
+        key = (spark.sparkContext.applicationId, spark.conf.get(STAGE_DIR_CONF, ""), root.rstrip("/"), source_version(spark, root))
         ws = _WORKSPACES.get(key)
         if ws is None:
             ws = cls(spark, root)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import flag, log1p_pos, negative_part, positive_part, safe_ratio
 from fiscalflow.operators.quality import describe_shape
-from fiscalflow.operators.relational import stack, winsorize
+from fiscalflow.operators.relational import quantiles, stack, winsorize
 from fiscalflow.plans import typed
 from fiscalflow.plans.cohort import COHORT_SQL, cohort_stage, keys_stage
 from fiscalflow.plans.context import Workspace
 from fiscalflow.plans.registry import attributes_stage
+from fiscalflow.session import stored
 
 HARMONIZED = (
     "activo_corriente", "activo", "pasivo_corriente", "pasivo", "patrimonio", "ingresos", "costos", "utilidad",
@@ -101,8 +102,8 @@ def winsorize_by_year(df: DataFrame, cols, low: float | None, high: float, by: s
     return winsorize(df, cols, [by], low, high, method="type2")
 
 
-def income_ratios_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRules = IncomeRules()) -> DataFrame:
-    """Per-return cleaning, caps, flags and ratios.
+def uncapped_ratios_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRules = IncomeRules()) -> DataFrame:
+    """Per-return cleaning, capped amounts, flags and ratios as they come out.
 
     ``bookkeeping`` holds (ID, obligado) with obligado 1 for taxpayers that
     keep books; only they get the balance-sheet ratios.
@@ -115,7 +116,7 @@ def income_ratios_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRu
     df = winsorize_by_year(df, CAPPED_AMOUNTS, None, rules.amount_cap)
     books = F.col("obligado") == 1
     mx = F.greatest("impuesto", "retenido")
-    df = df.select(
+    return df.select(
         "*",
         flag(F.col("patrimonio") < 0).alias("flag_patrimonio_negativo"),
         flag(F.col("saldo_pagar") > 0).alias("flag_saldo_pagar_anio"),
@@ -131,7 +132,28 @@ def income_ratios_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRu
         safe_ratio("activo_corriente", "pasivo_corriente", books).alias("liquidez_corriente"),
         safe_ratio("ingresos", "activo", books).alias("rotacion_activos"),
     )
-    return winsorize_by_year(df, CAPPED_RATIOS, rules.ratio_low, rules.ratio_high)
+
+
+def income_ratios_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRules = IncomeRules()) -> DataFrame:
+    """Cleaned returns with flags, capped amounts and capped ratios."""
+    return winsorize_by_year(uncapped_ratios_of(returns, bookkeeping, rules), CAPPED_RATIOS, rules.ratio_low, rules.ratio_high)
+
+
+def audit_cases_of(returns: DataFrame, bookkeeping: DataFrame, rules: IncomeRules = IncomeRules()) -> DataFrame:
+    """Returns with absurd costs or a ratio outside its year's usual range, one row per return and reason.
+
+    The amounts shown are those of the return as filed.
+    """
+    shown = ("ingresos", "costos", "perdida", "perdida_tributaria")
+    filed = returns.withColumn("_filed", F.struct(*shown))
+    case = ("ID", "anio_fiscal", "forma")
+    costs = filed.filter(F.col("costos") > rules.cost_outlier).select(*case, F.lit("costos").alias("motivo"), F.col("costos").alias("valor"), "_filed")
+    ratios = F.array(*[F.struct(F.lit(c).alias("motivo"), F.col(c).cast("double").alias("valor")) for c in CAPPED_RATIOS])
+    long = stored(uncapped_ratios_of(filed, bookkeeping, rules).select(*case, "_filed", F.inline(ratios)).filter("valor is not null"), "income-ratios")
+    limits = quantiles(long, ["anio_fiscal", "motivo"], "valor", {"_low": rules.ratio_low, "_high": rules.ratio_high}, method="type2").drop("n")
+    # Limits are one row per year and ratio.
+    odd = long.join(limits, ["anio_fiscal", "motivo"]).filter("valor < _low or valor > _high")
+    return costs.unionByName(odd.select(*costs.columns)).select(*case, "motivo", "valor", "_filed.*")
 
 
 def income_profile_of(ratios: DataFrame) -> DataFrame:
@@ -189,12 +211,13 @@ def harmonized_stage(ws: Workspace) -> DataFrame:
     return ws.stage("income_harmonized", build)
 
 
-def ratios_stage(ws: Workspace) -> DataFrame:
-    def build():
-        books = attributes_stage(ws).select("ID", F.col("flag_obligado_contab").alias("obligado"))
-        return income_ratios_of(harmonized_stage(ws), books)
+def bookkeeping_of(ws: Workspace) -> DataFrame:
+    """(ID, obligado): whether each member has to keep books."""
+    return attributes_stage(ws).select("ID", F.col("flag_obligado_contab").alias("obligado"))
+
 
-    return ws.stage("income_ratios", build)
+def ratios_stage(ws: Workspace) -> DataFrame:
+    return ws.stage("income_ratios", lambda: income_ratios_of(harmonized_stage(ws), bookkeeping_of(ws)))
 
 
 def profile_stage(ws: Workspace) -> DataFrame:
@@ -206,6 +229,12 @@ def all_income_returns(ws: Workspace) -> DataFrame:
     return harmonize(typed.income_personal(ws), typed.income_corporate(ws))
 
 
+def income_audit_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Income returns set aside for review, with the reason."""
+    ws = Workspace.of(spark, root)
+    return ws.stage("income_audit_cases", lambda: audit_cases_of(harmonized_stage(ws), bookkeeping_of(ws)))
+
+
 def harmonize_income_returns(spark: SparkSession, root: str) -> DataFrame:
     """Income returns of cohort members on one schema, each form kept for its taxpayer type."""
     return harmonized_stage(Workspace.of(spark, root))

@@ -67,15 +67,33 @@ def apply_source_defaults(df: DataFrame) -> DataFrame:
     return df.withColumns(fills)
 
 
-def missing_by_source(integrated: DataFrame) -> DataFrame:
-    """Members missing from each source: one row per source with count and percent of the cohort."""
-    flags = [f for f, _ in SOURCES]
-    agg = integrated.agg(F.count("*").alias("_n"), *[F.count_if(F.col(f) == 0).alias(f) for f in flags])
-    stacked = agg.select(
-        "_n",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("fuente"), F.col(f).cast("bigint").alias("n_ausentes")) for f in flags])).alias("s"),
-    )
-    return stacked.select("s.fuente", "s.n_ausentes", (F.col("s.n_ausentes") * 100.0 / F.col("_n")).alias("pct_ausentes"))
+def missing_from(cohort: DataFrame, known: dict[str, DataFrame]) -> DataFrame:
+    """Cohort members without a row in each table of ``known``: one row per table with count and percent."""
+    members = cohort.select("ID")
+    seen = None
+    for name, rows in known.items():
+        part = rows.select("ID", F.lit(name).alias("fuente")).distinct()
+        seen = part if seen is None else seen.unionByName(part)
+    counts = seen.join(members, "ID", "left_semi").groupBy("fuente").agg(F.count("*").alias("_seen"))
+    size = members.agg(F.count("*").alias("_all"))
+    names = cohort.sparkSession.createDataFrame([(name,) for name in known], "fuente string")
+    out = names.join(counts, "fuente", "left").crossJoin(F.broadcast(size)).withColumn("n", F.col("_all") - F.coalesce("_seen", F.lit(0)))
+    return out.select("fuente", "n", F.try_divide(F.col("n") * 100.0, F.col("_all")).alias("pct"))
+
+
+def missing_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort members that each source knows nothing about; a profile of mere defaults counts as nothing."""
+    ws = Workspace.of(spark, root)
+    roles = withholding.profile_full_stage(ws)
+    return missing_from(cohort_stage(ws), {
+        "registro": registry.registry_full_stage(ws),
+        "iva": vat.windowed_stage(ws).filter("dentro_ventana = 1"),
+        "renta": income.harmonized_stage(ws),
+        "fe": invoicing.profile_full_stage(ws),
+        "pagos": payments.staged_stage(ws),
+        "cumplimiento": compliance.compliance_stage(ws),
+        "retenciones": roles.filter("es_agente = 1 or es_retenido = 1"),
+    })
 
 
 def integrated_stage(ws: Workspace) -> DataFrame:

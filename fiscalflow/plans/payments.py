@@ -56,6 +56,7 @@ def stage_payments_of(payments: DataFrame, catalogue: DataFrame, cohort: DataFra
 
     g = df.groupBy(*STAGE_KEY).agg(
         F.sum(amt).alias("total"),
+        F.sum(amt.cast("decimal(28,6)")).alias("_exact"),
         s(cash).alias("efectivo"),
         s(offset).alias("compensa"),
         s(nc).alias("nc"),
@@ -65,7 +66,8 @@ def stage_payments_of(payments: DataFrame, catalogue: DataFrame, cohort: DataFra
         s(offset & ~imp).alias("compensa_local"),
         s(nc & ~imp).alias("nc_local"),
     )
-    g = g.filter(F.col("total") != 0)
+    # Amounts that cancel leave exactly 0 as decimals, whatever the order of the sum.
+    g = g.filter(F.col("_exact") != 0).drop("_exact")
     obl = real_obl.join(cohort.select(F.col("ID0").alias("numero_ruc"), "ID"), "numero_ruc").select("ID", "anio_fiscal", "mes_desde", "mes_hasta")
     return keep_obligated(g, obl, ["ID", "anio_fiscal", "mes_desde", "mes_hasta"])
 
@@ -86,7 +88,11 @@ def payment_lag(staged: DataFrame) -> DataFrame:
 
 
 def payment_profile_of(staged: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Per cohort member: method totals and shares, lags, late periods, monthly CV and HHI."""
+    """Per cohort member: method totals and shares, lags, late periods, monthly CV and HHI.
+
+    A period is its year and last month, so a June paid both as a month and as
+    a half-year counts once.
+    """
     d = payment_lag(staged)
     pos = (F.col("local") > 0) & F.col("rezago_meses").isNotNull()
     d = d.withColumn("_w", F.when(pos, F.col("local")))
@@ -98,10 +104,10 @@ def payment_profile_of(staged: DataFrame, cohort: DataFrame) -> DataFrame:
         F.sum("importacion").alias("reca_importaciones_f05"),
         F.max("rezago_meses").alias("rezago_max_f05"),
         weighted_mean("rezago_meses", "_w").alias("rezago_medio_f05"),
-        F.count_distinct(F.when(F.col("local") > 0, F.struct("anio_fiscal", "mes_desde", "mes_hasta"))).alias("n_periodos_pagados_f05"),
+        F.count_distinct(F.when(F.col("local") > 0, F.struct("anio_fiscal", "mes_hasta"))).alias("n_periodos_pagados_f05"),
         F.count_distinct(F.when(F.col("local") > 0, F.col("anio_fiscal"))).alias("n_anios_pagados_f05"),
     )
-    periods = d.filter(pos).groupBy("ID", "anio_fiscal", "mes_desde", "mes_hasta").agg(
+    periods = d.filter(pos).groupBy("ID", "anio_fiscal", "mes_hasta").agg(
         F.max(flag(F.col("rezago_meses") > 1)).alias("_late"), F.sum("local").alias("_amt")
     )
     late = periods.groupBy("ID").agg(
@@ -210,7 +216,7 @@ obl AS (
     FROM p
 ), g AS (
     SELECT ID, impuesto_pk, anio_fiscal, mes_desde, mes_hasta, anio_recauda, mes_recauda,
-           sum(amt) AS total,
+           sum(amt) AS total, sum(CAST(amt AS DECIMAL(28, 6))) AS exact,
            sum(CASE WHEN NOT is_nc AND NOT marked THEN amt ELSE 0 END) AS efectivo,
            sum(CASE WHEN NOT is_nc AND marked THEN amt ELSE 0 END) AS compensa,
            sum(CASE WHEN is_nc THEN amt ELSE 0 END) AS nc,
@@ -221,7 +227,7 @@ obl AS (
 SELECT g.ID, g.impuesto_pk, g.anio_fiscal, g.mes_desde, g.mes_hasta, g.anio_recauda, g.mes_recauda,
        g.total, g.efectivo, g.compensa, g.nc, g.importacion, g.local
 FROM g
-WHERE g.total <> 0
+WHERE g.exact <> 0
   AND EXISTS (SELECT 1 FROM real r WHERE r.ID = g.ID AND r.anio_fiscal = g.anio_fiscal
               AND r.mes_desde = g.mes_desde AND r.mes_hasta = g.mes_hasta)
 """

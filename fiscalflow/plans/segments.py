@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import ml
-from fiscalflow.operators.distance import silhouette_per_row
+from fiscalflow.operators.distance import silhouette_per_row, silhouettes_per_row
 from fiscalflow.operators.relational import percentile_rank, quantile_tiers, quantiles, sample_stratified
 from fiscalflow.plans.context import Workspace
 from fiscalflow.plans.features import DEFAULT_SPEC, FeatureSpec
 from fiscalflow.plans.integrated import integrated_stage
+from fiscalflow.session import stored
 
 K = 3
 STARTS = 20
@@ -102,6 +103,18 @@ def model_stage(ws: Workspace) -> DataFrame:
     return ws.stage("kmeans_model", build)
 
 
+def model_rows(model: DataFrame, cols: list[str]) -> DataFrame:
+    """The stored model with one row per cluster and feature; ``cols`` names the centroid's coordinates."""
+    named = F.arrays_zip(F.array(*[F.lit(c) for c in cols]).alias("feature"), F.col("centroide"))
+    return model.select("cluster", F.inline(named).alias("feature", "centroide"), "n", "inercia", "iteraciones", F.col("semilla").cast("bigint").alias("semilla"))
+
+
+def kmeans_model(spark: SparkSession, root: str) -> DataFrame:
+    """The fitted K-means model: centroid coordinates and size of each cluster, and the kept start."""
+    ws = Workspace.of(spark, root)
+    return model_rows(model_stage(ws), [c for c in matrix_stage(ws).columns if c != "ID"])
+
+
 def labels_stage(ws: Workspace) -> DataFrame:
     def build():
         matrix = matrix_stage(ws)
@@ -135,6 +148,8 @@ def score_atypicality(labels: DataFrame, silhouettes: DataFrame, weights=SCORE_W
     mm_d = (F.col("dist_centroide") - F.col("_dmin")) / (F.col("_dmax") - F.col("_dmin") + EPS)
     mm_s = (F.col("silueta_individual") - F.col("_smin")) / (F.col("_smax") - F.col("_smin") + EPS)
     df = df.withColumn("score_atipicidad", F.lit(weights[0]) * mm_d + F.lit(weights[1]) * (1 - mm_s)).drop("_dmin", "_dmax", "_smin", "_smax")
+    # Ranks are joined back on the score, so it is computed once and stored.
+    df = stored(df, "atypicality-scores")
     df = percentile_rank(df, "cluster", "score_atipicidad", out="percentil_intracluster")
     df = quantile_tiers(df, "cluster", "score_atipicidad", TIER_CUTS, out="nivel_prioridad", method="type7")
     return df.select("ID", "cluster", "dist_centroide", "silueta_individual", "score_atipicidad", "percentil_intracluster", "nivel_prioridad")
@@ -311,10 +326,13 @@ def stratified_sample(spark: SparkSession, root: str, n: int = 15000, seed: int
 # ---------------------------------------------------------------- validity
 
 
-def validity_of(matrix: DataFrame, labels: DataFrame, cols: list[str]) -> DataFrame:
-    """Silhouette over all rows, Davies-Bouldin and Calinski-Harabasz of one labeling."""
-    df = matrix.join(labels.select("ID", "cluster"), "ID")
-    sil = silhouette_per_row(df, "ID", cols, "cluster").agg(F.avg("silhouette")).first()[0]
+def validity_of(matrix: DataFrame, scores: DataFrame, cols: list[str]) -> DataFrame:
+    """Mean silhouette, Davies-Bouldin and Calinski-Harabasz of one labeling.
+
+    ``scores`` holds each row's cluster and its silhouette (``silueta_individual``).
+    """
+    df = matrix.join(scores.select("ID", "cluster"), "ID")
+    sil = scores.agg(F.avg("silueta_individual")).first()[0]
     k = df.select("cluster").distinct().count()
     n = df.count()
     db = ml.davies_bouldin(df, cols, "cluster")
@@ -329,7 +347,7 @@ def cluster_validity(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.of(spark, root)
     matrix = matrix_stage(ws)
     cols = [c for c in matrix.columns if c != "ID"]
-    return validity_of(matrix, labels_stage(ws), cols)
+    return validity_of(matrix, scores_stage(ws), cols)
 
 
 def sweep_k(spark: SparkSession, root: str, ks=range(2, 11), starts: int = 10, max_iter: int = 300) -> DataFrame:
@@ -337,11 +355,12 @@ def sweep_k(spark: SparkSession, root: str, ks=range(2, 11), starts: int = 10, m
     ws = Workspace.of(spark, root)
     matrix = matrix_stage(ws)
     cols = [c for c in matrix.columns if c != "ID"]
-    rows = []
-    for k in ks:
-        fit = fit_segments(matrix, cols, k=k, starts=starts, max_iter=max_iter)
-        db, ch = ml.indices_from_fit(fit)
-        labels = ml.assign_nearest(matrix, cols, fit.centroids).select("ID", "cluster")
-        sil = silhouette_per_row(matrix.join(labels, "ID"), "ID", cols, "cluster").agg(F.avg("silhouette")).first()[0]
-        rows.append((int(k), float(fit.inertia), db, ch, None if sil is None else float(sil)))
+    fits = [fit_segments(matrix, cols, k=k, starts=starts, max_iter=max_iter) for k in ks]
+    labeled = matrix
+    for fit in fits:
+        labels = ml.assign_nearest(matrix, cols, fit.centroids)
+        labeled = labeled.join(labels.select("ID", F.col("cluster").alias(f"k{fit.k}")), "ID")
+    means = silhouettes_per_row(stored(labeled, "sweep-labels"), "ID", cols, [f"k{fit.k}" for fit in fits]).groupBy("run").agg(F.avg("silhouette"))
+    silhouettes = dict(means.collect())  # one row per K
+    rows = [(int(fit.k), float(fit.inertia), *ml.indices_from_fit(fit), silhouettes.get(run)) for run, fit in enumerate(fits)]
     return spark.createDataFrame(rows, "k int, inertia double, davies_bouldin double, calinski_harabasz double, silhouette double")

@@ -331,6 +331,24 @@ def finalize_vat_profile(spark: SparkSession, root: str) -> DataFrame:
     return active_profile_stage(Workspace.of(spark, root))
 
 
+def inactive_members_of(windowed: DataFrame) -> DataFrame:
+    """Return counts and period span of taxpayers none of whose returns lies inside an activity window."""
+    return windowed.groupBy("ID").agg(
+        F.count("*").alias("n_declaraciones"),
+        F.count_if(F.col("declaracion_cero") == "S").alias("n_decl_cero"),
+        F.count_if(F.col("sustitutiva_original") == "S").alias("n_decl_sustitutiva"),
+        F.min("periodo_yyyymm").alias("periodo_primer_decl"),
+        F.max("periodo_yyyymm").alias("periodo_ultimo_decl"),
+        F.max("dentro_ventana").alias("_active"),
+    ).filter("_active = 0").drop("_active")
+
+
+def vat_inactive_members(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort members that filed VAT returns but never showed any sales or purchases."""
+    ws = Workspace.of(spark, root)
+    return ws.stage("vat_inactive_members", lambda: inactive_members_of(windowed_stage(ws)))
+
+
 def vat_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Control totals of the annual panel against the in-window returns, per measure."""
     ws = Workspace.of(spark, root)
