@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -54,35 +55,50 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], id_col
     return scored.select("id", "version", tokens, every.alias("shares"))
 
 
-def fitted_rate(weights: DataFrame, targets: list[float], tolerance: float = 0.002, steps: int = 30) -> Column:
-    """The rate of a row with array ``shares``, as an expression of the fitted gradients.
+def fitted_rate(weights: DataFrame, targets: list[float], stay: float = 0.0002, tolerance: float = 0.0002, steps: int = 30) -> Column:
+    """The rate of a row with array ``shares``, as an expression of one fitted number per domain.
 
-    ``weights`` has ``n_tokens`` and ``shares``. Each step reads it once and
-    returns one number per domain to the driver; it ends when every domain is
-    within ``tolerance`` of its share of all tokens. A step divides a domain's
-    error by its size, which makes the unit step safe, and carries on some of
-    the last move (Nesterov), which makes it fast.
+    ``weights`` has ``n_tokens`` and ``shares``. Least squares weighs the
+    misses of the targets (as shares of all tokens) against leaving the rate
+    of 1, which counts ``stay`` times as much. So a domain that hardly any
+    document has cannot drive a rate above 1 + target / stay.
+
+    A rate is 1 less the gradients of all steps so far, projected to 0 where
+    that is negative; a row therefore needs one number per domain however
+    many steps there were. Each step reads the table once and returns a few
+    sums per pair of domains. They scale the gradient by how much the domains
+    overlap in documents still read; a step that went too far is halved.
     """
-    total, *sizes = weights.agg(F.sum("n_tokens"), *[F.sum(F.col("n_tokens") * F.col("shares")[k]) for k in range(len(targets))]).first()
-    history: list[list[float]] = []  # per step: the carry, then a gradient per domain
-
-    def state() -> Column:
-        # The steps are one literal array, so every pass runs the same compiled code.
-        taken = F.lit(history) if history else F.array().cast("array<array<double>>")
-        move = lambda g: F.aggregate(F.zip_with("shares", F.slice(g, 2, len(targets)), lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
-        pair = lambda rate, ahead: F.struct(rate.alias("rate"), ahead.alias("ahead"))
-        rate = lambda s, g: F.greatest(F.lit(0.0), s["ahead"] - move(g))
-        return F.aggregate(taken, pair(F.lit(1.0), F.lit(1.0)), lambda s, g: pair(rate(s, g), rate(s, g) + g[0] * (rate(s, g) - s["rate"])))
-
-    for step in range(steps if total else 0):
-        now = weights.withColumn("state", state())
-        tokens = lambda rate, k: F.sum(F.col("n_tokens") * F.col("shares")[k] * F.col(rate))
-        sums = now.agg(*[tokens(r, k) for r in ("state.rate", "state.ahead") for k in range(len(targets))]).first()
-        have, ahead = sums[: len(targets)], sums[len(targets) :]
-        if all(abs(h - t * total) <= tolerance * total for h, t, s in zip(have, targets, sizes) if s):
+    domains = range(len(targets))
+    share = lambda k: F.col("shares")[k]
+    total = weights.agg(F.sum("n_tokens")).first()[0]
+    goal, weight = np.array(targets) * (total or 0), stay * (total or 0)
+
+    def rate(moved: np.ndarray) -> Column:
+        return F.greatest(F.lit(0.0), sum((share(k) * float(-m) for k, m in enumerate(moved)), F.lit(1.0)))
+
+    moved = base = move = np.zeros(len(targets))
+    lowest = np.inf
+    for _ in range(steps if total else 0):
+        now = weights.withColumn("rate", rate(moved))
+        tokens, still = F.col("n_tokens") * F.col("rate"), F.when(F.col("rate") > 0, F.col("n_tokens")).otherwise(0)
+        sums = now.agg(
+            F.sum(tokens * F.col("rate")),
+            *[F.sum(tokens * share(k)) for k in domains],
+            *[F.sum(still * share(j) * share(k)) for j in domains for k in domains],
+        ).first()
+        have, overlap = np.array(sums[1 : 1 + len(targets)]), np.reshape(sums[1 + len(targets) :], (len(targets), -1))
+        gradient = have - goal - weight * moved
+        if np.all(np.abs(gradient) <= tolerance * total):
             break
-        history.append([step / (step + 3), *[float((h - t * total) / s) if s else 0.0 for h, t, s in zip(ahead, targets, sizes)]])
-    return state()["rate"]
+        value = sums[0] / 2 + moved @ goal + weight * (moved @ moved) / 2
+        if value > lowest:
+            move = move / 2
+        else:
+            base, lowest = moved, value
+            move = np.linalg.solve(overlap + weight * np.eye(len(targets)), gradient)
+        moved = base + move
+    return rate(moved)
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -91,7 +107,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
     ``labels`` has an ID and a ``domain``. A rate of 2 means reading the
     document twice per epoch, 0 leaving it out. Empty and null texts have no
     tokens; their rate follows their shares. A domain without any expected
-    tokens cannot reach its target and is left aside.
+    tokens cannot reach its target; the others still come close to theirs.
     """
     domains = sorted(targets)
     shares = stored(domain_shares(docs, labels, domains, id_col, text_col), "mixing-shares")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from fiscalflow.llm.mixing import mix_documents, with_rates
+import pytest
+from pyspark.sql import functions as F
+
+from fiscalflow.llm.mixing import fitted_rate, mix_documents, with_rates
 
 
 def test_expected_tokens_match_the_targets(spark):
@@ -27,3 +30,18 @@ def test_rates_join_back_onto_whole_rows(spark, docs, rows):
     out = with_rates(docs, labels, {"a": 0.5, "b": 0.5})
     assert out.columns == [*docs.columns, "rate"]
     assert out.count() == len(rows) and out.filter("rate is null").count() == 0
+
+
+def test_overlapping_domains_reach_targets_that_need_rates_of_zero(spark):
+    made = [(1 + i % 50, [p, 0.2 * (1 - p), 0.8 * (1 - p)]) for i in range(600) for p in [(i * 37 % 101) / 100]]
+    weights = spark.createDataFrame(made, "n_tokens bigint, shares array<double>")
+    out = weights.withColumn("rate", fitted_rate(weights, [0.8, 0.04, 0.16]))
+    assert out.filter("rate = 0").count() > 0
+    *have, total = out.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * F.col("shares")[k]) for k in range(3)], F.sum("n_tokens")).first()
+    assert [h / total for h in have] == pytest.approx([0.8, 0.04, 0.16], abs=0.003)
+
+
+def test_a_domain_that_no_document_has_leaves_the_rates_bounded(spark):
+    weights = spark.createDataFrame([(10, [1.0, 0.0]), (30, [1.0, 0.0])], "n_tokens bigint, shares array<double>")
+    rates = [r[0] for r in weights.select(fitted_rate(weights, [0.9, 0.1])).collect()]
+    assert rates == pytest.approx([0.9, 0.9], abs=0.01)
