@@ -34,8 +34,10 @@ def invoice_edges_of(invoices: DataFrame, registry: DataFrame) -> DataFrame:
     )
     reg = registry.select("numero_ruc").distinct()
     edges = edges.join(reg.withColumnRenamed("numero_ruc", "ruc_vendedor"), "ruc_vendedor", "left_semi")
-    buyer_reg = reg.select(F.col("numero_ruc").alias("ruc"), F.lit(1).alias("_reg"))
-    out = edges.join(buyer_reg, "ruc", "left")
+    # The final consumer and missing buyers are in no registry; a key per seller keeps their rows out of one task.
+    unknown = F.col("ruc").isNull() | (F.col("ruc") == FINAL_CONSUMER)
+    edges = edges.withColumn("_buyer", F.when(unknown, F.concat(F.lit("seller "), "ruc_vendedor")).otherwise(F.col("ruc")))
+    out = edges.join(reg.select(F.col("numero_ruc").alias("_buyer"), F.lit(1).alias("_reg")), "_buyer", "left")
     tipo = F.when(F.col("ruc") == FINAL_CONSUMER, "CF").when(F.col("_reg").isNotNull(), "REG").otherwise("NOREG")
     return out.select("ruc_vendedor", "ruc", F.col("es_nc").cast("int"), tipo.alias("tipo_cliente"), *AMOUNTS, "numero_comprobantes")
 
