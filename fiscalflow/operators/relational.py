@@ -14,6 +14,7 @@ DataFrames. Two rules hold throughout:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,11 +178,14 @@ def stats_with_total(df: DataFrame, by: str, aggs: Sequence[Column]) -> DataFram
 def _rank_parts(p: float, method: str, n: Column):
     """Lower/upper 1-based ranks and the weight of the upper one for quantile p."""
     if method == "type2":
-        pk = int(round(p * 10000))
-        prod = n * F.lit(pk)
-        whole = (prod % 10000) == 0
-        lo = F.when(whole, prod / 10000).otherwise(F.floor((prod + 9999) / 10000)).cast("bigint")
-        hi = F.when(whole, prod / 10000 + 1).otherwise(lo).cast("bigint")
+        share = Fraction(str(p))
+        if share.denominator > 1_000_000:
+            raise ValueError(f"{p} has more than six decimals, so whether n p is whole cannot be decided exactly")
+        prod = n * F.lit(share.numerator)
+        rest = prod % share.denominator
+        whole = rest == 0
+        lo = ((prod - rest) / share.denominator + F.when(whole, 0).otherwise(1)).cast("bigint")
+        hi = F.when(whole, lo + 1).otherwise(lo)
         weight = F.when(whole, F.lit(0.5)).otherwise(F.lit(0.0))
     elif method == "type7":
         h = (n - 1) * F.lit(p) + 1
@@ -202,9 +206,11 @@ def quantiles(
     ps: Mapping[str, float],
     method: str = "type2",
     partitions: int | None = None,
+    count: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of ``value`` per group of ``keys`` (nulls skipped), plus ``n``.
 
+    ``count`` names a column that says how often a row's value occurs.
     ``method`` is ``type2`` (P = n p: mean of x(P) and x(P+1) when P is whole,
     else x(ceil P)) or ``type7`` (linear interpolation between order
     statistics). Whether n p is whole is decided in integer arithmetic.
@@ -220,7 +226,7 @@ def quantiles(
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg((F.sum(count) if count else F.count("*")).alias("_c"))
     # Stored, so that every use below sees the same split points.
     vc = stored(vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id()), "value-counts")
     slice_tot = vc.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import relational as R
@@ -50,6 +51,14 @@ def test_type2_example(spark):
     assert (r["p25"], r["p90"]) == (3.0, 9.5)
 
 
+def test_quantiles_of_counted_values_and_fine_probabilities(spark):
+    counted = spark.createDataFrame([(1.0, 3), (2.0, 1), (5.0, 996), (None, 7)], "x double, times int")
+    r = R.quantiles(counted, [], "x", {"low": 0.003, "next": 0.00301, "mid": 0.5}, method="type2", count="times").first()
+    assert (r["n"], r["low"], r["next"], r["mid"]) == (1000, 1.5, 2.0, 5.0)
+    with pytest.raises(ValueError):
+        R.quantiles(counted, [], "x", {"third": 1 / 3}, method="type2")
+
+
 def test_percentile_rank_average_ties(spark):
     df = spark.createDataFrame([(1, "k", 1.0), (2, "k", 2.0), (3, "k", 2.0), (4, "k", 3.0)], "id int, g string, x double")
     got = {r["id"]: r["p"] for r in R.percentile_rank(df, "g", "x", out="p").collect()}
