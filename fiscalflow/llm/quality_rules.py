@@ -2,13 +2,15 @@
 
 Every document gets a few signals (symbols per word, capitals, repetition). A
 fixed base rule rejects documents that are too short or too repetitive. Each
-further rule rejects above a cutoff, and the cutoff is the strictest one for
-which labelled good documents prove, by an exact binomial test per stratum,
-that it rejects at most a stated share of good documents.
+further rule rejects above a cutoff. The cutoffs are made stricter one by one for
+as long as labelled good documents prove, by an exact binomial test per
+stratum, that all rules together reject at most a stated share of good documents.
 """
 
 from __future__ import annotations
 
+from math import prod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -20,6 +22,7 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 
 # Cutoffs of each signal from lenient to strict; a document above the chosen one is rejected.
+# They are tested in this order, so the signal that finds most junk comes first.
 CUTOFFS = {
     "symbol_rate": (1.0, 0.7, 0.5, 0.35, 0.25, 0.15, 0.1),
     "capital_rate": (0.9, 0.7, 0.5, 0.4, 0.3, 0.2, 0.15),
@@ -90,35 +93,47 @@ def binomial_tail(n: Column, k: Column, risk: float) -> Column:
     return F.when(k >= n * risk, F.lit(1.0)).when(k == 0, F.exp(start)).otherwise(total)
 
 
-def certified_cutoffs(signals: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", risk: float = 0.02, confidence: float = 0.95) -> DataFrame:
+def certified_cutoffs(signals: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", risk: float = 0.02, confidence: float = 0.95, first_share: float = 0.99) -> DataFrame:
     """Per stratum, the strictest cutoff of each rule that is proven safe, or null.
 
-    ``labels`` holds 1 for good documents. The rules share ``risk``, the
-    largest share of good documents that all of them together may reject.
-    Each rule tests its cutoffs from lenient to strict and stops at the first
-    that fails (which needs no correction); strata and rules share the error
-    probability (Bonferroni). A stratum with few labels certifies nothing.
+    ``labels`` holds 1 for good documents. ``risk`` is the largest share of
+    good documents that all rules together may reject. Each step makes one
+    cutoff stricter and tests the good documents that any rule then rejects.
+    Until a step fails, the order of the steps is fixed, which needs no
+    correction; they get ``first_share`` of the stratum's error probability.
+    A failed step ends its rule only. What is tested after it depends on where
+    that was, so the rest of the error is shared by all combinations of cutoffs.
+    The strata share the error too (Bonferroni): with four of them, one needs
+    about 220 good documents for its first cutoff.
     """
-    rates = _rates()
+    rates, rules = _rates(), list(CUTOFFS)
     good = labels.filter(F.col(label_col) == 1).select(F.col(id_col).alias("id")).distinct()
     held = signals.filter(~F.col("base_failed")).join(good, "id")
-    counts = held.groupBy("stratum").agg(
-        F.count("*").alias("n"),
-        *[F.array(*[F.struct(F.lit(c).alias("cut"), F.count_if(rates[r] > c).alias("k")) for c in cuts]).alias(r) for r, cuts in CUTOFFS.items()],
-    )
+    # The number of cutoffs that a document is above says all about it, so a stratum has few sorts of documents.
+    above = [sum((F.coalesce(rates[r] > c, F.lit(False)).cast("int") for c in cuts), F.lit(0)).alias(r) for r, cuts in CUTOFFS.items()]
+    sorts = held.select("stratum", *above).groupBy("stratum", *rules).agg(F.count("*").alias("n"))
+    counts = sorts.groupBy("stratum").agg(F.sum("n").alias("n"), F.collect_list(F.struct(F.array(*rules).alias("above"), "n")).alias("sorts"))
     # One row per stratum, so the window that counts the strata is tiny.
-    counts = counts.withColumn("level", F.lit((1 - confidence) / len(CUTOFFS)) / F.count("*").over(Window.partitionBy()))
-
-    def strictest(rule: str) -> Column:
-        passes = lambda x: binomial_tail(F.col("n"), x["k"], risk / len(CUTOFFS)) <= F.col("level")
-        return F.aggregate(
-            rule,
-            F.struct(F.lit(None).cast("double").alias("cut"), F.lit(True).alias("open")),
-            lambda a, x: F.when(a["open"] & passes(x), F.struct(x["cut"].alias("cut"), F.lit(True).alias("open"))).otherwise(F.struct(a["cut"].alias("cut"), F.lit(False).alias("open"))),
-            lambda a: a["cut"],
-        )
-
-    return counts.select("stratum", F.col("n").alias("n_good"), *[strictest(r).alias(f"max_{r}") for r in CUTOFFS])
+    counts = counts.withColumn("level", F.lit(1 - confidence) / F.count("*").over(Window.partitionBy()))
+    later = (1 - first_share) / prod(len(cuts) + 1 for cuts in CUTOFFS.values())
+
+    # ``cuts`` has the number of cutoffs passed by each rule; a document above the last of them is rejected.
+    def rejected(cuts: Column) -> Column:
+        hit = lambda x: F.exists(F.zip_with(x["above"], cuts, lambda a, c: (c > 0) & (a >= c)), lambda y: y)
+        return F.aggregate("sorts", F.lit(0).cast("long"), lambda k, x: k + F.when(hit(x), x["n"]).otherwise(0))
+
+    def step(state: Column, rule: Column) -> Column:
+        stricter = F.transform(state["cuts"], lambda c, i: c + (i == rule).cast("int"))
+        level = F.col("level") * F.when(state["failed"] < 0, first_share).otherwise(later)
+        safe = binomial_tail(F.col("n"), rejected(stricter), risk) <= level
+        tested = F.when(safe, F.struct(stricter.alias("cuts"), state["failed"].alias("failed"))).otherwise(F.struct(state["cuts"].alias("cuts"), rule.alias("failed")))
+        return F.when(state["failed"] == rule, state).otherwise(tested)
+
+    steps = F.array(*[F.lit(i) for i, cuts in enumerate(CUTOFFS.values()) for _ in cuts])
+    start = F.struct(F.array(*[F.lit(0) for _ in rules]).alias("cuts"), F.lit(-1).alias("failed"))
+    passed = counts.select("stratum", "n", F.aggregate(steps, start, step, lambda state: state["cuts"]).alias("cuts"))
+    strictest = [F.get(F.array(*map(F.lit, cuts)), F.col("cuts")[i] - 1).alias(f"max_{r}") for i, (r, cuts) in enumerate(CUTOFFS.items())]
+    return passed.select("stratum", F.col("n").alias("n_good"), *strictest)
 
 
 def quality_verdicts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", stratum_col: str = "lang", **limits) -> DataFrame:

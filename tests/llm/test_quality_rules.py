@@ -8,7 +8,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
-from fiscalflow.llm.quality_rules import binomial_tail, keep_good_documents, quality_verdicts
+from fiscalflow.llm.quality_rules import binomial_tail, certified_cutoffs, keep_good_documents, quality_verdicts, text_signals
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,6 +50,22 @@ def test_cutoffs_reject_bad_documents_and_keep_good_ones(spark):
     assert kept == {i for i, *_ in plain + rare}
 
 
+def test_a_few_hundred_good_documents_prove_a_cutoff(spark):
+    made = [(1000 * s + i, " ".join(f"word{(i * 31 + k * k) % 977}" + "#" * (i >= 230) for k in range(20)), lang) for s, lang in enumerate(["aa", "bb", "cc", "dd"]) for i in range(240)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 1000 < 230)) for i, *_ in made], "doc_id bigint, quality int")
+    assert {r[0] for r in keep_good_documents(docs, labels).select("doc_id").collect()} == {i for i, *_ in made if i % 1000 < 230}
+
+
+def test_a_rule_that_good_documents_break_does_not_end_the_others(spark):
+    # Every good document is full of symbols; none is in capitals.
+    made = [(i, " ".join(f"word{(i * 31 + k * k) % 977}##" for k in range(20)), "en") for i in range(1000)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 as quality")
+    cutoffs = certified_cutoffs(text_signals(docs), labels).first()
+    assert (cutoffs["n_good"], cutoffs["max_symbol_rate"], cutoffs["max_capital_rate"]) == (1000, None, 0.15)
+
+
 def test_rows_keep_their_columns(spark, docs, no_docs):
     labels = spark.createDataFrame([(0, None), (None, 1)], "doc_id bigint, quality int")
     assert keep_good_documents(docs, labels).columns == docs.columns
