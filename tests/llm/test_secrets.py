@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from fiscalflow.llm.secrets import scan_secrets
+from fiscalflow.llm.secrets import candidates, scan_secrets
 
 
 def test_false_alarms_are_sorted_out(spark, no_docs):
@@ -27,3 +27,18 @@ def test_false_alarms_are_sorted_out(spark, no_docs):
     assert sum(found[i]["secret"] == bool(i % 2) for i in range(300, 600)) >= 297
     assert {r["score"] for r in scan_secrets(docs, findings.limit(0)).collect()} == {0.5}
     assert scan_secrets(no_docs, findings).count() == 0
+
+
+def test_every_secret_of_a_word_is_a_candidate(spark):
+    # Made-up keys that open nothing.
+    words = ['{"token":"aaaa1111bbbb2222","other":"cccc3333dddd4444"}', "https://example.org/some/long/path?key=eeee5555ffff6666&sign=QwErTyUiOpAsDfGh"]
+    docs = spark.createDataFrame([(1, "see " + " ".join(words))], "doc_id bigint, text string")
+    found = {(r["at"], r["part"]): (r["candidate"], r["cues"][2]) for r in candidates(docs).collect()}
+    assert found == {
+        (1, 0): ("aaaa1111bbbb2222", "^token"),
+        (1, 1): ("cccc3333dddd4444", "^other"),
+        (2, 0): ("org/some/long/path", "^https"),
+        (2, 1): ("eeee5555ffff6666", "^key"),
+        (2, 2): ("QwErTyUiOpAsDfGh", "^sign"),
+    }
+    assert scan_secrets(docs, spark.createDataFrame([], "candidate string, secret int")).count() == 5
