@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalflow.llm.mixing import fitted_rate, mix_documents, with_rates
+from fiscalflow.llm.mixing import domain_shares, fitted_rate, mix_documents, with_rates
 
 
 def test_expected_tokens_match_the_targets(spark):
@@ -45,3 +45,11 @@ def test_a_domain_that_no_document_has_leaves_the_rates_bounded(spark):
     weights = spark.createDataFrame([(10, [1.0, 0.0]), (30, [1.0, 0.0])], "n_tokens bigint, shares array<double>")
     rates = [r[0] for r in weights.select(fitted_rate(weights, [0.9, 0.1])).collect()]
     assert rates == pytest.approx([0.9, 0.9], abs=0.01)
+
+
+def test_words_of_different_domains_are_told_apart(spark):
+    # These two words share a hash bucket if there are only 2**14 of them.
+    docs = spark.createDataFrame([(i, "sea18" if i % 2 else "sea73") for i in range(100)], "doc_id bigint, text string")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 2 = 1, 'a', 'b') as domain")
+    shares = {r["id"]: r["shares"] for r in domain_shares(docs, labels, ["a", "b"]).collect()}
+    assert all(shares[i][0 if i % 2 else 1] > 0.9 for i in range(100))
