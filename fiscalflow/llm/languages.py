@@ -15,8 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from fiscalflow.llm.texts import hashed_sample
+from pyspark.sql import Window
 
 # ASCII letters lower-cased and bytes of other scripts kept; everything else becomes a space.
 _LETTERS = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else b if b > 127 else 32 for b in range(256))
@@ -80,13 +79,19 @@ class LanguageFilter:
         return self.languages[best], float(hits[best] / against) if against else 1 / len(self.languages)
 
 
-def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", rows: int = 8_000, share: float = 0.02) -> LanguageFilter | None:
-    """A filter learned from at most about ``rows`` documents with a language; None without any.
+def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", rows: int = 8_000, share: float = 0.02, least_rows: int = 200) -> LanguageFilter | None:
+    """A filter learned from about ``rows`` documents with a language; None without any.
 
+    A language that would get fewer than ``least_rows`` of them gets about that
+    many, or all it has, so that rare languages are learned on any size of table.
     An n-gram belongs to a language if at least ``share`` of the language's
     documents have it, which also bounds the size of the filter.
     """
-    known = hashed_sample(docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, lang_col, text_col), id_col, rows)
+    known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    # One row per language, so the window that adds them up is tiny.
+    drawn = known.groupBy("lang").agg(F.count("*").alias("n")).select("lang", F.greatest(rows / F.sum("n").over(Window.partitionBy()), least_rows / F.col("n")).alias("drawn"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 40)) / F.lit(1 << 40)
+    known = known.join(F.broadcast(drawn), "lang").filter(place < F.col("drawn"))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +101,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 values = np.append(own.astype(np.int64), -1)
                 yield pa.RecordBatch.from_arrays([pa.array([lang.as_py()] * len(values), pa.string()), pa.array(values)], names=["lang", "gram"])
 
-    texts = known.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    texts = known.select("lang", F.col("text").cast("binary").alias("text"))
     counts = texts.mapInArrow(grams, "lang string, gram bigint").groupBy("lang", "gram").count()
     sizes = {r["lang"]: r["count"] for r in counts.filter("gram = -1").collect()}  # one row per language
     if not sizes:

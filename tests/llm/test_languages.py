@@ -24,3 +24,9 @@ def test_held_out_accuracy(spark, no_docs):
     assert found[1003][0] in sounds and found[1004][0] in sounds and found[None][0] == "aa"
     assert train_languages(no_docs) is None
     assert {r["lang_pred"] for r in identify_languages(docs, None).collect()} == {"und"}
+
+
+def test_a_rare_language_is_learned(spark):
+    made = [(i, "aa", "ba de ki lo mu") for i in range(3000)] + [(3000 + i, "bb", "sch ung ein ßt ör") for i in range(3)]
+    docs = spark.createDataFrame(made, "doc_id bigint, lang string, text string")
+    assert train_languages(docs, rows=100).languages == ["aa", "bb"]
