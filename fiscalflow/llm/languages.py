@@ -80,14 +80,14 @@ class LanguageFilter:
 
 
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", rows: int = 8_000, share: float = 0.02, least_rows: int = 200) -> LanguageFilter | None:
-    """A filter learned from about ``rows`` documents with a language; None without any.
+    """A filter learned from about ``rows`` documents with a text and a language; None without any.
 
     A language that would get fewer than ``least_rows`` of them gets about that
     many, or all it has, so that rare languages are learned on any size of table.
     An n-gram belongs to a language if at least ``share`` of the language's
     documents have it, which also bounds the size of the filter.
     """
-    known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
+    known = docs.filter(F.col(lang_col).isNotNull() & (F.octet_length(text_col) > 0)).select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     # One row per language, so the window that adds them up is tiny.
     drawn = known.groupBy("lang").agg(F.count("*").alias("n")).select("lang", F.greatest(rows / F.sum("n").over(Window.partitionBy()), least_rows / F.col("n")).alias("drawn"))
     place = F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 40)) / F.lit(1 << 40)

@@ -30,3 +30,8 @@ def test_a_rare_language_is_learned(spark):
     made = [(i, "aa", "ba de ki lo mu") for i in range(3000)] + [(3000 + i, "bb", "sch ung ein ßt ör") for i in range(3)]
     docs = spark.createDataFrame(made, "doc_id bigint, lang string, text string")
     assert train_languages(docs, rows=100).languages == ["aa", "bb"]
+
+
+def test_empty_texts_are_not_learned_from(spark):
+    docs = spark.createDataFrame([(1, "aa", "ba de ki"), (2, "aa", ""), (3, "bb", "")], "doc_id bigint, lang string, text string")
+    assert train_languages(docs).languages == ["aa"]
