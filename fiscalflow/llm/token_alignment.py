@@ -9,7 +9,9 @@ remembers how a window aligns and only works out new ones.
 from __future__ import annotations
 
 import functools
+import gc
 import hashlib
+import itertools
 import json
 import os
 from collections.abc import Iterator
@@ -88,57 +90,67 @@ class Window(NamedTuple):
 class Aligner(dict):
     """Alignments of the windows seen by this worker, by their two ID tuples; the oldest half goes when it is full."""
 
-    def __init__(self, first: ByteTokenizer, second: PieceTokenizer, windows: int = 400_000):
+    def __init__(self, first: ByteTokenizer, second: PieceTokenizer, windows: int = 300_000):
         super().__init__()
         self.first, self.second, self.windows = first, second, windows
         self.sizes = [np.array([len(p) for p in t.pieces], np.int64) for t in (first, second)]
+        self.lengths = [size.tolist() for size in self.sizes]
         self.spaced = [np.array([p[:1] == b" " for p in t.pieces]) for t in (first, second)]
 
     def __missing__(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> Window:
+        window = self.walk(*key)
+        if len(key[0]) + len(key[1]) <= 64:
+            if len(self) >= self.windows:
+                for old in list(self)[: self.windows // 2]:
+                    del self[old]
+            self[key] = window
+        return window
+
+    def walk(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
         """Walk both token lists by their ends: tokens overlap until both end together, which closes a group."""
-        a, b = key
+        if len(a) == 1 or len(b) == 1:
+            return Window(self.group(a, b), 1, [i << 32 | j for i in a for j in b])
+        size_a, size_b = self.lengths
         groups, links, i, j, start_a, start_b = [], [], 0, 0, 0, 0
-        end_a, end_b = len(self.first.pieces[a[0]]), len(self.second.pieces[b[0]])
+        end_a, end_b = size_a[a[0]], size_b[b[0]]
         while True:
             links.append(a[i] << 32 | b[j])
             if end_a == end_b:
                 i, j = i + 1, j + 1
-                groups.append(",".join(map(str, a[start_a:i])) + "|" + ",".join(map(str, b[start_b:j])))
+                groups.append(self.group(a[start_a:i], b[start_b:j]))
                 if i == len(a):
-                    break
+                    return Window(";".join(groups), len(groups), links)
                 start_a, start_b = i, j
-                end_a, end_b = end_a + len(self.first.pieces[a[i]]), end_b + len(self.second.pieces[b[j]])
+                end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
             elif end_a < end_b:
                 i += 1
-                end_a += len(self.first.pieces[a[i]])
+                end_a += size_a[a[i]]
             else:
                 j += 1
-                end_b += len(self.second.pieces[b[j]])
-        window = Window(";".join(groups), len(groups), links)
-        if len(a) + len(b) <= 64:
-            if len(self) >= self.windows:
-                for old in list(self)[: self.windows // 2]:
-                    del self[old]
-            self[key] = window
-        return window
+                end_b += size_b[b[j]]
 
-    def align(self, text: str | None) -> tuple[list[int], list[int], list[Window]]:
+    @staticmethod
+    def group(a: tuple[int, ...], b: tuple[int, ...]) -> str:
+        return f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else ",".join(map(str, a)) + "|" + ",".join(map(str, b))
+
+    def align(self, text: str | None) -> tuple[tuple[int, ...], tuple[int, ...], list[Window]]:
         """Token IDs of both tokenizers and the windows between anchors; all empty where the text cannot be restored."""
         if not text:
-            return [], [], []
-        a, b = self.first.encode(" " + text), self.second.encode(text)
-        whole = (" " + text).encode()
-        if b"".join(map(self.first.pieces.__getitem__, a)) != whole or b"".join(map(self.second.pieces.__getitem__, b)) != whole:
-            return [], [], []
+            return (), (), []
+        a, b = tuple(self.first.encode(" " + text)), tuple(self.second.encode(text))
         at_a, at_b = np.array(a), np.array(b)
         ends_a, ends_b = np.cumsum(self.sizes[0][at_a]), np.cumsum(self.sizes[1][at_b])
+        whole = (" " + text).encode()
+        # Byte-level tokens can only lose bytes, never change them, so their total length is enough.
+        if ends_a[-1] != len(whole) or ends_b[-1] != len(whole) or b"".join(map(self.second.pieces.__getitem__, b)) != whole:
+            return (), (), []
         # Anchors: the next token starts with a space in both, and both last tokens end at the same byte.
         before_a = np.flatnonzero(self.spaced[0][at_a[1:]])
         place = np.searchsorted(ends_b, ends_a[before_a])
         shared = (ends_b[place] == ends_a[before_a]) & np.append(self.spaced[1][at_b[1:]], False)[place]
         cuts_a = [0, *(before_a[shared] + 1).tolist(), len(a)]
         cuts_b = [0, *(place[shared] + 1).tolist(), len(b)]
-        return a, b, [self[tuple(a[i:k]), tuple(b[j:m])] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        return a, b, [self[a[i:k], b[j:m]] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -160,13 +172,14 @@ def aligned_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         where = folder or os.environ["TOKENIZER_DIR"]
         align = aligner(os.path.join(where, first), os.path.join(where, second)).align
+        gc.disable()  # the remembered windows hold no cycles, and searching them for some takes longer than the work itself
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 rows, codes, times, offsets = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
                 for text in batch.column("text"):
                     a, b, windows = align((text.as_py() or b"").decode(errors="replace"))
-                    links = [link for w in windows for link in w.links]
+                    links = list(itertools.chain.from_iterable([w.links for w in windows]))
                     digest = hashlib.sha256(";".join([w.groups for w in windows]).encode()).hexdigest() if a else ""
                     rows.append((len(a), len(b), sum(w.n_groups for w in windows), len(links), digest))
                     found, often = np.unique(np.array(links, np.int64), return_counts=True)
