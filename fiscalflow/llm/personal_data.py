@@ -82,7 +82,7 @@ def find_personal_data(text: str | None) -> list[tuple[int, int, int]]:
                 while start > done[1] and text[start - 1] in "0123456789":
                     start -= 1
                 if m := _IP.match(text, start):
-                    take(1, start, m.end(), all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m.groups()))
+                    take(1, start, m.end(), all(len(x.lstrip("0")) <= 3 and int(x.lstrip("0") or 0) <= 255 for x in m.groups()))
             if at >= done[2] and (m := _CARD.match(text, at)):
                 digits = m[0].replace(" ", "").replace("-", "")
                 take(2, at, m.end(), 14 <= len(digits) <= 19 and luhn(digits))
@@ -119,7 +119,10 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Counts per base kind and all spans for every row of ``docs``; null and empty texts have none."""
+    """Counts per base kind and all spans for every row of ``docs``.
+
+    Null and empty texts have none. Repeated rows are each reported, and other columns are not read.
+    """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(_report, f"id {kind}, {', '.join(f'n_{k} bigint' for k in KINDS[:BASE])}, base_sha256 string, spans string")

@@ -50,3 +50,8 @@ def test_every_row_is_reported(docs, rows, no_docs):
     out = personal_data(docs).collect()
     assert len(out) == len(rows)
     assert personal_data(no_docs).count() == 0
+
+
+def test_long_runs_of_zeros_in_an_address():
+    text = "0" * 5000 + "1.2.3.4 and " + "9" * 5000 + ".1.2.3"
+    assert [(s, k, e) for s, k, e in find_personal_data(text) if k == 1] == [(0, 1, 5007)]
