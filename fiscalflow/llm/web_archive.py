@@ -87,16 +87,24 @@ def _records(segment_bytes: int, date: str) -> Callable[[Iterator[pa.RecordBatch
     return run
 
 
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", revisit_bytes: int = 100, segment_bytes: int = 32_768, records_per_file: int = 50_000) -> None:
+def identified_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> DataFrame:
+    """(id, uri, payload, digest, record_id) of every page; the record ID depends on nothing but the row itself."""
+    payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("uri"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
+    return rows.withColumn("record_id", F.concat(F.lit("urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(":"), F.hex(F.xxhash64("id", "uri", "digest"))))
+
+
+def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", revisit_bytes: int = 100, segment_bytes: int = 32_768, records_per_file: int = 8_000) -> None:
     """Write every row of ``pages`` to gzipped WARC files in the new folder ``path``.
 
     Of pages with an equal payload of at least ``revisit_bytes``, the one with
     the smallest ID keeps it and the others refer to it. A null payload is
-    empty; a null ID comes after all others.
+    empty; a null ID comes after all others. Rows that repeat a page are
+    written as often, under one record ID. A file holds at most
+    ``records_per_file`` records of ``segment_bytes`` each, which a reader has
+    to keep in memory at once.
     """
-    payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("uri"), payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    rows = rows.withColumn("record_id", F.concat(F.lit("urn:page:"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(":"), F.hex(F.xxhash64("id", "uri", "digest"))))
+    rows = identified_pages(pages, id_col, url_col, payload_col)
     long = rows.filter(F.octet_length("payload") >= revisit_bytes)
     first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "record_id"))
     repeated = long.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).filter("n > 1").select("digest", F.col("first.record_id").alias("first"))
@@ -177,16 +185,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return whole.mapInArrow(_payloads, "record_id string, type string, refers_to string, uri string, digest string, payload binary")
 
 
-def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and list what the archives hold: size and digest of each payload and what repeats what."""
+def archive_index(pages: DataFrame) -> DataFrame:
+    """Archive ``pages`` and list, for every row, what the archives hold of it: size and digest of the payload, and what it repeats."""
+    spark = pages.sparkSession
     path = scratch_path(spark, "web-archive")
-    write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    write_archives(pages, path)
     page = lambda c: F.split(c, ":")[2].try_cast("bigint")
     found = read_archives(spark, path).select("record_id", "type", "refers_to", F.octet_length("payload").cast("long").alias("bytes"), F.sha2("payload", 256).alias("sha"))
     found = stored(found.dropDuplicates(["record_id"]), "archive-index")
     # A revisit has the payload of the record that it refers to.
     full = found.select(F.col("record_id").alias("refers_to"), F.col("bytes").alias("full_bytes"), F.col("sha").alias("full_sha"))
     revisits = found.filter("type = 'revisit'").join(full, "refers_to", "left").select("record_id", "type", "refers_to", F.col("full_bytes").alias("bytes"), F.col("full_sha").alias("sha"))
-    return found.filter("type = 'response'").unionByName(revisits).select(
+    # Rows that repeat a page share a record; each gets its own line.
+    repeats = identified_pages(pages).groupBy("record_id").agg(F.count("*").cast("int").alias("n")).filter("n > 1")
+    every = found.filter("type = 'response'").unionByName(revisits).join(stored(repeats, "repeated-pages"), "record_id", "left")
+    return every.withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("n", F.lit(1))))).select(
         page("record_id").alias("page_id"), F.col("bytes").alias("payload_bytes"), F.col("sha").alias("payload_digest"), F.col("type").alias("record_type"), page("refers_to").alias("refers_to")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of all pages hold, read back from them."""
+    return archive_index(spark.read.parquet(f"{folder}/pages.parquet"))

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fiscalflow.llm.web_archive import chunked, http_payload, read_archives, write_archives
+from fiscalflow.llm.web_archive import archive_index, chunked, http_payload, read_archives, write_archives
 
 
 def test_round_trip_with_segments_and_revisits(spark, tmp_path):
@@ -48,3 +48,18 @@ def test_chunked_framing():
         assert http_payload(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(b"z" * n)) == b"z" * n
     with pytest.raises(ValueError):
         http_payload(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabcd\r\n0\r\n\r\n")
+
+
+def test_index_has_a_line_for_every_page(spark):
+    """Repeated rows, short and long payloads, and one that needs several segments."""
+    pages = [(1, "http://a", "x" * 200), (1, "http://a", "x" * 200), (2, "http://b", "x" * 200), (2, "http://b", "x" * 200), (3, "http://c", "short"), (4, "http://d", None), (5, "http://e", "é" * 50_000), (5, "http://e", "é" * 50_000)]
+    found = archive_index(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    expected = []
+    for page, _, body in pages:
+        raw = (body or "").encode()
+        expected.append((page, len(raw), hashlib.sha256(raw).hexdigest(), "revisit" if page == 2 else "response", 1 if page == 2 else None))
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
+def test_index_of_no_pages(spark):
+    assert archive_index(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
