@@ -47,7 +47,8 @@ def domain_shares(docs: DataFrame, labels: DataFrame, domains: list[str], id_col
         only = seen[0] if seen else 0
         return rows.select("id", "version", tokens, F.array(*[F.lit(float(k == only)) for k in range(len(domains))]).alias("shares"))
     # The sample is bounded by training_rows, so its IDs are safe to broadcast.
-    training = stored(hashing.transform(rows.join(F.broadcast(sample), "id")).select("label", "features"), "mixing-training")
+    # Few partitions, because every pass of the fit returns the gradient of all features from each.
+    training = stored(hashing.transform(rows.join(F.broadcast(sample), "id")).select("label", "features").repartition(8), "mixing-training")
     model = LogisticRegression(maxIter=40, regParam=0.002, family="multinomial").fit(training)
     scored = model.transform(hashing.transform(rows))
     shares = vector_to_array("probability")
