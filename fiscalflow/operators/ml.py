@@ -282,7 +282,7 @@ def adjusted_rand(df: DataFrame, a: str, b: str) -> float | None:
 # All starts advance together: every pass over the data assigns each row to
 # its nearest centroid under every start and returns, per start and cluster,
 # the count, the coordinate sums and the squared-distance cost. A pass is one
-# mapInPandas job whose output is starts x k x (d + 2) numbers, so the number
+# mapInPandas job whose output is starts x k x (d + 3) numbers, so the number
 # of Spark jobs is the iteration count of the slowest start, not the sum over
 # starts. Seeding is k-means++ for every start at once: the next centre of a
 # start is drawn with probability proportional to the squared distance to its
@@ -329,70 +329,63 @@ def _seed_pass(centres: list, seed: int, step: int, d: int):
     return fn
 
 
-def _lloyd_pass(centres: np.ndarray):
-    """Counts, sums and cost per (start, cluster) for fixed centres of shape (S, k, d)."""
-    n_starts, k, d = centres.shape
-    flat_c = centres.reshape(n_starts * k, d)
+def _lloyd_pass(centres: list[np.ndarray]):
+    """Per centre of every run: rows, squared and plain distance sums, and coordinate sums of the rows nearest to it."""
+    flat, ends = np.concatenate(centres), np.cumsum([0, *map(len, centres)])
 
     def fn(batches):
-        cnt = np.zeros((n_starts, k))
-        sums = np.zeros((n_starts, k, d))
-        cost = np.zeros((n_starts, k))
-        dsum = np.zeros((n_starts, k))
+        totals = np.zeros((len(flat), flat.shape[1] + 3))
         for pdf in batches:
             x = pdf.drop(columns=["_id"]).to_numpy(dtype=np.float64)
             if len(x) == 0:
                 continue
-            d2 = _sq_dist(x, flat_c).reshape(len(x), n_starts, k)
-            lab = d2.argmin(axis=2)
-            best = np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
-            for s in range(n_starts):
-                np.add.at(cnt[s], lab[:, s], 1.0)
-                np.add.at(sums[s], lab[:, s], x)
-                np.add.at(cost[s], lab[:, s], best[:, s])
-                np.add.at(dsum[s], lab[:, s], np.sqrt(best[:, s]))
-        flat = np.concatenate([cnt.ravel(), sums.ravel(), cost.ravel(), dsum.ravel()])
-        yield pd.DataFrame({"pos": np.arange(flat.size, dtype=np.int64), "val": flat})
+            d2, every = _sq_dist(x, flat), np.arange(len(x))
+            values = np.concatenate([np.ones((len(x), 3)), x], axis=1)
+            for low, high in zip(ends, ends[1:]):
+                nearest = d2[:, low:high].argmin(axis=1)
+                values[:, 1] = d2[every, low + nearest]
+                values[:, 2] = np.sqrt(values[:, 1])
+                members = np.zeros((high - low, len(x)))
+                members[nearest, every] = 1.0
+                totals[low:high] += members @ values
+        yield pd.DataFrame({"pos": np.arange(totals.size, dtype=np.int64), "val": totals.ravel()})
 
     return fn
 
 
-def _pass_totals(rows: DataFrame, centres: np.ndarray):
-    n_starts, k, d = centres.shape
-    parts = rows.mapInPandas(_lloyd_pass(centres), "pos long, val double")
-    flat = np.zeros(n_starts * k * (d + 3))
-    for r in parts.groupBy("pos").agg(F.sum("val").alias("val")).collect():
+def _pass_totals(rows: DataFrame, centres: list[np.ndarray]) -> list[np.ndarray]:
+    """The totals of ``_lloyd_pass`` over all rows, one array per run."""
+    width = centres[0].shape[1] + 3
+    flat = np.zeros(sum(map(len, centres)) * width)
+    for r in rows.mapInPandas(_lloyd_pass(centres), "pos long, val double").groupBy("pos").agg(F.sum("val").alias("val")).collect():
         flat[r["pos"]] = r["val"]
-    sk = n_starts * k
-    cnt = flat[:sk].reshape(n_starts, k)
-    sums = flat[sk: sk * (d + 1)].reshape(n_starts, k, d)
-    cost = flat[sk * (d + 1): sk * (d + 2)].reshape(n_starts, k)
-    dsum = flat[sk * (d + 2):].reshape(n_starts, k)
-    return cnt, sums, cost, dsum
+    return np.split(flat.reshape(-1, width), np.cumsum([len(c) for c in centres])[:-1])
 
 
-def kmeans_fused(
+def kmeans_sweep(
     df: DataFrame,
     key: str,
     cols: Sequence[str],
-    k: int,
+    ks: Sequence[int],
     starts: int = 20,
     max_iter: int = 500,
     seed: int = 42,
     rel_tol: float = 1e-12,
-) -> KMeansFit:
-    """Best of ``starts`` K-means runs (k-means++ seeding, Lloyd iterations) by inertia.
-
-    A start stops when no centroid coordinate moves by more than ``rel_tol``
-    relative to its size (so at the end every centroid is the mean of its
-    members and every row sits at its nearest centroid) or after
-    ``max_iter`` iterations. An empty cluster keeps its previous centroid.
-    The caller should persist ``df``: every pass rescans it.
+) -> list[KMeansFit]:
+    """For each K the best of ``starts`` K-means runs (k-means++ seeding, Lloyd iterations) by inertia.
+
+    The runs of all K share every pass over the data, so the number of passes
+    is that of the slowest run. A run stops when no centroid coordinate moves
+    by more than ``rel_tol`` relative to its size (so at the end every
+    centroid is the mean of its members and every row sits at its nearest
+    centroid) or after ``max_iter`` iterations. An empty cluster keeps its
+    previous centroid. The caller should persist ``df``: every pass rescans it.
     """
     d = len(cols)
     rows = df.select(F.col(key).cast("bigint").alias("_id"), *[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    # The first k seeds of a start serve as its seeds for every K.
     seeds: list[list] = [[] for _ in range(starts)]
-    for step in range(k):
+    for step in range(max(ks)):
         parts = rows.mapInPandas(_seed_pass(seeds, seed, step, d), "s int, key double, v array<double>")
         won = parts.groupBy("s").agg(F.min_by("v", "key").alias("v")).collect()
         got = {r["s"]: list(r["v"]) for r in won}
@@ -402,32 +395,41 @@ def kmeans_fused(
             else:
                 # No row left with positive distance: repeat the last centre.
                 seeds[s].append(list(seeds[s][-1]) if seeds[s] else [0.0] * d)
-    centres = np.asarray(seeds, dtype=np.float64)
-    active = np.ones(starts, dtype=bool)
-    iters = np.zeros(starts, dtype=int)
+    centres = [np.asarray(seeds[s][:k], dtype=np.float64) for k in ks for s in range(starts)]
+    active, iters = list(range(len(centres))), [0] * len(centres)
     for _ in range(max_iter):
-        if not active.any():
+        if not active:
             break
-        cnt, sums, _, _ = _pass_totals(rows, centres)
-        new = np.where(cnt[:, :, None] > 0, sums / np.maximum(cnt[:, :, None], 1.0), centres)
-        moved = np.abs(new - centres).max(axis=(1, 2)) > rel_tol * (1.0 + np.abs(centres).max(axis=(1, 2)))
-        iters[active] += 1
-        centres = np.where(active[:, None, None], new, centres)
-        active &= moved
-    cnt, sums, cost, dsum = _pass_totals(rows, centres)
-    inertia = cost.sum(axis=1)
-    best = int(np.argmin(inertia))
-    return KMeansFit(
-        k=k,
-        centroids=[list(map(float, c)) for c in centres[best]],
-        sizes=[int(round(v)) for v in cnt[best]],
-        inertia=float(inertia[best]),
-        iterations=int(iters[best]),
-        seed=seed + best,
-        sums=sums[best].tolist(),
-        sq_dist=cost[best].tolist(),
-        dist=dsum[best].tolist(),
-    )
+        moving = []
+        for run, totals in zip(active, _pass_totals(rows, [centres[run] for run in active])):
+            old, count = centres[run], totals[:, :1]
+            centres[run] = np.where(count > 0, totals[:, 3:] / np.maximum(count, 1.0), old)
+            iters[run] += 1
+            if np.abs(centres[run] - old).max() > rel_tol * (1.0 + np.abs(old).max()):
+                moving.append(run)
+        active = moving
+    final = _pass_totals(rows, centres)
+    fits = []
+    for i, k in enumerate(ks):
+        best = min(range(i * starts, (i + 1) * starts), key=lambda run: final[run][:, 1].sum())
+        count, squared, plain, sums = final[best][:, 0], final[best][:, 1], final[best][:, 2], final[best][:, 3:]
+        fits.append(KMeansFit(
+            k=k,
+            centroids=centres[best].tolist(),
+            sizes=[int(round(v)) for v in count],
+            inertia=float(squared.sum()),
+            iterations=iters[best],
+            seed=seed + best - i * starts,
+            sums=sums.tolist(),
+            sq_dist=squared.tolist(),
+            dist=plain.tolist(),
+        ))
+    return fits
+
+
+def kmeans_fused(df: DataFrame, key: str, cols: Sequence[str], k: int, starts: int = 20, max_iter: int = 500, seed: int = 42) -> KMeansFit:
+    """Best of ``starts`` K-means runs for one K."""
+    return kmeans_sweep(df, key, cols, [k], starts, max_iter, seed)[0]
 
 
 def indices_from_fit(fit: KMeansFit) -> tuple[float | None, float | None]:

@@ -78,12 +78,27 @@ FITTED_CAPS = {
 }
 
 
+# Marks (0/1) of the integrated table, in the order of its sources.
+FLAGS = (
+    "sector_riesgo", "sin_actividad", "flag_multilocal", "flag_interregional", "flag_multiactividad",
+    "flag_rimpe", "flag_especial", "flag_obligado_contab", "flag_artesano", "flag_gran_contrib",
+    "flag_persona_natural", "flag_sociedad", "flag_sector_privado", "flag_popular_solidario",
+    "flag_bajo_supercia", "flag_sin_fines_lucro", "flag_suspendido_def", "tiene_ruc",
+    "flg_exportador", "flg_agente_retenedor", "flg_compras_rimpe", "tiene_iva",
+    "flag_patrimonio_neg_alguno", "outlier_costos", "obligado", "flag_irc_saldo_pagar",
+    "flag_obligado_sin_balance", "tiene_renta", "semestral", "tiene_cumplimiento",
+    "flag_usa_compensa_f05", "flag_usa_nc_f05", "flag_sin_recaudacion_f05", "tiene_recaudacion",
+    "es_agente", "es_retenido", "tiene_retenciones", "flg_emisor_fe", "flg_cliente_ruc_fe", "tiene_fe",
+)
+
+
 @dataclass(frozen=True)
 class FeatureSpec:
     """Which features enter the matrix and how each is prepared."""
 
     candidates: tuple = CANDIDATES
     dropped: tuple = DROPPED
+    flags: tuple = FLAGS
     logged: tuple = LOGGED
     median_imputed: tuple = INCOME_FEATURES
     caps: dict = field(default_factory=lambda: dict(FITTED_CAPS))

@@ -80,12 +80,16 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_segments(matrix: DataFrame, cols: list[str], k: int = K, starts: int = STARTS, max_iter: int = MAX_ITER, seed: int = SEED) -> ml.KMeansFit:
     """Best-of-``starts`` K-means on the matrix, clusters numbered by descending size."""
+    return fit_each_k(matrix, cols, [k], starts, max_iter, seed)[0]
+
+
+def fit_each_k(matrix: DataFrame, cols: list[str], ks: list[int], starts: int, max_iter: int, seed: int = SEED) -> list[ml.KMeansFit]:
+    """The same for several K, which share every pass over the matrix."""
     rows = matrix.select("ID", *cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit = ml.kmeans_fused(rows, "ID", cols, k, starts, max_iter, seed)
+        return [ml.relabel_by_size(fit) for fit in ml.kmeans_sweep(rows, "ID", cols, ks, starts, max_iter, seed)]
     finally:
         rows.unpersist()
-    return ml.relabel_by_size(fit)
 
 
 def model_table(spark: SparkSession, fit: ml.KMeansFit) -> DataFrame:
@@ -259,11 +263,8 @@ def top_drivers(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
 
 
 def profile_measures(integrated: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> list[str]:
-    """Candidate features plus every 0/1 flag of the integrated table."""
-    numbers = [c for c, t in integrated.dtypes if c not in spec.candidates and c != "ID" and t in ("int", "bigint")]
-    ranges = integrated.agg(*[F.min(c).alias(f"lo_{c}") for c in numbers], *[F.max(c).alias(f"hi_{c}") for c in numbers]).first().asDict()
-    flags = [c for c in numbers if ranges[f"lo_{c}"] in (0, 1) and ranges[f"hi_{c}"] in (0, 1)]
-    return [c for c in spec.candidates if c in integrated.columns] + flags
+    """Candidate features and flags that the integrated table has."""
+    return [c for c in spec.candidates + spec.flags if c in integrated.columns]
 
 
 def cluster_profile_of(labels: DataFrame, integrated: DataFrame, measures: list[str]) -> DataFrame:
@@ -350,12 +351,10 @@ def cluster_validity(spark: SparkSession, root: str) -> DataFrame:
     return validity_of(matrix, scores_stage(ws), cols)
 
 
-def sweep_k(spark: SparkSession, root: str, ks=range(2, 11), starts: int = 10, max_iter: int = 300) -> DataFrame:
-    """Inertia and validity indices of the best K-means labeling for each K."""
-    ws = Workspace.of(spark, root)
-    matrix = matrix_stage(ws)
+def sweep_of(matrix: DataFrame, ks: list[int], starts: int, max_iter: int) -> DataFrame:
+    """Inertia and validity indices of the best K-means labeling of ``matrix`` for each K."""
     cols = [c for c in matrix.columns if c != "ID"]
-    fits = [fit_segments(matrix, cols, k=k, starts=starts, max_iter=max_iter) for k in ks]
+    fits = fit_each_k(matrix, cols, ks, starts, max_iter)
     labeled = matrix
     for fit in fits:
         labels = ml.assign_nearest(matrix, cols, fit.centroids)
@@ -363,4 +362,9 @@ def sweep_k(spark: SparkSession, root: str, ks=range(2, 11), starts: int = 10, m
     means = silhouettes_per_row(stored(labeled, "sweep-labels"), "ID", cols, [f"k{fit.k}" for fit in fits]).groupBy("run").agg(F.avg("silhouette"))
     silhouettes = dict(means.collect())  # one row per K
     rows = [(int(fit.k), float(fit.inertia), *ml.indices_from_fit(fit), silhouettes.get(run)) for run, fit in enumerate(fits)]
-    return spark.createDataFrame(rows, "k int, inertia double, davies_bouldin double, calinski_harabasz double, silhouette double")
+    return matrix.sparkSession.createDataFrame(rows, "k int, inertia double, davies_bouldin double, calinski_harabasz double, silhouette double")
+
+
+def sweep_k(spark: SparkSession, root: str, ks=range(2, 11), starts: int = 10, max_iter: int = 300) -> DataFrame:
+    """Inertia and validity indices of the best K-means labeling for each K."""
+    return sweep_of(matrix_stage(Workspace.of(spark, root)), list(ks), starts, max_iter)

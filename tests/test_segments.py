@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from fiscalflow.plans import integrated, invoicing, segments, vat
@@ -47,10 +48,25 @@ def test_typical_and_atypical_medians_gap_and_rank(spark, scores):
     assert (alone["n_tipico"], alone["n_atipico"], alone["brecha"], alone["rank_brecha"]) == (0, 1, None, None)
 
 
+def test_sweep_finds_the_groups_and_keeps_its_laws(spark):
+    """Four groups of made-up members: inertia falls with every further cluster, and K = 4 fits best."""
+    rng = np.random.default_rng(3)
+    points = np.concatenate([rng.normal(at, 0.3, (40, 2)) for at in ((0, 0), (8, 0), (0, 8), (8, 8))])
+    matrix = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "ID bigint, a double, b double")
+    got = {r["k"]: r for r in segments.sweep_of(matrix, [2, 3, 4, 5, 6], starts=4, max_iter=50).collect()}
+    inertia = [got[k]["inertia"] for k in range(2, 7)]
+    assert all(b <= a * 1.01 for a, b in zip(inertia, inertia[1:]))
+    assert max(got, key=lambda k: got[k]["silhouette"]) == max(got, key=lambda k: got[k]["calinski_harabasz"]) == min(got, key=lambda k: got[k]["davies_bouldin"]) == 4
+    alone = segments.fit_segments(matrix, ["a", "b"], 4, 4, 50)
+    assert alone.inertia == pytest.approx(got[4]["inertia"]) and alone.sizes == [40] * 4
+
+
 def test_cluster_profile_has_every_flag_and_relative_medians(spark):
     labels = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "ID bigint, cluster int")
     table = spark.createDataFrame([(1, 1.0, 1), (2, 3.0, 0), (3, None, 1), (4, 6.0, 0)], "ID bigint, x double, obligado int")
-    assert segments.profile_measures(table) == ["obligado"]
+    # A count stays a count, also where it happens to hold only 0 and 1, and a flag without values stays a flag.
+    counted = table.selectExpr("*", "obligado AS n_clientes_cf_fe", "CAST(NULL AS int) AS flag_rimpe")
+    assert segments.profile_measures(counted) == ["flag_rimpe", "obligado"]
     profile = segments.cluster_profile_of(labels, table, ["x", "obligado"])
     got = rows_by(profile, "cluster", "measure")
     x = got[0, "x"]
