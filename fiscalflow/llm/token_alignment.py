@@ -87,6 +87,16 @@ class Window(NamedTuple):
     links: list[int]
 
 
+class Alignment(NamedTuple):
+    """One text: its tokens and groups, every link as one number, and the groups as text."""
+
+    n_a: int
+    n_b: int
+    n_groups: int
+    links: np.ndarray
+    groups: str
+
+
 class Aligner(dict):
     """Alignments of the windows seen by this worker, by their two ID tuples; the oldest half goes when it is full."""
 
@@ -133,24 +143,53 @@ class Aligner(dict):
     def group(a: tuple[int, ...], b: tuple[int, ...]) -> str:
         return f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else ",".join(map(str, a)) + "|" + ",".join(map(str, b))
 
-    def align(self, text: str | None) -> tuple[tuple[int, ...], tuple[int, ...], list[Window]]:
-        """Token IDs of both tokenizers and the windows between anchors; all empty where the text cannot be restored."""
+    def tokens(self, text: str) -> tuple[list[int], list[int]]:
+        """Token IDs of both tokenizers; none where the text is empty or cannot be restored from them."""
         if not text:
-            return (), (), []
-        a, b = tuple(self.first.encode(" " + text)), tuple(self.second.encode(text))
+            return [], []
+        a, b, whole = self.first.encode(" " + text), self.second.encode(text), (" " + text).encode()
+        # Byte-level tokens can only lose bytes, never change them, so their total length is enough.
+        same = self.sizes[0][a].sum() == len(whole) and b"".join(map(self.second.pieces.__getitem__, b)) == whole
+        return (a, b) if same else ([], [])
+
+    def align(self, texts: list[str]) -> list[Alignment]:
+        """Align several texts at once; a window that occurs in them more than once is looked up once."""
+        tokens = [self.tokens(text) for text in texts]
+        a, b = (list(itertools.chain.from_iterable(t[side] for t in tokens)) for side in (0, 1))
+        if not a:
+            return [Alignment(0, 0, 0, np.empty(0, np.int64), "") for _ in texts]
         at_a, at_b = np.array(a), np.array(b)
         ends_a, ends_b = np.cumsum(self.sizes[0][at_a]), np.cumsum(self.sizes[1][at_b])
-        whole = (" " + text).encode()
-        # Byte-level tokens can only lose bytes, never change them, so their total length is enough.
-        if ends_a[-1] != len(whole) or ends_b[-1] != len(whole) or b"".join(map(self.second.pieces.__getitem__, b)) != whole:
-            return (), (), []
-        # Anchors: the next token starts with a space in both, and both last tokens end at the same byte.
-        before_a = np.flatnonzero(self.spaced[0][at_a[1:]])
-        place = np.searchsorted(ends_b, ends_a[before_a])
-        shared = (ends_b[place] == ends_a[before_a]) & np.append(self.spaced[1][at_b[1:]], False)[place]
-        cuts_a = [0, *(before_a[shared] + 1).tolist(), len(a)]
-        cuts_b = [0, *(place[shared] + 1).tolist(), len(b)]
-        return a, b, [self[a[i:k], b[j:m]] for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        # Anchors: both last tokens end at the same byte, and the next ones start with a space, as every text does.
+        last = np.flatnonzero(np.append(self.spaced[0][at_a[1:]], True))
+        place = np.searchsorted(ends_b, ends_a[last])
+        shared = (ends_b[place] == ends_a[last]) & np.append(self.spaced[1][at_b[1:]], True)[place]
+        stop_a, stop_b = last[shared] + 1, place[shared] + 1
+        start_a, start_b = np.append(0, stop_a[:-1]), np.append(0, stop_b[:-1])
+        _, one, which = np.unique(fingerprints(at_a, start_a, 1) + fingerprints(at_b, start_b, 2), return_index=True, return_inverse=True)
+        windows = [self[tuple(a[i:k]), tuple(b[j:m])] for i, k, j, m in zip(*(x[one].tolist() for x in (start_a, stop_a, start_b, stop_b)))]
+        # Every text gets the links and groups of its windows, in order.
+        sizes = np.array([len(w.links) for w in windows])
+        links = np.array(list(itertools.chain.from_iterable([w.links for w in windows])), np.int64)
+        many = sizes[which]
+        upto = np.cumsum(many)
+        links = links[np.repeat((np.cumsum(sizes) - sizes)[which] - (upto - many), many) + np.arange(upto[-1])]
+        groups = np.array([w.groups for w in windows], object)[which]
+        n_groups = np.append(0, np.cumsum(np.array([w.n_groups for w in windows])[which]))
+        upto = np.append(0, upto)
+        out, low = [], 0
+        for (x, y), high in zip(tokens, np.searchsorted(stop_a, np.cumsum([len(t[0]) for t in tokens]), side="right").tolist()):
+            out.append(Alignment(len(x), len(y), int(n_groups[high] - n_groups[low]), links[upto[low] : upto[high]], ";".join(groups[low:high].tolist())))
+            low = high
+        return out
+
+
+def fingerprints(ids: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``ids`` that begins at ``starts``."""
+    place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
+    mixed = (ids + (place << 24) + (salt << 60)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), starts)
 
 
 @functools.lru_cache(maxsize=2)
@@ -177,12 +216,10 @@ def aligned_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 rows, codes, times, offsets = [], [np.empty(0, np.int64)], [np.empty(0, np.int64)], [0]
-                for text in batch.column("text"):
-                    a, b, windows = align((text.as_py() or b"").decode(errors="replace"))
-                    links = list(itertools.chain.from_iterable([w.links for w in windows]))
-                    digest = hashlib.sha256(";".join([w.groups for w in windows]).encode()).hexdigest() if a else ""
-                    rows.append((len(a), len(b), sum(w.n_groups for w in windows), len(links), digest))
-                    found, often = np.unique(np.array(links, np.int64), return_counts=True)
+                for text in align([(t.as_py() or b"").decode(errors="replace") for t in batch.column("text")]):
+                    digest = hashlib.sha256(text.groups.encode()).hexdigest() if text.n_a else ""
+                    rows.append((*text[:3], len(text.links), digest))
+                    found, often = np.unique(text.links, return_counts=True)
                     codes.append(found)
                     times.append(often)
                     offsets.append(offsets[-1] + len(found))

@@ -74,9 +74,9 @@ def test_forgets_old_windows_and_aligns_long_texts():
     folder = os.environ["TOKENIZER_DIR"]
     small = token_alignment.Aligner(token_alignment.ByteTokenizer(f"{folder}/{token_alignment.BYTE_BPE}"), token_alignment.PieceTokenizer(f"{folder}/{token_alignment.PIECE_BPE}"), windows=4)
     text = "one two three four five six seven eight one two three"
-    assert small.align(text) == small.align(text) and len(small) <= 4
-    a, b, windows = small.align(" " * 1_000_000 + "end")
-    assert len(a) > 900_000 and windows
+    first, second = small.align([text, "", text])[::2]
+    assert first.groups == second.groups == small.align([text])[0].groups and len(small) <= 4
+    assert small.align([" " * 1_000_000 + "end"])[0].n_a > 900_000
 
 
 def test_empty_table(spark, no_docs):
