@@ -104,44 +104,39 @@ class Aligner(dict):
         super().__init__()
         self.first, self.second, self.windows = first, second, windows
         self.sizes = [np.array([len(p) for p in t.pieces], np.int64) for t in (first, second)]
-        self.lengths = [size.tolist() for size in self.sizes]
+        numbers = [str(i) for i in range(max(map(len, self.sizes)))]
+        self.names = np.array([[n + mark for n in numbers] for mark in ",|;\n"], object)
         self.spaced = [np.array([p[:1] == b" " for p in t.pieces]) for t in (first, second)]
 
-    def __missing__(self, key: tuple[tuple[int, ...], tuple[int, ...]]) -> Window:
-        window = self.walk(*key)
+    def remember(self, key: tuple[tuple[int, ...], tuple[int, ...]], window: Window) -> None:
         if len(key[0]) + len(key[1]) <= 64:
             if len(self) >= self.windows:
                 for old in list(self)[: self.windows // 2]:
                     del self[old]
             self[key] = window
-        return window
-
-    def walk(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
-        """Walk both token lists by their ends: tokens overlap until both end together, which closes a group."""
-        if len(a) == 1 or len(b) == 1:
-            return Window(self.group(a, b), 1, [i << 32 | j for i in a for j in b])
-        size_a, size_b = self.lengths
-        groups, links, i, j, start_a, start_b = [], [], 0, 0, 0, 0
-        end_a, end_b = size_a[a[0]], size_b[b[0]]
-        while True:
-            links.append(a[i] << 32 | b[j])
-            if end_a == end_b:
-                i, j = i + 1, j + 1
-                groups.append(self.group(a[start_a:i], b[start_b:j]))
-                if i == len(a):
-                    return Window(";".join(groups), len(groups), links)
-                start_a, start_b = i, j
-                end_a, end_b = end_a + size_a[a[i]], end_b + size_b[b[j]]
-            elif end_a < end_b:
-                i += 1
-                end_a += size_a[a[i]]
-            else:
-                j += 1
-                end_b += size_b[b[j]]
-
-    @staticmethod
-    def group(a: tuple[int, ...], b: tuple[int, ...]) -> str:
-        return f"{a[0]}|{b[0]}" if len(a) == len(b) == 1 else ",".join(map(str, a)) + "|" + ",".join(map(str, b))
+
+    def work_out(self, ids: tuple[np.ndarray, np.ndarray], ends: tuple[np.ndarray, np.ndarray], which: tuple[np.ndarray, np.ndarray], last: np.ndarray) -> list[Window]:
+        """Align new windows: ``which`` tokens of each side they have, in order, and the byte where each window ends.
+
+        Tokens overlap in every stretch between two ends of either side; a
+        group closes where both sides end.
+        """
+        (a, b), (end_a, end_b) = (i[w] for i, w in zip(ids, which)), (e[w] for e, w in zip(ends, which))
+        either, both = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b)
+        links = (a[np.searchsorted(end_a, either)] << 32 | b[np.searchsorted(end_b, either)]).tolist()
+        link_stop, group_stop = np.searchsorted(either, last, side="right").tolist(), np.searchsorted(both, last, side="right").tolist()
+        group_a, group_b = np.searchsorted(both, end_a), np.searchsorted(both, end_b)
+        # A comma inside a group, a bar between its sides, a semicolon after it, a line break after a window.
+        mark_a = np.where(both[group_a] == end_a, 1, 0)
+        mark_b = np.where(both[group_b] == end_b, 2, 0)
+        mark_b[np.searchsorted(end_b, last)] = 3
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        names = self.names[np.concatenate([mark_a, mark_b])[order], np.concatenate([a, b])[order]]
+        texts = "".join(names.tolist()).split("\n")
+        return [
+            Window(text, high - low, links[start:stop])
+            for text, low, high, start, stop in zip(texts, [0, *group_stop], group_stop, [0, *link_stop], link_stop)
+        ]
 
     def tokens(self, text: str) -> tuple[list[int], list[int]]:
         """Token IDs of both tokenizers; none where the text is empty or cannot be restored from them."""
@@ -167,13 +162,23 @@ class Aligner(dict):
         stop_a, stop_b = last[shared] + 1, place[shared] + 1
         start_a, start_b = np.append(0, stop_a[:-1]), np.append(0, stop_b[:-1])
         _, one, which = np.unique(fingerprints(at_a, start_a, 1) + fingerprints(at_b, start_b, 2), return_index=True, return_inverse=True)
-        windows = [self[tuple(a[i:k]), tuple(b[j:m])] for i, k, j, m in zip(*(x[one].tolist() for x in (start_a, stop_a, start_b, stop_b)))]
+        keys = [(tuple(a[i:k]), tuple(b[j:m])) for i, k, j, m in zip(*(x[one].tolist() for x in (start_a, stop_a, start_b, stop_b)))]
+        windows = [self.get(key) for key in keys]
+        new = np.array([i for i, window in enumerate(windows) if window is None], np.int64)
+        if len(new):
+            new = new[np.argsort(one[new])]
+            where = one[new]
+            fresh = self.work_out((at_a, at_b), (ends_a, ends_b), (ranges(start_a[where], stop_a[where]), ranges(start_b[where], stop_b[where])), ends_a[stop_a[where] - 1])
+            for i, window in zip(new.tolist(), fresh):
+                windows[i] = window
+                self.remember(keys[i], window)
         # Every text gets the links and groups of its windows, in order.
         sizes = np.array([len(w.links) for w in windows])
         links = np.array(list(itertools.chain.from_iterable([w.links for w in windows])), np.int64)
         many = sizes[which]
         upto = np.cumsum(many)
-        links = links[np.repeat((np.cumsum(sizes) - sizes)[which] - (upto - many), many) + np.arange(upto[-1])]
+        first = (np.cumsum(sizes) - sizes)[which]
+        links = links[ranges(first, first + many)]
         groups = np.array([w.groups for w in windows], object)[which]
         n_groups = np.append(0, np.cumsum(np.array([w.n_groups for w in windows])[which]))
         upto = np.append(0, upto)
@@ -184,6 +189,12 @@ class Aligner(dict):
         return out
 
 
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its stop, one range after the other."""
+    sizes = stops - starts
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
 def fingerprints(ids: np.ndarray, starts: np.ndarray, salt: int) -> np.ndarray:
     """A 64-bit hash of each run of ``ids`` that begins at ``starts``."""
     place = np.arange(len(ids)) - np.repeat(starts, np.diff(np.append(starts, len(ids))))
