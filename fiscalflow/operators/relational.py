@@ -361,32 +361,49 @@ def active_window(df: DataFrame, key: str, period: str, is_active: Column, out:
     return df.withColumn(out, F.when((F.col(period) >= first) & (F.col(period) <= last), 1).otherwise(0))
 
 
-def average_rank(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank", size: str | None = None) -> DataFrame:
-    """Average-tie rank (1-based) of ``value`` within the groups of ``keys``; null values get no rank.
+def value_ranks(counts: DataFrame, keys: Sequence[str], value: str, sizes: Sequence[str]) -> DataFrame:
+    """Average-tie rank (1-based) of each distinct value within its group, once per count column of ``sizes``.
 
-    Ranks come from value counts with rank offsets: the counts are
-    range-partitioned on (keys, value), each partition's per-group totals give
-    the offsets, and only a partition's own slice is ordered. A large group
-    is therefore never sorted in one task. With ``size`` the group's count of
-    non-null values is added too.
+    ``counts`` has one row per group and value. Each column of ``sizes`` counts
+    the value's rows in some selection of rows, and ``<column>_rank`` is the
+    rank within that selection; ``<column>_total`` is the selection's size.
+
+    The counts are range-partitioned on (keys, value), each partition's
+    per-group totals give the offsets, and only a partition's own slice is
+    ordered. A large group is therefore never sorted in one task.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vc = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Stored, so that every use below sees the same split points.
-    vc = stored(vc.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id()), "value-counts")
-    slice_tot = vc.groupBy("_pid", *keys).agg(F.sum("_c").alias("_slice"))
+    vc = stored(counts.repartitionByRange(partitions, *keys, value).withColumn("_pid", F.spark_partition_id()), "value-counts")
+    slices = vc.groupBy("_pid", *keys).agg(*[F.sum(c).alias(f"_slice_{c}") for c in sizes])
     wk = Window.partitionBy(*keys) if keys else Window.partitionBy()
     run = wk.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = slice_tot.select("_pid", *keys, (F.sum("_slice").over(run) - F.col("_slice")).alias("_off"), F.sum("_slice").over(wk).alias("_n"))
+    offsets = slices.select(
+        "_pid", *keys,
+        *[(F.sum(f"_slice_{c}").over(run) - F.col(f"_slice_{c}")).alias(f"_off_{c}") for c in sizes],
+        *[F.sum(f"_slice_{c}").over(wk).alias(f"{c}_total") for c in sizes],
+    )
     w_in = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = vc.withColumn("_run", F.sum("_c").over(w_in)).join(offsets, ["_pid", *keys])
+    ranked = vc.select("*", *[F.sum(c).over(w_in).alias(f"_run_{c}") for c in sizes]).join(offsets, ["_pid", *keys])
     # Rows tied at one value occupy ranks prev+1..cum; their average is prev + (c + 1) / 2.
-    cols = [*keys, value, (F.col("_off") + F.col("_run") - F.col("_c") + (F.col("_c") + 1) / 2.0).alias(out)]
-    if size:
-        cols.append(F.col("_n").alias(size))
-    return df.join(ranks.select(*cols), [*keys, value], "left")
+    return ranked.select(
+        *keys, value,
+        *[(F.col(f"_off_{c}") + F.col(f"_run_{c}") - F.col(c) + (F.col(c) + 1) / 2.0).alias(f"{c}_rank") for c in sizes],
+        *[f"{c}_total" for c in sizes],
+    )
+
+
+def average_rank(df: DataFrame, keys: Sequence[str], value: str, out: str = "rank", size: str | None = None) -> DataFrame:
+    """Average-tie rank (1-based) of ``value`` within the groups of ``keys``; null values get no rank.
+
+    With ``size`` the group's count of non-null values is added too.
+    """
+    keys = list(keys)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_c"))
+    ranks = value_ranks(counts, keys, value, ["_c"]).withColumnRenamed("_c_rank", out)
+    ranks = ranks.withColumnRenamed("_c_total", size) if size else ranks.drop("_c_total")
+    return df.join(ranks, [*keys, value], "left")
 
 
 def percentile_rank(df: DataFrame, by: str, value: str, out: str = "percentile") -> DataFrame:

@@ -16,11 +16,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fiscalflow.operators.relational import average_rank
+from fiscalflow.operators.relational import value_ranks
 
 # The partition reducers travel to the Python workers by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,6 +50,14 @@ def _moment_reducer(d: int, shift: list):
     return fn
 
 
+def _summed_moments(parts: DataFrame, d: int) -> dict:
+    """The d x d matrices ``n``, ``s``, ``ss`` and ``xy``, summed over the partitions' flattened ones."""
+    flat = np.zeros(4 * d * d)
+    for r in parts.groupBy("pos").agg(F.sum("val").alias("val")).collect():
+        flat[r["pos"]] = r["val"]
+    return dict(zip(("n", "s", "ss", "xy"), flat.reshape(4, d, d)))
+
+
 def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> dict:
     """Pairwise-complete moment matrices of ``cols`` (nulls and NaN skipped pair by pair).
 
@@ -61,12 +71,7 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> dict:
     shift = [float(means[f"m{i}"]) if means[f"m{i}"] is not None else 0.0 for i in range(d)]
     x = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     parts = x.mapInPandas(_moment_reducer(d, shift), "pos long, val double")
-    summed = parts.groupBy("pos").agg(F.sum("val").alias("val")).collect()
-    flat = np.zeros(4 * d * d)
-    for r in summed:
-        flat[r["pos"]] = r["val"]
-    n, s, ss, xy = (flat[i * d * d:(i + 1) * d * d].reshape(d, d) for i in range(4))
-    return {"n": n, "s": s, "ss": ss, "xy": xy, "shift": np.asarray(shift)}
+    return {**_summed_moments(parts, d), "shift": np.asarray(shift)}
 
 
 def covariance(df: DataFrame, cols: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
@@ -181,38 +186,36 @@ def pearson_p_value(r: float | None, n: int) -> float | None:
 # ---------------------------------------------------------------- rank correlation
 
 
-def _pair_moment_reducer(pairs_by_group: dict):
-    """Per group, rank sums and cross products for that group's own column pairs only.
+def _rank_moment_reducer(pattern: list[int], reps: list[int]):
+    """Rank sums and cross products of every pair of columns, over the rows where both are present.
 
-    Inside a group every listed column is present on every row, so the row
-    count is the pair count. Emits (i, j, n, s_i, s_j, ss_i, ss_j, s_ij).
+    A row arrives as its list of (column, ranks): the value's rank among the
+    rows where a column of each null pattern is present.
     """
+    d, n_pat = len(pattern), len(reps)
+    members = [np.flatnonzero(np.asarray(pattern) == p) for p in range(n_pat)]
 
     def fn(batches):
-        acc: dict = {}
-        for pdf in batches:
-            g = pdf["_g"].to_numpy()
-            x = pdf.drop(columns=["_g"]).to_numpy(dtype=np.float64, na_value=np.nan)
-            for gv in np.unique(g):
-                pairs = pairs_by_group.get(int(gv))
-                if not pairs:
-                    continue
-                sub = x[g == gv]
-                idx = sorted({i for i, _ in pairs} | {j for _, j in pairs})
-                z = np.nan_to_num(sub[:, idx])
-                pos = {c: k for k, c in enumerate(idx)}
-                a = acc.setdefault(int(gv), [0.0, np.zeros(len(idx)), np.zeros(len(idx)), np.zeros((len(idx), len(idx))), pos])
-                a[0] += len(z)
-                a[1] += z.sum(axis=0)
-                a[2] += (z * z).sum(axis=0)
-                a[3] += z.T @ z
-        rows = []
-        for gv, (n, s1, s2, xy, pos) in acc.items():
-            for i, j in pairs_by_group[gv]:
-                pi, pj = pos[i], pos[j]
-                rows.append((i, j, n, s1[pi], s1[pj], s2[pi], s2[pj], xy[pi, pj]))
-        if rows:
-            yield pd.DataFrame(rows, columns=["i", "j", "n", "si", "sj", "ssi", "ssj", "sij"])
+        n, s, ss, xy = np.zeros((4, d, d))
+        for batch in batches:
+            rows = batch.column(0)
+            cells = rows.flatten()
+            ranks = np.zeros((len(rows), d, n_pat))
+            ranks[pc.list_parent_indices(rows).to_numpy(), cells.field("_ci").to_numpy()] = (
+                cells.field("_r").flatten().to_numpy().reshape(-1, n_pat)
+            )
+            present = np.stack([ranks[:, r, q] > 0 for q, r in enumerate(reps)], axis=1).astype(np.float64)
+            for p, in_p in enumerate(members):
+                for q, in_q in enumerate(members):
+                    x = ranks[:, in_p, q] * present[:, [q]]
+                    y = ranks[:, in_q, p] * present[:, [p]]
+                    block = np.ix_(in_p, in_q)
+                    n[block] += present[:, p] @ present[:, q]
+                    s[block] += x.sum(axis=0)[:, None]
+                    ss[block] += (x * x).sum(axis=0)[:, None]
+                    xy[block] += x.T @ y
+        flat = np.concatenate([n.ravel(), s.ravel(), ss.ravel(), xy.ravel()])
+        yield pa.RecordBatch.from_pydict({"pos": np.arange(flat.size, dtype=np.int64), "val": flat})
 
     return fn
 
@@ -253,62 +256,26 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str = "ID") -> list[
 
     For a pair, only rows where both columns are present count, and the
     ranks are taken within those rows. Columns that are null on the same rows
-    form a pattern; each pair of patterns (P, Q) is one group holding the rows
-    where both are present, so every column is ranked once per group rather
-    than once per pair. Ranking uses the rank-offset operator and the rank
-    correlations come from grouped partial moment matrices.
+    form a pattern, so a value has one rank per pattern: its rank among the
+    rows where that pattern's columns are present. All of them come from one
+    pass over the value counts and travel as one array, so the shuffled rows
+    are the table's non-null values, however many patterns there are.
+    ``key`` must be unique.
     """
-    d = len(cols)
-    counts = pairwise_moments(df, cols)["n"]
-    pattern = null_patterns(counts)
-    n_pat = max(pattern) + 1 if pattern else 0
-    reps = [pattern.index(p) for p in range(n_pat)]
-    group_of = {}
-    for p in range(n_pat):
-        for q in range(p, n_pat):
-            group_of[(p, q)] = len(group_of)
-    present = F.filter(
-        F.array(*[F.when(F.col(cols[r]).isNotNull() & ~F.isnan(F.col(cols[r]).cast("double")), F.lit(q)) for q, r in enumerate(reps)]),
-        lambda x: x.isNotNull(),
-    )
-    values = F.array(*[F.struct(F.lit(i).alias("_ci"), F.lit(pattern[i]).alias("_p"), F.col(c).cast("double").alias("_x")) for i, c in enumerate(cols)])
-    long = df.select(F.col(key).alias("_k"), present.alias("_present"), F.explode(values).alias("_v")).select("_k", "_present", "_v.*")
-    long = long.filter(F.col("_x").isNotNull() & ~F.isnan("_x")).select("_k", "_ci", "_p", "_x", F.explode("_present").alias("_q"))
-    gid = F.create_map(*[e for (p, q), g in group_of.items() for e in (F.lit(f"{p}_{q}"), F.lit(g))])
-    lo, hi = F.least("_p", "_q"), F.greatest("_p", "_q")
-    long = long.select("_k", "_ci", "_x", gid[F.concat_ws("_", lo.cast("string"), hi.cast("string"))].alias("_g"))
-    ranked = average_rank(long, ["_g", "_ci"], "_x", out="_r")
-    wide = ranked.groupBy("_g", "_k").pivot("_ci", list(range(d))).agg(F.first("_r"))
-    wide = wide.select("_g", *[F.col(f"`{i}`").cast("double").alias(f"c{i}") for i in range(d)])
-    names = list(cols)
-    order = sorted(range(d), key=lambda i: names[i])
-    pairs_by_group: dict = {}
-    wanted = []
-    for x, i in enumerate(order):
-        for j in order[x + 1:]:
-            g = group_of[(min(pattern[i], pattern[j]), max(pattern[i], pattern[j]))]
-            pairs_by_group.setdefault(g, []).append((i, j))
-            wanted.append((i, j))
-    parts = wide.mapInPandas(
-        _pair_moment_reducer(pairs_by_group),
-        "i int, j int, n double, si double, sj double, ssi double, ssj double, sij double",
-    )
-    sums = {
-        (r["i"], r["j"]): r
-        for r in parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "si", "sj", "ssi", "ssj", "sij")]).collect()
-    }
-    out = []
-    for i, j in wanted:
-        r = sums.get((i, j))
-        if r is None:
-            out.append((names[i], names[j], 0, None))
-            continue
-        k, rho = _r_from_moments(
-            np.array([[r["n"], r["n"]], [r["n"], r["n"]]]),
-            np.array([[0.0, r["si"]], [r["sj"], 0.0]]),
-            np.array([[0.0, r["ssi"]], [r["ssj"], 0.0]]),
-            np.array([[0.0, r["sij"]], [r["sij"], 0.0]]),
-            0, 1, 2,
-        )
-        out.append((names[i], names[j], k, rho))
-    return out
+    if not cols:
+        return []
+    pattern = null_patterns(pairwise_moments(df, cols)["n"])
+    reps = [pattern.index(p) for p in range(max(pattern) + 1)]
+    x = [F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in cols]
+    masks = [f"_m{q}" for q in range(len(reps))]
+    cells = df.select(
+        F.col(key).alias("_k"),
+        *[x[r].isNotNull().cast("int").alias(m) for r, m in zip(reps, masks)],
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_ci"), v.alias("_x")) for i, v in enumerate(x)])).alias("_v"),
+    ).select("_k", *masks, "_v.*").filter(F.col("_x").isNotNull())
+    counts = cells.groupBy("_ci", "_x").agg(*[F.sum(m).alias(m) for m in masks])
+    ranks = value_ranks(counts, ["_ci"], "_x", masks).select("_ci", "_x", F.array(*[f"{m}_rank" for m in masks]).alias("_r"))
+    # A value that most rows share (often 0) makes a skewed join partition, which adaptive execution splits.
+    rows = cells.select("_k", "_ci", "_x").join(ranks, ["_ci", "_x"]).groupBy("_k").agg(F.collect_list(F.struct("_ci", "_r")).alias("_row"))
+    parts = rows.select("_row").mapInArrow(_rank_moment_reducer(pattern, reps), "pos long, val double")
+    return pearson_pairs(_summed_moments(parts, len(cols)), cols, min_rows=2)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import distance as D
@@ -147,6 +148,29 @@ def test_spearman_pairwise_complete_example(spark):
     assert got[("b", "c")][0] == 2 and abs(got[("b", "c")][1] + 1.0) < 1e-12
 
 
+def test_spearman_matches_pandas_over_many_null_patterns(spark):
+    from fiscalflow.operators.stats import spearman_pairs
+
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(400, 7)) * 2)
+    x[:, 3] += x[:, 0]
+    x[:, 1] = np.where(rng.random(400) < 0.6, 0.0, x[:, 1])
+    for c, share in ((1, 0.2), (2, 0.5), (4, 0.9), (5, 0.3)):
+        x[rng.random(400) < share, c] = np.nan
+    x[np.isnan(x[:, 5]), 6] = np.nan
+    frame = pd.DataFrame(x, columns=list("gfedcba"))
+    df = spark.createDataFrame([(i, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(x)], "ID long, " + ", ".join(f"{c} double" for c in frame))
+    want = frame.corr("spearman")
+    got = spearman_pairs(df.withColumn("constant", F.lit(1.0)), [*frame.columns, "constant"])
+    assert len(got) == 28
+    for a, b, n, rho in got:
+        if "constant" in (a, b):
+            assert rho is None
+        else:
+            assert n == frame[[a, b]].dropna().shape[0]
+            assert abs(rho - want.loc[a, b]) < 1e-9
+
+
 def test_fused_kmeans_laws_and_agreement_with_mllib(spark):
     rng = np.random.default_rng(11)
     pts = np.vstack([rng.normal(loc=c, scale=0.5, size=(50, 3)) for c in ((0, 0, 0), (3, 0, 1), (0, 3, -1), (2, 2, 2))])
