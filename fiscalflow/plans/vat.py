@@ -1,23 +1,26 @@
 """VAT returns: staging, per-return measures, repairs, annual panel and profile.
 
 The staged returns are the largest table of the pipeline, so they are
-written once (with the measures) and every reduction reads that stage. All
-reductions group by ``ID``; Spark hash-partitions the stage on ``ID`` once and
-the aggregations combine map-side first.
+shuffled by ``ID`` once and written once, with their measures, repaired voucher
+counts and activity-window mark. Each stored file holds whole taxpayers in
+``ID`` order, so every later reduction by ``ID`` combines almost all rows before
+its shuffle.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fiscalflow.functions.expr import clamp, flag, missing_or_above, period_kind, row_sum, safe_ratio
-from fiscalflow.operators.relational import exclude, keep_obligated, restrict_to
+from fiscalflow.operators.relational import active_window, exclude, keep_obligated, restrict_to
 from fiscalflow.operators.quality import reconcile
 from fiscalflow.plans import typed
-from fiscalflow.plans.cohort import COHORT_SQL, REAL_OBLIGATION_ROWS_SQL, cohort_stage, real_obligations_stage
+from fiscalflow.plans.cohort import COHORT_SQL, REAL_OBLIGATION_ROWS_SQL, _sql_date, cohort_stage, real_obligations_stage
 from fiscalflow.plans.context import Workspace
 from fiscalflow.sources.ingest import VAT_BOXES_ADDED_2024
 from fiscalflow.sources.io import write_report
@@ -69,6 +72,8 @@ PANEL_MEASURES = (
 )
 # Measures whose positive value marks a return with activity.
 MOVEMENT = ("agr_v_grav_nta", "agr_v_tc_cdc", "agr_v_tc_sdc", "agr_c_grav_cdc_nta", "agr_c_tc_iaf", "agr_c_grav_sdc_nta")
+# Voucher counts of a return: issued, voided and received.
+VOUCHERS = ("cve_emitidos", "cve_anulados", "cve_recibidos")
 
 
 @dataclass(frozen=True)
@@ -123,26 +128,20 @@ def repair_vouchers(measures: DataFrame, limits: VoucherLimits = VoucherLimits()
         "cve_recibidos": F.when(monthly, limits.issued_monthly).otherwise(limits.issued_half_year),
         "cve_anulados": F.when(monthly, limits.voided_monthly).otherwise(limits.voided_half_year),
     }
+    bad = {c: F.coalesce(F.col(f"agr_{c}").isNull() | (F.col(f"agr_{c}") > lim[c]), F.lit(True)) for c in lim}
+    peers = Window.partitionBy("ID", "tipo_decl")
     df = measures.select(
-        "*", *[F.coalesce(F.col(f"agr_{c}").isNull() | (F.col(f"agr_{c}") > lim[c]), F.lit(True)).alias(f"_bad_{c}") for c in lim]
-    )
-    med = df.groupBy("ID", "tipo_decl").agg(
-        *[F.median(F.when(~F.col(f"_bad_{c}"), F.col(f"agr_{c}"))).alias(f"_med_{c}") for c in lim]
-    )
-    j = df.alias("r").join(
-        med.alias("m"), (F.col("r.ID") == F.col("m.ID")) & F.col("r.tipo_decl").eqNullSafe(F.col("m.tipo_decl")), "left"
+        "*",
+        *[b.alias(f"_bad_{c}") for c, b in bad.items()],
+        *[F.median(F.when(~b, F.col(f"agr_{c}"))).over(peers).alias(f"_med_{c}") for c, b in bad.items()],
     )
-    no_donor = None
-    for c in lim:
-        cond = F.col(f"_bad_{c}") & F.col(f"_med_{c}").isNull()
-        no_donor = cond if no_donor is None else (no_donor | cond)
-    return j.select(
-        "r.*",
+    no_donor = [F.col(f"_bad_{c}") & F.col(f"_med_{c}").isNull() for c in lim]
+    return df.select(
+        *measures.columns,
         *[F.when(F.col(f"_bad_{c}") & F.col(f"_med_{c}").isNotNull(), F.col(f"_med_{c}")).otherwise(F.col(f"agr_{c}")).alias(c) for c in lim],
-        *[F.col(f"agr_{c}").alias(f"{c}_orig") for c in lim],
-        flag(no_donor).alias("sin_donante"),
+        flag(reduce(or_, no_donor)).alias("sin_donante"),
         F.greatest(*[F.col(f"_bad_{c}").cast("int") for c in lim]).alias("_any_bad"),
-    ).drop(*[f"_bad_{c}" for c in lim])
+    )
 
 
 def mark_window(measures: DataFrame) -> DataFrame:
@@ -150,17 +149,8 @@ def mark_window(measures: DataFrame) -> DataFrame:
 
     A missing measure counts as movement.
     """
-    moving = None
-    for m in MOVEMENT:
-        cond = missing_or_above(m, 0)
-        moving = cond if moving is None else (moving | cond)
-    span = measures.groupBy("ID").agg(
-        F.min(F.when(moving, F.col("periodo_yyyymm"))).alias("_first"),
-        F.max(F.when(moving, F.col("periodo_yyyymm"))).alias("_last"),
-    )
-    j = measures.join(span, "ID", "left")
-    inside = F.col("_first").isNotNull() & (F.col("periodo_yyyymm") >= F.col("_first")) & (F.col("periodo_yyyymm") <= F.col("_last"))
-    return j.withColumn("dentro_ventana", flag(inside)).drop("_first", "_last")
+    moving = reduce(or_, [missing_or_above(m, 0) for m in MOVEMENT])
+    return active_window(measures, "ID", "periodo_yyyymm", moving, out="dentro_ventana")
 
 
 def annual_panel(windowed: DataFrame, measures=PANEL_MEASURES) -> DataFrame:
@@ -259,26 +249,19 @@ def finalize_profile(profile: DataFrame, max_months: int = 72) -> tuple:
 
 
 def staged_stage(ws: Workspace) -> DataFrame:
-    """Staged cohort returns with their measures (one row per staged return)."""
-    return ws.stage(
-        "vat_measures_full",
-        lambda: return_measures(stage_returns(typed.vat_returns(ws), cohort_stage(ws), real_obligations_stage(ws), typed.exclusions(ws))),
-    )
+    """Staged cohort returns with measures, repaired voucher counts and the activity-window mark."""
 
+    def build():
+        staged = stage_returns(typed.vat_returns(ws), cohort_stage(ws), real_obligations_stage(ws), typed.exclusions(ws))
+        # The window mark comes first: its shuffle by ID also serves the medians by ID and period kind.
+        return repair_vouchers(mark_window(return_measures(staged)))
 
-def repaired_stage(ws: Workspace) -> DataFrame:
-    return ws.stage("vat_repaired", lambda: repair_vouchers(staged_stage(ws)))
+    return ws.stage("vat_staged_returns", build)
 
 
 def windowed_stage(ws: Workspace) -> DataFrame:
-    """Repaired returns with the activity-window mark; the input of every VAT reduction."""
-
-    def build():
-        rep = repaired_stage(ws).drop("agr_cve_emitidos", "agr_cve_anulados", "agr_cve_recibidos", "_any_bad")
-        rep = rep.withColumnsRenamed({"cve_emitidos": "agr_cve_emitidos", "cve_anulados": "agr_cve_anulados", "cve_recibidos": "agr_cve_recibidos"})
-        return mark_window(rep)
-
-    return ws.stage("vat_windowed", build)
+    """Staged returns with the repaired voucher counts as their measures; the input of every VAT reduction."""
+    return staged_stage(ws).drop(*[f"agr_{c}" for c in VOUCHERS]).withColumnsRenamed({c: f"agr_{c}" for c in VOUCHERS})
 
 
 def profile_stage(ws: Workspace) -> DataFrame:
@@ -308,9 +291,8 @@ def vat_measures(spark: SparkSession, root: str) -> DataFrame:
 def repair_voucher_counts(spark: SparkSession, root: str) -> DataFrame:
     """Voucher counts with implausible values repaired; repaired and no-donor rows exported."""
     ws = Workspace.of(spark, root)
-    rep = repaired_stage(ws)
-    cols = ["ID", "periodo_yyyymm", "tipo_decl", "cve_emitidos", "cve_anulados", "cve_recibidos",
-            "cve_emitidos_orig", "cve_anulados_orig", "cve_recibidos_orig", "sin_donante"]
+    rep = staged_stage(ws)
+    cols = ["ID", "periodo_yyyymm", "tipo_decl", *VOUCHERS, *[F.col(f"agr_{c}").alias(f"{c}_orig") for c in VOUCHERS], "sin_donante"]
     write_report(rep.filter((F.col("_any_bad") == 1) | (F.col("sin_donante") == 1)).select(*cols), ws.new_path("vat_voucher_repairs_report"))
     return rep.select(*cols)
 
@@ -383,7 +365,8 @@ r AS (
 )
 SELECT r.ID, r.anio AS anio_fiscal, CAST(r.anio * 100 + TRY_CAST(r.mes_fiscal AS INTEGER) AS INTEGER) AS periodo_yyyymm,
        CAST(CASE WHEN r.md = r.mh THEN 1 WHEN (r.md = '01' AND r.mh = '06') OR (r.md = '07' AND r.mh = '12') THEN 2 END AS INTEGER)
-           AS tipo_decl,
+           AS tipo_decl, r.md AS mes_desde, r.mh AS mes_hasta,
+       """ + _sql_date("r.fecha_recepcion") + """ AS recibida, coalesce(r.sustitutiva_original IN ('S', 'SUSTITUTIVA'), false) AS sustitutiva,
 """ + ",\n".join(
     "       " + " + ".join(_staged_box_sql(b) for b in boxes) + f" AS {name}" for name, boxes in MEASURE_BOXES.items()
 ) + """
@@ -392,7 +375,7 @@ WHERE EXISTS (SELECT 1 FROM real o WHERE o.numero_ruc = r.numero_identificacion
               AND o.mes_desde = r.md AND o.mes_hasta = r.mh)
 """
 
-VAT_MEASURES_SQL = f"SELECT * EXCLUDE (anio_fiscal) FROM ({VAT_MEASURE_ROWS_SQL})"
+VAT_MEASURES_SQL = f"SELECT * EXCLUDE (anio_fiscal, mes_desde, mes_hasta, recibida, sustitutiva) FROM ({VAT_MEASURE_ROWS_SQL})"
 
 _MOVING_SQL = " OR ".join(f"{m} IS NULL OR {m} > 0" for m in MOVEMENT)
 
