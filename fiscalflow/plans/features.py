@@ -120,3 +120,21 @@ class FeatureSpec:
 
 
 DEFAULT_SPEC = FeatureSpec()
+
+# Features that are missing for one common cause, such as a member who never withheld VAT; each group is filled in one way.
+MISSING_TOGETHER = {
+    "retenedor": ("tasa_efe_iva_agr", "hhi_iva_agr"),
+    "retenido": ("tasa_efe_iva_ard", "hhi_iva_ard"),
+    "pagos": ("cv_reca_mensual_f05", "rezago_medio_f05", "hhi_reca_f05", "prop_efectivo_f05", "prop_compensa_f05", "prop_pagos_tardios_f05"),
+    "iva": (
+        "ratio_anul_emit", "ratio_pago_causado", "ratio_saldo_iva_vtas", "ratio_imp_vtas_vtas", "ratio_nc_ventas", "ratio_crt_imp_cmp",
+        "cv_v_grav_nta", "cv_c_grav_cdc_nta", "cv_iva_pagado", "cv_ret_recibidas",
+    ),
+    "renta": ("I_ingresos_avg", "margen_operativo_avg", "costos_ingresos_avg", "carga_efectiva_ir_avg", "gap_ret_ir_avg", "prop_anios_perdida"),
+    "demora": ("promedio_dias_demora", "p90_dias_demora", "tasa_omision_reciente", "tasa_tardio_reciente"),
+    "fe": (
+        "prop_gravado_fe", "ratio_nc_fe", "prop_ventas_cf_fe", "hhi_clientes_fe", "prop_compras_grav_fe", "ratio_nc_recibidas_fe",
+        "hhi_proveedores_fe",
+    ),
+    "registro": ("antig_actividad",),
+}

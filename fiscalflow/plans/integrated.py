@@ -18,7 +18,8 @@ from fiscalflow.operators.relational import assert_unique
 from fiscalflow.plans import compliance, income, invoicing, payments, registry, vat, withholding
 from fiscalflow.plans.cohort import cohort_stage
 from fiscalflow.plans.context import Workspace
-from fiscalflow.plans.features import VAT_FEATURES
+from fiscalflow.plans.features import MISSING_TOGETHER, VAT_FEATURES
+from fiscalflow.plans.quality import missingness_by_group
 
 # Income-profile counts and flags that are 0 for a member without returns.
 INCOME_ZERO_COLUMNS = (
@@ -123,3 +124,8 @@ def build_integrated_table(spark: SparkSession, root: str) -> DataFrame:
     df = integrated_stage(ws)
     check_contract(df, key=["ID"], n_rows=cohort_stage(ws).count(), required=["ID", "ID0"])
     return df
+
+
+def missing_by_feature_group(spark: SparkSession, root: str) -> DataFrame:
+    """How much is missing in each group of features that share a cause, to decide how to fill them."""
+    return missingness_by_group(integrated_stage(Workspace.of(spark, root)), MISSING_TOGETHER)

@@ -21,17 +21,24 @@ def read_delimited(
     sep: str = "\t",
     encoding: str = "UTF-8",
     columns: Sequence[str] | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
-    """Read a headed text file with every column as a string, optionally a subset."""
-    df = (
+    """Read a headed text file with every column as a string, optionally a subset.
+
+    With ``line_breaks`` quoted values may hold line breaks, and a quote inside
+    them is written twice; such a file cannot be split between tasks.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("sep", sep)
         .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
     )
+    if line_breaks:
+        reader = reader.option("multiLine", True).option("escape", '"')
+    df = reader.csv(path)
     return df.select(*columns) if columns else df
 
 
@@ -41,6 +48,7 @@ def read_many(
     sep: str = "\t",
     source_col: str | None = "archivo",
     aliases: Mapping[str, str] | None = None,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Stack several headed files by column name, tagging each row with its file.
 
@@ -49,7 +57,7 @@ def read_many(
     """
     parts = []
     for p in paths:
-        df = read_delimited(spark, p, sep=sep)
+        df = read_delimited(spark, p, sep=sep, line_breaks=line_breaks)
         if aliases:
             df = df.withColumnsRenamed({a: b for a, b in aliases.items() if a in df.columns})
         if source_col:

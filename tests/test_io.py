@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalflow.plans import withholding
-from fiscalflow.sources import io
+from fiscalflow.sources import exports, io
 
 
 @pytest.fixture
@@ -37,6 +37,18 @@ def test_files_are_stacked_by_column_name(spark, files):
     }
 
 
+def test_exports_keep_every_character(spark, tmp_path):
+    (tmp_path / "a.txt").write_text('id\tnote\n"01"\t"tab\there, ""quoted"", back\\slash"\n"02"\t" línea 1\nlínea 2 "\n', encoding="utf-8")
+    (tmp_path / "b.txt").write_text('note\tid\n"\\"\t"01"\n""\t"03"\n', encoding="utf-8")
+    (tmp_path / "empty.txt").write_text("id\n")
+    files = {"notes": [str(tmp_path / "a.txt"), str(tmp_path / "b.txt")], "none": [str(tmp_path / "empty.txt")]}
+    loaded = exports.load_exports(spark, files, lambda name: str(tmp_path / "stored" / name))
+    texts = ['tab\there, "quoted", back\\slash', " línea 1\nlínea 2 ", "\\"]
+    assert {(r["id"], r["note"] or "") for r in loaded["notes"].collect()} == {("01", texts[0]), ("02", texts[1]), ("01", texts[2]), ("03", "")}
+    got = {tuple(r) for r in exports.export_totals(loaded).collect()}
+    assert got == {("notes", "id", 4, 4, 3, 8), ("notes", "note", 4, 3, 3, sum(map(len, texts))), ("none", "id", 0, 0, 0, 0)}
+
+
 def test_the_file_name_decides_the_kind(spark, files):
     df = io.read_routed(spark, files, {"cash": "payment", "notes": "credit"}, aliases={"RUC_ID": "ruc"})
     assert {(r["kind"], r["n"]) for r in df.groupBy("kind").agg(F.count("*").alias("n")).collect()} == {("payment", 3), ("credit", 1)}
