@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fiscalflow.operators import distance
-from fiscalflow.plans import compliance, income, integrated, payments, segments, vat
+from fiscalflow.plans import circular, compliance, income, integrated, payments, quality, segments, vat
 from fiscalflow.plans.cohort import CohortRules
 
 
@@ -27,6 +27,13 @@ def test_members_missing_from_each_source(spark):
     assert [(r["n"], r["pct"]) for r in empty] == [(0, None)] * 3
 
 
+def test_missing_values_by_group_of_columns(spark):
+    df = spark.createDataFrame([(1.0, None, None), (None, None, 0.0)], "a double, b double, c double")
+    groups = {"x": ("a", "b"), "y": ("c",)}
+    assert {tuple(r) for r in quality.missingness_by_group(df, groups).collect()} == {("x", 2, 50.0, 100.0), ("y", 1, 50.0, 50.0)}
+    assert {tuple(r) for r in quality.missingness_by_group(df.filter("false"), groups).collect()} == {("x", 2, None, None), ("y", 1, None, None)}
+
+
 def test_inactive_members_never_moved(spark):
     rows = [(1, "S", "O", 202401, 0), (1, "N", "S", 202403, 0), (1, "S", "O", 202403, 0), (2, "S", "O", 202401, 0), (2, "N", "O", 202402, 1)]
     returns = spark.createDataFrame(rows, "ID long, declaracion_cero string, sustitutiva_original string, periodo_yyyymm int, dentro_ventana int")
@@ -95,3 +102,20 @@ def test_atypicality_ranks_have_no_gaps(spark):
     rows = spark.range(500).select(F.col("id").alias("ID"), (F.col("id") % 3).cast("int").alias("cluster"), F.sqrt(F.col("id").cast("double")).alias("dist_centroide"))
     silhouettes = rows.select("ID", F.sin(F.col("ID").cast("double")).alias("silhouette"))
     assert segments.score_atypicality(rows, silhouettes).filter("percentil_intracluster is null").count() == 0
+
+
+def test_rings_are_listed_once_and_match_brute_force(spark):
+    rng = np.random.default_rng(4)
+    # Taxpayer "00" trades with everyone in both directions.
+    pairs = {(f"{a:02}", f"{b:02}") for a, b in rng.integers(0, 25, (90, 2)) if a != b} | {(p, q) for i in range(1, 25) for p, q in (("00", f"{i:02}"), (f"{i:02}", "00"))}
+    amount = {p: float(rng.integers(1, 1000)) for p in sorted(pairs)}
+    want = {(a, b, None, amount[a, b], amount[b, a], None) for a, b in pairs if a < b and (b, a) in pairs}
+    want |= {
+        (a, b, c, amount[a, b], amount[b, c], amount[c, a])
+        for a, b in pairs for c in {q for p, q in pairs if p == b} if a < b and a < c and (c, a) in pairs
+    }
+    got = circular.rings_of(spark.createDataFrame([(*p, m) for p, m in amount.items()], "a string, b string, amount double")).collect()
+    assert len(got) == len(want) and {tuple(r)[:6] for r in got} == want
+    for r in got:
+        held = [m for m in tuple(r)[3:6] if m is not None]
+        assert (r["monto_circular"], r["equilibrio"]) == (min(held), min(held) / max(held))
