@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fiscalflow.operators.relational import quantiles
+from fiscalflow.session import case_sensitive
 
 
 def histogram(df: DataFrame, value: str, bins: int = 20, trim_at: float | None = None) -> DataFrame:
@@ -53,11 +54,12 @@ def describe_shape(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
         F.skewness(value).alias("g1"), F.kurtosis(value).alias("_k"),
     )
     n = F.col("n")
-    return g.select(
+    shape = g.select(
         *by, "n", "mean", "sd", "g1",
-        F.when(n > 2, F.try_divide(F.col("g1") * F.sqrt(n * (n - 1)), n - 2)).alias("G1"),
+        F.when(n > 2, F.try_divide(F.col("g1") * F.sqrt(n * (n - 1)), n - 2)).alias("_adjusted"),
         (F.col("_k") + 3).alias("kurtosis"),
     )
+    return case_sensitive(shape, {"_adjusted": "G1"})
 
 
 def duplicate_conflicts(df: DataFrame, keys: Sequence[str], status: str) -> DataFrame:

@@ -26,6 +26,16 @@ def test_describe_shape_example(spark):
     assert abs(r["g1"] - 1.018234) < 1e-6 and abs(r["G1"] - 1.763633) < 1e-6 and abs(r["kurtosis"] - 2.2304) < 1e-4
 
 
+def test_shape_can_be_written_though_two_names_differ_only_by_case(spark, tmp_path):
+    df = spark.createDataFrame([("a", float(x)) for x in (1, 2, 3, 10)], "g string, x double")
+    shape = Q.describe_shape(df, ["g"], "x")
+    shape.write.parquet(str(tmp_path / "shape"))
+    back = shape.sparkSession.read.parquet(str(tmp_path / "shape"))
+    assert back.columns == ["g", "n", "mean", "sd", "g1", "G1", "kurtosis"]
+    assert back.collect() == shape.collect()
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
 def test_duplicate_conflicts_counts_null_status(spark):
     df = spark.createDataFrame([("k", "A"), ("k", None), ("j", "A"), ("j", "A"), ("i", "B")], "key string, s string")
     got = {r["key"]: (r["n_filas"], r["n_estados"], r["conflicto"]) for r in Q.duplicate_conflicts(df, ["key"], "s").collect()}
