@@ -100,6 +100,16 @@ def test_dbscan_example_and_two_groups(spark):
     assert got2[8] == -1
 
 
+def test_ward_labels_of_more_rows_than_summaries(spark):
+    from fiscalflow.plans.diagnostics import ward_labels
+
+    rows = [(i, 100.0 * (i % 3) + 0.01 * i, float(i % 3)) for i in range(60)]
+    df = spark.createDataFrame(rows, "ID long, x double, y double")
+    got = {r["ID"]: r["ward"] for r in ward_labels(df, ["x", "y"], 3, summaries=12).collect()}
+    assert len(got) == 60 and len(set(got.values())) == 3
+    assert all(got[i] == got[i % 3] for i in got)
+
+
 def test_ward_merge_on_separated_groups():
     from fiscalflow.plans.diagnostics import ward_merge
 
