@@ -56,3 +56,14 @@ def test_stream_matches_batch_across_restart(spark, tmp_path):
     assert best["0100000002001"]["sustitutiva_original"] == "S"
     assert best["0100000003001"]["impuesto_causado_2140"] == 3.0
     assert got.count() == 4
+
+
+def test_waiting_files_share_a_batch_unless_a_number_is_set(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_files(spark, src, ROWS, 0)
+    found = {}
+    for name, files in (("all", None), ("single", 1)):
+        L.start_latest_returns(spark, src + "/*", str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), files_per_trigger=files).awaitTermination()
+        found[name] = (len([f for f in os.listdir(tmp_path / name) if f.startswith(L.BATCH_COL)]), rows_of(L.read_latest(spark, str(tmp_path / name))))
+    assert found["all"][0] == 1 and found["single"][0] == len(ROWS)
+    assert found["all"][1] == found["single"][1]
