@@ -251,6 +251,15 @@ def _r_from_moments(n, s, ss, xy, a: int, b: int, min_rows: int):
     return k, float(max(-1.0, min(1.0, cov / math.sqrt(va * vb))))
 
 
+def ranked_cells(cells: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``cells`` with the ranks of their values, joined by a shuffle of both sides.
+
+    The planner takes the cells for no larger than the table they unfold, and
+    would collect all of them on the driver to broadcast them.
+    """
+    return cells.hint("merge").join(ranks, ["_ci", "_x"])
+
+
 def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str = "ID") -> list[tuple]:
     """Pairwise-complete Spearman correlation (average ranks for ties) for every pair a < b by name.
 
@@ -276,6 +285,6 @@ def spearman_pairs(df: DataFrame, cols: Sequence[str], key: str = "ID") -> list[
     counts = cells.groupBy("_ci", "_x").agg(*[F.sum(m).alias(m) for m in masks])
     ranks = value_ranks(counts, ["_ci"], "_x", masks).select("_ci", "_x", F.array(*[f"{m}_rank" for m in masks]).alias("_r"))
     # A value that most rows share (often 0) makes a skewed join partition, which adaptive execution splits.
-    rows = cells.select("_k", "_ci", "_x").join(ranks, ["_ci", "_x"]).groupBy("_k").agg(F.collect_list(F.struct("_ci", "_r")).alias("_row"))
+    rows = ranked_cells(cells.select("_k", "_ci", "_x"), ranks).groupBy("_k").agg(F.collect_list(F.struct("_ci", "_r")).alias("_row"))
     parts = rows.select("_row").mapInArrow(_rank_moment_reducer(pattern, reps), "pos long, val double")
     return pearson_pairs(_summed_moments(parts, len(cols)), cols, min_rows=2)

@@ -212,3 +212,13 @@ def test_assign_nearest_replaces_an_existing_label_column(spark):
     df = line(spark, [0, 1, 10, 11], [0, 0, 1, 1])
     got = {r["ID"]: (r["cluster"], r["dist_centroide"]) for r in ml.assign_nearest(df, ["x"], [[10.5], [0.5]]).collect()}
     assert got == {1: (1, 0.5), 2: (1, 0.5), 3: (0, 0.5), 4: (0, 0.5)}
+
+
+def test_ranked_cells_are_not_collected_to_be_broadcast(spark):
+    from fiscalflow.operators.stats import ranked_cells
+
+    cells = spark.createDataFrame([(1, 0, 2.0), (2, 0, 5.0)], "_k long, _ci int, _x double")
+    ranks = spark.createDataFrame([(0, 2.0, [1.0]), (0, 5.0, [2.0])], "_ci int, _x double, _r array<double>")
+    joined = ranked_cells(cells, ranks)
+    assert {(r["_k"], r["_r"][0]) for r in joined.collect()} == {(1, 1.0), (2, 2.0)}
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
