@@ -85,7 +85,9 @@ def fit_segments(matrix: DataFrame, cols: list[str], k: int = K, starts: int = S
 
 def fit_each_k(matrix: DataFrame, cols: list[str], ks: list[int], starts: int, max_iter: int, seed: int = SEED) -> list[ml.KMeansFit]:
     """The same for several K, which share every pass over the matrix."""
-    rows = matrix.select("ID", *cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every pass reads all rows again, so they are spread over all cores and not left in the few files of the table.
+    cores = matrix.sparkSession.sparkContext.defaultParallelism
+    rows = matrix.select("ID", *cols).repartition(cores, "ID").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return [ml.relabel_by_size(fit) for fit in ml.kmeans_sweep(rows, "ID", cols, ks, starts, max_iter, seed)]
     finally:
