@@ -32,3 +32,10 @@ def test_a_rejected_stage_is_never_served(spark, tmp_path):
     for _ in range(2):
         with pytest.raises(ValueError):
             Workspace(spark, "/nonexistent-source", stage_dir=str(tmp_path)).stage("t", lambda: spark.range(5).toDF("v"), check=reject)
+
+
+def test_a_table_that_shrinks_on_disk_is_not_sent_through_the_driver(spark, tmp_path):
+    ws = Workspace(spark, "/nonexistent-source", stage_dir=str(tmp_path))
+    notes = ws.stage("notes", lambda: spark.range(400_000).selectExpr("id", "repeat('the same long note ', 20) AS note"))
+    joined = spark.range(10_000_000).join(notes, "id")
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
