@@ -7,6 +7,7 @@ import datetime as dt
 from fiscalflow.plans.cohort import reduce_obligations
 from fiscalflow.plans.compliance import compliance_measures
 from fiscalflow.plans.segments import score_atypicality
+from fiscalflow.plans.vat import stage_returns
 from fiscalflow.plans.withholding import withholding_edges_of
 from fiscalflow.sources.ingest import ingest_obligations, ingest_withholdings
 
@@ -216,3 +217,15 @@ def test_registry_attribute_flags_and_dates(spark):
     assert b["fecha_inicio_actividades"] is None and b["antig_actividad"] is None
     assert b["flag_obligado_contab"] == 1 and b["flag_gran_contrib"] == 1 and b["flag_bajo_supercia"] == 1 and b["flag_suspendido_def"] == 1
     assert b["ciiu_seccion_ruc"] is None
+
+
+def test_returns_are_kept_by_member_and_obligated_period(spark):
+    """Repeated obligations keep a return once, and repeated returns stay."""
+    period = "anio_fiscal int, mes_desde string, mes_hasta string"
+    returns = [("A", 2023, "01", "01", "01", 0.5), ("A", 2023, "01", "01", "01", 0.5), ("A", 2023, "02", "02", "02", None), ("B", 2023, "01", "01", "01", 0.5),
+               ("C", 2023, "01", "01", "01", 0.5), (None, 2023, "01", "01", "01", 0.5)]
+    vat = spark.createDataFrame(returns, f"numero_identificacion string, {period}, mes_fiscal string, fap_crt_tdf_2110 double")
+    obligations = spark.createDataFrame([(who, 2023, "01", "01") for who in ("A", "A", "B", "C", None)], f"numero_ruc string, {period}")
+    cohort = spark.createDataFrame([("A", 1), ("B", 2)], "ID0 string, ID bigint")
+    out = stage_returns(vat, cohort, obligations, spark.createDataFrame([("B",), (None,)], "numero_identificacion string"))
+    assert [(r["ID"], r["periodo_yyyymm"], r["tipo_decl"]) for r in out.collect()] == [(1, 202301, 1)] * 2
