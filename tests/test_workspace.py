@@ -39,3 +39,13 @@ def test_a_table_that_shrinks_on_disk_is_not_sent_through_the_driver(spark, tmp_
     notes = ws.stage("notes", lambda: spark.range(400_000).selectExpr("id", "repeat('the same long note ', 20) AS note"))
     joined = spark.range(10_000_000).join(notes, "id")
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_methods_stay_small_enough_to_be_compiled_unless_the_session_decides(spark, tmp_path):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    session = spark.newSession()
+    Workspace(session, "/nonexistent-source", stage_dir=str(tmp_path))
+    assert session.conf.get(limit) == "8000"
+    session.conf.set(limit, "20000")
+    Workspace(session, "/nonexistent-source", stage_dir=str(tmp_path))
+    assert session.conf.get(limit) == "20000"
